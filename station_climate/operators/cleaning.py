@@ -38,9 +38,20 @@ def strip_annotations(
     return lines.withColumn(line_col, delete_literals(F.col(line_col), markers))
 
 
-def _raw_fields(line: Column) -> list[Column]:
-    """The seven fields of a line: all null below six tokens, sunshine null at six."""
-    toks = tokens(line)
+def _with_tokens(lines: DataFrame, line_col: str) -> DataFrame:
+    """Add the token array as its own column, computed once per line.
+
+    The array is produced by a generator (one element, so one output row per
+    line).  Filters on parsed values cannot be pushed below a generator, so
+    the optimizer never copies the tokenizing regex into each field or
+    predicate that reads a token.
+    """
+    return lines.select("*", F.explode(F.array(tokens(F.col(line_col)))).alias("_tok"))
+
+
+def _raw_fields() -> list[Column]:
+    """The seven fields from ``_tok``: all null below six tokens, sunshine null at six."""
+    toks = F.col("_tok")
     n = F.size(toks)
     return [
         F.when(n >= (7 if name == "f_sun" else 6), F.get(toks, i))
@@ -48,10 +59,6 @@ def _raw_fields(line: Column) -> list[Column]:
     ]
 
 
-def _field_expressions(line: Column) -> list[Column]:
-    return [value.alias(name) for value, name in zip(_raw_fields(line), FIELD_COLUMNS)]
-
-
 def split_fields(
     lines: DataFrame, keep: Sequence[str] = ("fetch_id", "line_no", "station"), line_col: str = "line"
 ) -> DataFrame:
@@ -60,7 +67,8 @@ def split_fields(
     Seven or more tokens: the first seven; six: sunshine null; fewer: all
     seven null and the row stays.
     """
-    return lines.select(*keep, *_field_expressions(F.col(line_col)))
+    fields = [value.alias(name) for value, name in zip(_raw_fields(), FIELD_COLUMNS)]
+    return _with_tokens(lines, line_col).select(*keep, *fields)
 
 
 def null_missing_values(fields: DataFrame, sentinel: str = MISSING_SENTINEL) -> DataFrame:
@@ -112,18 +120,17 @@ def quarantine_unparsed_lines(
     ``bad_year``: the year does not parse; ``bad_month``: the month does not
     parse or lies outside 1..12.
     """
-    data = keep_data_lines(lines)
-    stripped = delete_literals(F.col("line"), markers)
-    n_tokens = F.size(tokens(stripped))
-    fields = _raw_fields(stripped)
+    data = keep_data_lines(lines).withColumn("_stripped", delete_literals(F.col("line"), markers))
+    tokenized = _with_tokens(data, "_stripped")
+    fields = _raw_fields()
     year = parse_int(F.nullif(fields[0], F.lit(sentinel)))
     month = parse_int(F.nullif(fields[1], F.lit(sentinel)))
     reason = (
-        F.when(n_tokens < 6, F.lit("short_line"))
+        F.when(F.size("_tok") < 6, F.lit("short_line"))
         .when(year.isNull(), F.lit("bad_year"))
         .when(month.isNull() | ~month.between(1, 12), F.lit("bad_month"))
     )
-    tagged = data.select(*keep, "line", reason.alias("reason"))
+    tagged = tokenized.select(*keep, "line", reason.alias("reason"))
     return tagged.where(F.col("reason").isNotNull())
 
 
@@ -139,3 +146,86 @@ def drop_missing_measure(obs: DataFrame, columns: Sequence[str] = ("sun_hours",)
 
 def observations_only(obs: DataFrame) -> DataFrame:
     return obs.select(*OBSERVATION_COLUMNS)
+
+
+# Reference SQL (DuckDB) over a ``doc_lines`` or ``monthly_obs`` view.  RE2
+# has no \s for vertical tab, so ASCII whitespace is spelled out.
+
+_SQL_SPACE = "[\\t\\n\\v\\f\\r ]"
+
+KEEP_DATA_LINES_SQL = f"""
+SELECT fetch_id, line_no, station, line FROM doc_lines
+WHERE regexp_matches(line, '^{_SQL_SPACE}*(18|19|20)')
+"""
+
+_STRIPPED_SQL = (
+    "replace(replace(replace(replace(replace(replace(replace(line, '*', ''), '#', ''),"
+    " 'Provisional', ''), 'Change to Monckton Ave', ''), '||', ''), '$', ''),"
+    " 'all data from Whitby', '')"
+)
+
+STRIP_ANNOTATIONS_SQL = f"""
+SELECT fetch_id, line_no, station, {_STRIPPED_SQL} AS line FROM doc_lines
+"""
+
+SPLIT_FIELDS_SQL = f"""
+WITH t AS (SELECT fetch_id, line_no, station,
+                  regexp_extract_all({_STRIPPED_SQL}, '[^\\t\\n\\v\\f\\r ]+') AS tok
+           FROM doc_lines WHERE regexp_matches(line, '^{_SQL_SPACE}*(18|19|20)'))
+SELECT fetch_id, line_no, station,
+       CASE WHEN len(tok) >= 6 THEN tok[1] END AS f_year,
+       CASE WHEN len(tok) >= 6 THEN tok[2] END AS f_month,
+       CASE WHEN len(tok) >= 6 THEN tok[3] END AS f_tmax,
+       CASE WHEN len(tok) >= 6 THEN tok[4] END AS f_tmin,
+       CASE WHEN len(tok) >= 6 THEN tok[5] END AS f_af,
+       CASE WHEN len(tok) >= 6 THEN tok[6] END AS f_rain,
+       CASE WHEN len(tok) >= 7 THEN tok[7] END AS f_sun
+FROM t
+"""
+
+NULL_MISSING_VALUES_SQL = f"""
+SELECT fetch_id, line_no, station,
+       nullif(f_year, '---') AS f_year, nullif(f_month, '---') AS f_month,
+       nullif(f_tmax, '---') AS f_tmax, nullif(f_tmin, '---') AS f_tmin,
+       nullif(f_af, '---') AS f_af, nullif(f_rain, '---') AS f_rain,
+       nullif(f_sun, '---') AS f_sun
+FROM ({SPLIT_FIELDS_SQL})
+"""
+
+
+def _int_sql(field: str) -> str:
+    return f"CASE WHEN regexp_matches({field}, '^[+-]?[0-9]+$') THEN TRY_CAST({field} AS INTEGER) END"
+
+
+def _dec_sql(field: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({field}, '^[+-]?[0-9]+([.][0-9]+)?$')"
+        f" THEN TRY_CAST({field} AS DOUBLE) END"
+    )
+
+
+PARSE_OBSERVATION_LINES_SQL = f"""
+SELECT fetch_id, line_no, station,
+       {_int_sql('f_year')} AS year, {_int_sql('f_month')} AS month,
+       {_dec_sql('f_tmax')} AS tmax_c, {_dec_sql('f_tmin')} AS tmin_c,
+       {_int_sql('f_af')} AS af_days, {_dec_sql('f_rain')} AS rain_mm,
+       {_dec_sql('f_sun')} AS sun_hours
+FROM ({NULL_MISSING_VALUES_SQL})
+"""
+
+QUARANTINE_UNPARSED_LINES_SQL = f"""
+WITH t AS (SELECT fetch_id, line_no, station, line,
+                  regexp_extract_all({_STRIPPED_SQL}, '[^\\t\\n\\v\\f\\r ]+') AS tok
+           FROM doc_lines WHERE regexp_matches(line, '^{_SQL_SPACE}*(18|19|20)')),
+     f AS (SELECT *, CASE WHEN len(tok) >= 6 THEN nullif(tok[1], '---') END AS fy,
+                     CASE WHEN len(tok) >= 6 THEN nullif(tok[2], '---') END AS fm FROM t),
+     p AS (SELECT *, {_int_sql('fy')} AS year, {_int_sql('fm')} AS month FROM f)
+SELECT fetch_id, line_no, station, line,
+       CASE WHEN len(tok) < 6 THEN 'short_line' WHEN year IS NULL THEN 'bad_year'
+            ELSE 'bad_month' END AS reason
+FROM p WHERE year IS NULL OR month IS NULL OR month NOT BETWEEN 1 AND 12
+"""
+
+FILTER_MONTH_SQL = "SELECT * FROM monthly_obs WHERE month = 5"
+
+DROP_MISSING_MEASURE_SQL = "SELECT * FROM monthly_obs WHERE sun_hours IS NOT NULL"

@@ -78,3 +78,26 @@ def wettest_year_per_month(obs: DataFrame) -> DataFrame:
         "left_semi",
     )
     return hits.select("month", "year", "mean_rain_mm").orderBy("month", "year")
+
+
+# Reference SQL (DuckDB): each station's extreme rows found with a join to
+# the per-station extreme, independent of the window plan above.
+
+
+def station_extreme_rows_sql(measure: str, highest: bool) -> str:
+    extreme = "max" if highest else "min"
+    return f"""
+SELECT o.station, o.year, o.month, o.{measure}
+FROM monthly_obs o
+JOIN (SELECT station, {extreme}({measure}) AS m FROM monthly_obs GROUP BY station) s
+  ON o.station = s.station AND o.{measure} = s.m
+ORDER BY o.station, o.year NULLS FIRST, o.month NULLS FIRST
+"""
+
+
+DRIEST_MONTH_PER_STATION_SQL = station_extreme_rows_sql("rain_mm", highest=False)
+WETTEST_MONTH_PER_STATION_SQL = station_extreme_rows_sql("rain_mm", highest=True)
+SUNNIEST_MONTH_PER_STATION_SQL = station_extreme_rows_sql("sun_hours", highest=True)
+DULLEST_MONTH_PER_STATION_SQL = station_extreme_rows_sql("sun_hours", highest=False)
+HOTTEST_MONTH_PER_STATION_SQL = station_extreme_rows_sql("tmax_c", highest=True)
+COLDEST_MONTH_PER_STATION_SQL = station_extreme_rows_sql("tmin_c", highest=False)

@@ -95,3 +95,84 @@ def may_mean_rain_release_drift(
         (F.col("mean_new") - F.col("mean_old")).alias("delta"),
     )
     return drift.orderBy(F.asc_nulls_first("year"))
+
+
+# Reference SQL (DuckDB).  Means are rounded half away from zero with
+# integer arithmetic on tenths, matching the exact rounding above.
+
+
+def rounded_mean_sql(measure: str) -> str:
+    tenths_sum = f"sum(CAST(round({measure} * 10) AS BIGINT))"
+    n = f"count({measure})"
+    return (
+        f"CAST(sign({tenths_sum}) * ((20 * abs({tenths_sum}) + {n}) // nullif(2 * {n}, 0))"
+        f" AS DOUBLE) / 100"
+    )
+
+
+MAY_MEAN_RAIN_BY_YEAR_SQL = f"""
+SELECT year, {rounded_mean_sql('rain_mm')} AS mean_rain_mm
+FROM monthly_obs WHERE month = 5 GROUP BY year
+ORDER BY mean_rain_mm DESC NULLS LAST, year
+"""
+
+MAY_MEAN_SUN_BY_YEAR_SQL = f"""
+SELECT year, {rounded_mean_sql('sun_hours')} AS mean_sun_hours
+FROM monthly_obs WHERE month = 5 AND sun_hours IS NOT NULL GROUP BY year
+ORDER BY mean_sun_hours DESC, year
+"""
+
+MAY_RAIN_MEAN_BOUNDS_SQL = f"""
+SELECT min(mean_rain_mm) AS min_mean, max(mean_rain_mm) AS max_mean
+FROM ({MAY_MEAN_RAIN_BY_YEAR_SQL})
+"""
+
+MAY_SUN_MEAN_BOUNDS_SQL = f"""
+SELECT min(mean_sun_hours) AS min_mean, max(mean_sun_hours) AS max_mean
+FROM ({MAY_MEAN_SUN_BY_YEAR_SQL})
+"""
+
+
+def extreme_year_sql(means_sql: str, mean: str, highest: bool) -> str:
+    extreme = "max" if highest else "min"
+    return f"""
+WITH m AS ({means_sql})
+SELECT year, {mean} FROM m WHERE {mean} = (SELECT {extreme}({mean}) FROM m) ORDER BY year
+"""
+
+
+WETTEST_MAY_YEAR_SQL = extreme_year_sql(MAY_MEAN_RAIN_BY_YEAR_SQL, "mean_rain_mm", True)
+DRIEST_MAY_YEAR_SQL = extreme_year_sql(MAY_MEAN_RAIN_BY_YEAR_SQL, "mean_rain_mm", False)
+SUNNIEST_MAY_YEAR_SQL = extreme_year_sql(MAY_MEAN_SUN_BY_YEAR_SQL, "mean_sun_hours", True)
+DULLEST_MAY_YEAR_SQL = extreme_year_sql(MAY_MEAN_SUN_BY_YEAR_SQL, "mean_sun_hours", False)
+
+MONTH_MEAN_RAIN_BY_YEAR_SQL = f"""
+SELECT year, month, {rounded_mean_sql('rain_mm')} AS mean_rain_mm
+FROM monthly_obs WHERE month BETWEEN 1 AND 12 GROUP BY year, month
+ORDER BY month, mean_rain_mm DESC NULLS LAST, year
+"""
+
+MONTH_MEAN_SUN_BY_YEAR_SQL = f"""
+SELECT year, month, {rounded_mean_sql('sun_hours')} AS mean_sun_hours
+FROM monthly_obs WHERE month BETWEEN 1 AND 12 AND sun_hours IS NOT NULL GROUP BY year, month
+ORDER BY month, mean_sun_hours DESC, year
+"""
+
+WETTEST_YEAR_PER_MONTH_SQL = f"""
+WITH m AS ({MONTH_MEAN_RAIN_BY_YEAR_SQL})
+SELECT m.month, m.year, m.mean_rain_mm FROM m
+JOIN (SELECT month, max(mean_rain_mm) AS best FROM m GROUP BY month) b
+  ON m.month = b.month AND m.mean_rain_mm = b.best
+ORDER BY m.month, m.year
+"""
+
+MAY_MEAN_RAIN_RELEASE_DRIFT_SQL = f"""
+WITH n AS (SELECT year, {rounded_mean_sql('rain_mm')} AS mean_new
+           FROM monthly_obs WHERE month = 5 GROUP BY year),
+     o AS (SELECT year, {rounded_mean_sql('rain_mm')} AS mean_old
+           FROM obs_release_prev WHERE month = 5 GROUP BY year)
+SELECT coalesce(n.year, o.year) AS year, mean_new, mean_old, mean_new - mean_old AS delta
+FROM n FULL OUTER JOIN o ON n.year IS NOT DISTINCT FROM o.year
+WHERE mean_new IS DISTINCT FROM mean_old
+ORDER BY year NULLS FIRST
+"""

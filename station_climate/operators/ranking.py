@@ -52,3 +52,34 @@ def station_summary(obs: DataFrame) -> DataFrame:
         F.max("year").alias("last_year"),
     )
     return summary.orderBy(F.desc("n_records"), F.asc("station"))
+
+
+# Reference SQL (DuckDB) over a ``monthly_obs`` view, used to cross-check the
+# DataFrame plans above.
+
+STATIONS_BY_RECORD_COUNT_SQL = """
+SELECT station, count(*) AS n_records FROM monthly_obs GROUP BY station
+ORDER BY n_records DESC, station
+"""
+
+STATIONS_BY_MAX_RAIN_SQL = """
+SELECT station, max(rain_mm) AS max_rain_mm FROM monthly_obs GROUP BY station
+ORDER BY max_rain_mm DESC NULLS LAST, station
+"""
+
+STATIONS_BY_MAX_SUN_SQL = """
+SELECT station, max(sun_hours) AS max_sun_hours FROM monthly_obs GROUP BY station
+ORDER BY max_sun_hours DESC NULLS LAST, station
+"""
+
+STATIONS_BY_MIN_RAIN_SQL = """
+SELECT station, min(rain_mm) AS min_rain_mm FROM monthly_obs GROUP BY station
+ORDER BY min_rain_mm DESC NULLS LAST, station
+"""
+
+STATION_SUMMARY_SQL = """
+SELECT station, count(*) AS n_records, max(rain_mm) AS max_rain_mm,
+       min(rain_mm) AS min_rain_mm, max(sun_hours) AS max_sun_hours,
+       min(year) AS first_year, max(year) AS last_year
+FROM monthly_obs GROUP BY station ORDER BY n_records DESC, station
+"""

@@ -7,8 +7,20 @@ DataFrames and can be composed freely.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from station_climate.operators import cleaning, extremes, means, ranking
+from station_climate.operators import (
+    approx,
+    cleaning,
+    climatology,
+    extremes,
+    fetch_audit,
+    means,
+    quality,
+    ranking,
+    reconcile,
+)
 from station_climate.plans import reports
+from station_climate.session import scratch_path
+from station_climate.sinks.files import write_parquet
 from station_climate.sources import documents, roster
 from station_climate.sources.tables import read_table
 
@@ -183,5 +195,108 @@ def parse_observation_lines(spark, tables_dir):
     return cleaning.parse_observation_lines(_doc_lines(spark, tables_dir))
 
 
+
+
+# Climatology and station records.
+
+
+def station_month_climatology(spark, tables_dir):
+    return climatology.station_month_climatology(_obs(spark, tables_dir))
+
+
+def monthly_rain_anomalies(spark, tables_dir):
+    return climatology.monthly_rain_anomalies(_obs(spark, tables_dir))
+
+
+def annual_rain_totals_by_station(spark, tables_dir):
+    return climatology.annual_rain_totals_by_station(_obs(spark, tables_dir))
+
+
+def station_record_span(spark, tables_dir):
+    return climatology.station_record_span(_obs(spark, tables_dir))
+
+
+# Approximate aggregates.
+
+
+def approx_rain_quantiles_by_station(spark, tables_dir):
+    return approx.approx_rain_quantiles_by_station(_obs(spark, tables_dir))
+
+
+def approx_may_rain_median_by_year(spark, tables_dir):
+    return approx.approx_may_rain_median_by_year(_obs(spark, tables_dir))
+
+
+def approx_distinct_stations_by_year(spark, tables_dir):
+    return approx.approx_distinct_stations_by_year(_obs(spark, tables_dir))
+
+
+# Data quality.  Jobs that set rows aside write them to a new folder under
+# the session's checkpoint folder and return what was written.
+
+
+def dedupe_observations(spark, tables_dir):
+    out = scratch_path(spark, "deduplicated-observations")
+    write_parquet(quality.dedupe_observations(_obs(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def observation_key_conflicts(spark, tables_dir):
+    return quality.observation_key_conflicts(_obs(spark, tables_dir))
+
+
+def observation_range_violations(spark, tables_dir):
+    obs = _obs(spark, tables_dir)
+    write_parquet(
+        quality.observations_violating_rules(obs), scratch_path(spark, "quarantined-observations")
+    )
+    return quality.observation_range_violations(obs)
+
+
+def iterative_outlier_flags(spark, tables_dir):
+    return quality.iterative_outlier_flags(_obs(spark, tables_dir))
+
+
 def quarantine_unparsed_lines(spark, tables_dir):
-    return cleaning.quarantine_unparsed_lines(_doc_lines(spark, tables_dir))
+    out = scratch_path(spark, "quarantined-lines")
+    write_parquet(cleaning.quarantine_unparsed_lines(_doc_lines(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+# Reconciliation and merging.
+
+
+def with_row_index(spark, tables_dir):
+    obs = _obs(spark, tables_dir)
+    return reconcile.with_row_index(obs, obs.columns)
+
+
+def diff_tables(spark, tables_dir):
+    return reconcile.diff_tables(_obs(spark, tables_dir), _prev(spark, tables_dir))
+
+
+def diff_releases_by_key(spark, tables_dir):
+    return reconcile.diff_releases_by_key(_obs(spark, tables_dir), _prev(spark, tables_dir))
+
+
+# Downloads, landings and the roster.
+
+
+def fetch_failures(spark, tables_dir):
+    failures = fetch_audit.fetch_failures(read_table(spark, tables_dir, "fetch_log"))
+    out = scratch_path(spark, "retry-queue")
+    write_parquet(failures, out)
+    return spark.read.parquet(out)
+
+
+def late_landings(spark, tables_dir):
+    return fetch_audit.late_landings(_doc_lines(spark, tables_dir))
+
+
+def roster_unmatched_stations(spark, tables_dir):
+    manifest = roster.station_manifest(_roster(spark, tables_dir))
+    return fetch_audit.roster_unmatched_stations(manifest, _doc_lines(spark, tables_dir))
+
+
+def document_revisions(spark, tables_dir):
+    return fetch_audit.document_revisions(_doc_lines(spark, tables_dir))

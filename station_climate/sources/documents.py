@@ -72,3 +72,16 @@ def scan_station_files(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract(F.col("_metadata.file_name"), pattern, 1).alias("station"),
         F.col("value").alias("line"),
     )
+
+
+# Reference SQL (DuckDB) over a ``doc_lines`` view.
+CURRENT_DOCUMENT_IDS_SQL = """
+SELECT station, fetch_id FROM (
+  SELECT station, fetch_id, max(fetched_at) AS f FROM doc_lines GROUP BY station, fetch_id)
+QUALIFY row_number() OVER (PARTITION BY station ORDER BY f DESC, fetch_id DESC) = 1
+"""
+
+CURRENT_DOCUMENT_LINES_SQL = f"""
+SELECT DISTINCT d.station, d.fetch_id, d.line_no, d.line FROM doc_lines d
+WHERE d.fetch_id IN (SELECT fetch_id FROM ({CURRENT_DOCUMENT_IDS_SQL}))
+"""

@@ -22,3 +22,11 @@ def station_manifest(roster_lines: DataFrame, line_col: str = "line") -> DataFra
 def read_roster_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a roster stored as plain text files into ``station_manifest`` rows."""
     return station_manifest(spark.read.text(path), line_col="value")
+
+
+# Reference SQL (DuckDB) over a ``roster_lines`` view.
+STATION_MANIFEST_SQL = """
+WITH p AS (SELECT unnest(string_split(line, ',')) AS piece FROM roster_lines),
+     s AS (SELECT regexp_replace(piece, '^[\\t\\n\\v\\f\\r ]+|[\\t\\n\\v\\f\\r ]+$', '', 'g') AS station FROM p)
+SELECT station FROM s WHERE length(station) > 0
+"""
