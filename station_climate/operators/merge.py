@@ -38,3 +38,32 @@ def merge_into_table(
         raise FileNotFoundError(f"no committed version in {table.root}")
     merged = upsert_by_key(current.select(*columns), source.select(*columns), keys)
     return table.commit(merged, sequence)
+
+
+# Reference SQL (DuckDB): the merged release.
+MERGE_RELEASE_SQL = """
+SELECT * FROM monthly_obs
+UNION ALL
+SELECT * FROM obs_release_prev p WHERE NOT EXISTS (
+  SELECT 1 FROM monthly_obs s WHERE s.station IS NOT DISTINCT FROM p.station
+    AND s.year IS NOT DISTINCT FROM p.year AND s.month IS NOT DISTINCT FROM p.month)
+"""
+
+
+def _upsert_sql() -> str:
+    from station_climate.operators.cleaning import PARSE_OBSERVATION_LINES_SQL
+    from station_climate.sources.documents import CURRENT_DOCUMENT_LINES_SQL
+
+    parsed = PARSE_OBSERVATION_LINES_SQL.replace("FROM doc_lines", "FROM cur")
+    return f"""
+WITH cur AS ({CURRENT_DOCUMENT_LINES_SQL}),
+     src AS (SELECT station, year, month, tmax_c, tmin_c, af_days, rain_mm, sun_hours FROM ({parsed}))
+SELECT * FROM src
+UNION ALL
+SELECT * FROM monthly_obs t WHERE NOT EXISTS (
+  SELECT 1 FROM src s WHERE s.station IS NOT DISTINCT FROM t.station
+    AND s.year IS NOT DISTINCT FROM t.year AND s.month IS NOT DISTINCT FROM t.month)
+"""
+
+
+UPSERT_EXTRACTED_OBSERVATIONS_SQL = _upsert_sql()

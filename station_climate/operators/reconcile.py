@@ -225,13 +225,10 @@ def reconcile_report(
     holds them; rows pair by position (the actual report's own order, the
     golden file's line order) and cells compare as exact text.
     """
-    actual_text = actual.select(*[_text(actual, c).alias(c) for c in actual.columns], *[
-        F.col(c).alias(f"_o{i}") for i, c in enumerate(actual.columns)
-    ])
-    order = [
-        (F.col(f"_o{actual.columns.index(c)}") if isinstance(c, str) else c) for c in actual_order
-    ]
-    indexed = with_row_index(actual_text, order).select("row_index", *actual.columns)
+    indexed = with_row_index(actual, actual_order)
+    indexed = indexed.select(
+        "row_index", *[_text(actual, c).alias(c) for c in actual.columns]
+    )
     golden = golden_with_position.select(
         (F.col(position_col) - 1).alias("row_index"),
         *[c for c in golden_with_position.columns if c != position_col],
@@ -300,3 +297,30 @@ SELECT station, year, month, n_new, n_old,
          CASE WHEN ns IS DISTINCT FROM os THEN 'sun_hours' END], lambda x: x IS NOT NULL) END AS changed_columns
 FROM k WHERE differs
 """
+
+
+def _reconcile_sql() -> str:
+    def side(table: str) -> str:
+        return (
+            f"SELECT row_number() OVER (ORDER BY m DESC NULLS LAST, station) - 1 AS row_index, "
+            f"station, CAST(m AS VARCHAR) AS max_rain_mm "
+            f"FROM (SELECT station, max(rain_mm) AS m FROM {table} GROUP BY station)"
+        )
+
+    cells = []
+    for pos, col in enumerate(["station", "max_rain_mm"]):
+        cells.append(
+            f"SELECT coalesce(a.row_index, g.row_index) AS row_index, '{col}' AS column_name, "
+            f"a.{col} AS left_value, g.{col} AS right_value, "
+            "CASE WHEN a.row_index IS NULL THEN 'right_only' WHEN g.row_index IS NULL THEN 'left_only' "
+            f"ELSE 'changed' END AS kind, {pos} AS pos FROM a FULL OUTER JOIN g USING (row_index) "
+            f"WHERE a.row_index IS NULL OR g.row_index IS NULL OR a.{col} IS DISTINCT FROM g.{col}"
+        )
+    return (
+        f"WITH a AS ({side('monthly_obs')}), g AS ({side('obs_release_prev')}), "
+        f"d AS ({' UNION ALL '.join(cells)}) "
+        "SELECT row_index, column_name, left_value, right_value, kind FROM d ORDER BY row_index, pos"
+    )
+
+
+RECONCILE_REPORT_WITH_GOLDEN_SQL = _reconcile_sql()

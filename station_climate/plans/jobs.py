@@ -18,8 +18,10 @@ from station_climate.operators import (
     ranking,
     reconcile,
 )
-from station_climate.plans import reports
+from station_climate.plans import pipeline, reports
+from station_climate.schema import OBSERVATION_SCHEMA
 from station_climate.session import scratch_path
+from station_climate.sinks import csv_reports
 from station_climate.sinks.files import write_parquet
 from station_climate.sources import documents, roster
 from station_climate.sources.tables import read_table
@@ -300,3 +302,31 @@ def roster_unmatched_stations(spark, tables_dir):
 
 def document_revisions(spark, tables_dir):
     return fetch_audit.document_revisions(_doc_lines(spark, tables_dir))
+
+
+# Extraction, the batch report job and report files.
+
+
+def extract_observations(spark, tables_dir):
+    obs = pipeline.observations_from_roster(_roster(spark, tables_dir), _doc_lines(spark, tables_dir))
+    out = scratch_path(spark, "observations")
+    write_parquet(obs, out)
+    return spark.read.schema(OBSERVATION_SCHEMA).parquet(out)
+
+
+def weather_report_run(spark, tables_dir):
+    out = scratch_path(spark, "weather-reports")
+    return pipeline.weather_report_run(
+        _roster(spark, tables_dir), _doc_lines(spark, tables_dir), out
+    )
+
+
+def write_reports_csv(spark, tables_dir):
+    obs = _obs(spark, tables_dir)
+    named = {
+        "stations_by_max_rain": ranking.stations_by_max_rain(obs),
+        "may_mean_rain_by_year": means.may_mean_rain_by_year(obs),
+    }
+    root = scratch_path(spark, "report-files")
+    csv_reports.write_reports_csv(named, root)
+    return csv_reports.read_back_keyed(spark, root, list(named))

@@ -61,10 +61,19 @@ def _ranked(stats: DataFrame, value: str) -> DataFrame:
     return stats.select("station", value).orderBy(F.desc_nulls_last(value), F.asc("station"))
 
 
-def report_suite(obs: DataFrame, month: int = DEFAULT_MONTH) -> dict[str, DataFrame]:
-    """Name -> ordered report DataFrame, for all eleven reports."""
-    stats = station_statistics(obs)
-    sums = year_sums(obs, month)
+def report_suite(
+    obs: DataFrame,
+    month: int = DEFAULT_MONTH,
+    stats: DataFrame | None = None,
+    sums: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Name -> ordered report DataFrame, for all eleven reports.
+
+    ``stats`` and ``sums`` may be passed in already computed (and persisted)
+    when the reports are written one by one.
+    """
+    stats = station_statistics(obs) if stats is None else stats
+    sums = year_sums(obs, month) if sums is None else sums
     rain_means = sums.select(
         "year", rounded_mean_from_tenths(F.col("rain_tenths"), F.col("n_rain")).alias("mean_rain_mm")
     )
@@ -118,3 +127,39 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
 
 def stacked_report_suite(obs: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
     return stack_reports(report_suite(obs, month))
+
+
+# Reference SQL (DuckDB): the eleven reports stacked, over any relation with
+# the observation columns.
+
+
+def report_suite_sql(source: str = "monthly_obs") -> str:
+    from station_climate.operators import extremes, means, ranking
+
+    parts = {
+        "stations_by_record_count": (ranking.STATIONS_BY_RECORD_COUNT_SQL, "station", None, None, "n_records"),
+        "stations_by_max_rain": (ranking.STATIONS_BY_MAX_RAIN_SQL, "station", None, None, "max_rain_mm"),
+        "stations_by_max_sun": (ranking.STATIONS_BY_MAX_SUN_SQL, "station", None, None, "max_sun_hours"),
+        "driest_month_per_station": (extremes.DRIEST_MONTH_PER_STATION_SQL, "station", "year", "month", "rain_mm"),
+        "sunniest_month_per_station": (extremes.SUNNIEST_MONTH_PER_STATION_SQL, "station", "year", "month", "sun_hours"),
+        "may_mean_rain_by_year": (means.MAY_MEAN_RAIN_BY_YEAR_SQL, None, "year", None, "mean_rain_mm"),
+        "may_mean_sun_by_year": (means.MAY_MEAN_SUN_BY_YEAR_SQL, None, "year", None, "mean_sun_hours"),
+        "wettest_may_year": (means.WETTEST_MAY_YEAR_SQL, None, "year", None, "mean_rain_mm"),
+        "driest_may_year": (means.DRIEST_MAY_YEAR_SQL, None, "year", None, "mean_rain_mm"),
+        "sunniest_may_year": (means.SUNNIEST_MAY_YEAR_SQL, None, "year", None, "mean_sun_hours"),
+        "dullest_may_year": (means.DULLEST_MAY_YEAR_SQL, None, "year", None, "mean_sun_hours"),
+    }
+    selects = []
+    for name, (sql, station, year, month, value) in parts.items():
+        body = sql.replace("monthly_obs", source)
+        selects.append(
+            f"SELECT '{name}' AS report, "
+            f"{'CAST(' + station + ' AS VARCHAR)' if station else 'CAST(NULL AS VARCHAR)'} AS station, "
+            f"{'CAST(' + year + ' AS INTEGER)' if year else 'CAST(NULL AS INTEGER)'} AS year, "
+            f"{'CAST(' + month + ' AS INTEGER)' if month else 'CAST(NULL AS INTEGER)'} AS month, "
+            f"CAST({value} AS DOUBLE) AS value FROM ({body})"
+        )
+    return "\nUNION ALL ".join(selects)
+
+
+REPORT_SUITE_SQL = report_suite_sql()

@@ -74,3 +74,41 @@ def write_report_set(
     if not all(fs.exists(spark, f"{staged}/{name}") for name in reports):
         raise OSError("report set incomplete; nothing committed")
     return commit_folder(spark, staged, root, mode)
+
+
+def read_back_keyed(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """Read two-column reports (key, number) back from ``<root>/<name>/``:
+    ``(report, row_no, key_text, value)`` with ``row_no`` the 1-based line
+    position in the file."""
+    from pyspark.sql import functions as F
+
+    from station_climate.sources.csv_reports import read_report_csv
+
+    parts = []
+    for name in names:
+        df = read_report_csv(
+            spark, f"{root.rstrip('/')}/{name}", "key_text string, value double", position_col="row_no"
+        )
+        parts.append(
+            df.select(F.lit(name).alias("report"), F.col("row_no").cast("long"), "key_text", "value")
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+# Reference SQL (DuckDB): what the two written reports read back as.
+WRITE_REPORTS_CSV_SQL = """
+SELECT 'stations_by_max_rain' AS report,
+       row_number() OVER (ORDER BY max(rain_mm) DESC NULLS LAST, station) AS row_no,
+       station AS key_text, max(rain_mm) AS value
+FROM monthly_obs GROUP BY station
+UNION ALL
+SELECT 'may_mean_rain_by_year', row_number() OVER (ORDER BY mean_rain_mm DESC NULLS LAST, year),
+       CAST(year AS VARCHAR), mean_rain_mm
+FROM (SELECT year, CAST(sign(sum(CAST(round(rain_mm * 10) AS BIGINT)))
+             * ((20 * abs(sum(CAST(round(rain_mm * 10) AS BIGINT))) + count(rain_mm))
+                // nullif(2 * count(rain_mm), 0)) AS DOUBLE) / 100 AS mean_rain_mm
+      FROM monthly_obs WHERE month = 5 GROUP BY year)
+"""

@@ -59,18 +59,35 @@ def current_document_lines(doc_lines: DataFrame) -> DataFrame:
     return lines.select("station", "fetch_id", "line_no", "line")
 
 
+def split_document_text(text_col: str = "text") -> list:
+    """Columns ``line_no`` (from 1) and ``line`` for each line of a document
+    text: split at LF, a trailing CR removed; empty text gives no line."""
+    pieces = F.when(F.length(text_col) > 0, F.split(F.col(text_col), "\n", -1)).otherwise(
+        F.array().cast("array<string>")
+    )
+    return [F.posexplode(pieces).alias("_pos", "_raw")]
+
+
 def scan_station_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every ``<station>data.txt`` file in ``folder``: ``(station, line)``.
 
     The station is the file name without its ``data.txt`` suffix, case kept.
-    Files with other names are ignored; an empty file gives no rows.  Line
-    breaks (LF, CRLF) are removed by the text reader.
+    Files with other names are ignored; an empty file gives no rows.  Each
+    file is one document and is read whole, then split at LF with a
+    trailing CR removed, so the lines are exactly those the document was
+    written from (an empty last line included).  Files are read in parallel.
     """
     pattern = "^(.*)" + DOCUMENT_SUFFIX.replace(".", "[.]") + "$"
-    raw = spark.read.option("pathGlobFilter", f"*{DOCUMENT_SUFFIX}").text(folder)
-    return raw.select(
+    raw = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{DOCUMENT_SUFFIX}")
+    files = raw.select(
         F.regexp_extract(F.col("_metadata.file_name"), pattern, 1).alias("station"),
-        F.col("value").alias("line"),
+        F.col("value").alias("text"),
+    )
+    lines = files.select("station", *split_document_text("text"))
+    return lines.select(
+        "station",
+        (F.col("_pos") + 1).cast("int").alias("line_no"),
+        F.regexp_replace("_raw", "\r$", "").alias("line"),
     )
 
 
@@ -85,3 +102,7 @@ CURRENT_DOCUMENT_LINES_SQL = f"""
 SELECT DISTINCT d.station, d.fetch_id, d.line_no, d.line FROM doc_lines d
 WHERE d.fetch_id IN (SELECT fetch_id FROM ({CURRENT_DOCUMENT_IDS_SQL}))
 """
+
+SCAN_STATION_FILES_SQL = f"""
+SELECT station, regexp_replace(line, '\\r$', '') AS line FROM ({CURRENT_DOCUMENT_LINES_SQL})
+"""

@@ -48,9 +48,7 @@ def _download_partition(batches, connect_timeout_s: float, read_timeout_s: float
                 rows.append((station, None, None, f"{type(exc).__name__}: {exc}"))
             else:
                 text = payload.decode("utf-8", errors="replace")
-                pieces = text.split("\n")
-                if pieces and pieces[-1] == "":
-                    pieces.pop()
+                pieces = text.split("\n") if text else []
                 for number, line in enumerate(pieces, start=1):
                     if line.endswith("\r"):
                         line = line[:-1]
