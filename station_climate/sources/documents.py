@@ -41,7 +41,7 @@ def ranked_documents(doc_lines: DataFrame, depth: int = 1) -> DataFrame:
 
 def current_document_ids(doc_lines: DataFrame) -> DataFrame:
     """``(station, fetch_id)`` of each station's current document."""
-    docs = document_index(doc_lines)
+    docs = doc_lines.groupBy("station", "fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
     latest = docs.groupBy("station").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("latest"))
     return latest.select("station", F.col("latest.fetch_id").alias("fetch_id"))
 
