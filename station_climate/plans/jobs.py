@@ -14,6 +14,7 @@ from station_climate.operators import (
     extremes,
     fetch_audit,
     means,
+    modeling,
     quality,
     ranking,
     reconcile,
@@ -330,3 +331,18 @@ def write_reports_csv(spark, tables_dir):
     root = scratch_path(spark, "report-files")
     csv_reports.write_reports_csv(named, root)
     return csv_reports.read_back_keyed(spark, root, list(named))
+
+
+# Models.
+
+
+def sunshine_gap_fill(spark, tables_dir):
+    return modeling.sunshine_gap_fill(_obs(spark, tables_dir))
+
+
+def station_climate_clusters(spark, tables_dir):
+    return modeling.station_climate_clusters(_obs(spark, tables_dir))
+
+
+def station_series_breakpoints(spark, tables_dir):
+    return modeling.station_series_breakpoints(_obs(spark, tables_dir))
