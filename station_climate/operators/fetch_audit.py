@@ -105,19 +105,19 @@ def document_revisions(doc_lines: DataFrame) -> DataFrame:
     lines = lines_of_documents(doc_lines, chosen).join(
         chosen.select("fetch_id", "_recency"), "fetch_id"
     )
-    parsed = parse_observation_lines(lines, keep=("fetch_id", "station", "_recency"))
+    parsed = parse_observation_lines(lines, keep=("station", "_recency"))
     parsed = parsed.where(F.col("year").isNotNull() & F.col("month").between(1, 12))
-    single = parsed.withColumn(
-        "_dups", F.count(F.lit(1)).over(Window.partitionBy("fetch_id", "year", "month"))
-    ).where(F.col("_dups") == 1)
-    measures = [F.col(m).cast("double").alias(m) for m in MEASURE_COLUMNS]
-    cur = single.where(F.col("_recency") == 1).select(
-        "station", "year", "month", F.struct(*measures).alias("_cur")
+    values = F.struct(*[F.col(m).cast("double").alias(m) for m in MEASURE_COLUMNS])
+    is_cur, is_prev = F.col("_recency") == 1, F.col("_recency") == 2
+    # One row per (station, year, month) with both documents' values; a
+    # month that occurs twice in either document is skipped.
+    months = parsed.groupBy("station", "year", "month").agg(
+        F.count(F.when(is_cur, 1)).alias("_n_cur"),
+        F.count(F.when(is_prev, 1)).alias("_n_prev"),
+        F.max(F.when(is_cur, values)).alias("_cur"),
+        F.max(F.when(is_prev, values)).alias("_prev"),
     )
-    prev = single.where(F.col("_recency") == 2).select(
-        "station", "year", "month", F.struct(*measures).alias("_prev")
-    )
-    both = cur.join(prev, ["station", "year", "month"], "full_outer")
+    both = months.where((F.col("_n_cur") <= 1) & (F.col("_n_prev") <= 1))
     changed_cells = F.filter(
         F.array(
             *[
@@ -140,11 +140,11 @@ def document_revisions(doc_lines: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("current_value"),
     )
     kind = (
-        F.when(F.col("_prev").isNull(), F.lit("added"))
-        .when(F.col("_cur").isNull(), F.lit("removed"))
+        F.when(F.col("_n_prev") == 0, F.lit("added"))
+        .when(F.col("_n_cur") == 0, F.lit("removed"))
         .otherwise(F.lit("changed"))
     )
-    cells = F.when(F.col("_prev").isNotNull() & F.col("_cur").isNotNull(), changed_cells).otherwise(
+    cells = F.when((F.col("_n_prev") == 1) & (F.col("_n_cur") == 1), changed_cells).otherwise(
         F.array(empty_cell)
     )
     exploded = both.select("station", "year", "month", kind.alias("kind"), F.explode(cells).alias("_c"))

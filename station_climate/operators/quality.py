@@ -62,14 +62,11 @@ OUTLIER_MIN_VALUES = 3
 _FLAG_SCHEMA = "station string, month int, rain_mm double, flag_round int"
 
 
-def _trim_group(pdf, sigmas: float, max_rounds: int, min_values: int):
-    """Runs on the executors for one (station, month): values with counts in,
-    flagged values with the round that flagged them out."""
+def _trim_values(values, counts, sigmas: float, max_rounds: int, min_values: int):
+    """The flagging rounds for one (station, month): values with their
+    counts in, the round that flagged each value (0 for none) out."""
     import numpy as np
-    import pandas as pd
 
-    values = pdf["rain_mm"].to_numpy(dtype="float64")
-    counts = pdf["n"].to_numpy(dtype="float64")
     flagged = np.zeros(len(values), dtype="int32")
     for round_no in range(1, max_rounds + 1):
         active = flagged == 0
@@ -84,15 +81,36 @@ def _trim_group(pdf, sigmas: float, max_rounds: int, min_values: int):
         if not new.any():
             break
         flagged[new] = round_no
-    keep = flagged > 0
-    return pd.DataFrame(
-        {
-            "station": pdf["station"].to_numpy()[keep],
-            "month": pdf["month"].to_numpy()[keep],
-            "rain_mm": values[keep],
-            "flag_round": flagged[keep],
-        }
-    )
+    return flagged
+
+
+def _trim_station(pdf, sigmas: float, max_rounds: int, min_values: int):
+    """Runs on the executors for one station's histogram of (month, value,
+    count); returns the flagged values of every calendar month."""
+    import numpy as np
+    import pandas as pd
+
+    parts = []
+    for month, group in pdf.groupby("month", sort=False):
+        values = group["rain_mm"].to_numpy(dtype="float64")
+        flags = _trim_values(values, group["n"].to_numpy(dtype="float64"), sigmas, max_rounds, min_values)
+        keep = flags > 0
+        if keep.any():
+            parts.append(
+                pd.DataFrame(
+                    {
+                        "station": group["station"].to_numpy()[keep],
+                        "month": np.full(int(keep.sum()), month, dtype="int32"),
+                        "rain_mm": values[keep],
+                        "flag_round": flags[keep],
+                    }
+                )
+            )
+    if not parts:
+        return pd.DataFrame({"station": [], "month": [], "rain_mm": [], "flag_round": []}).astype(
+            {"station": "object", "month": "int32", "rain_mm": "float64", "flag_round": "int32"}
+        )
+    return pd.concat(parts, ignore_index=True)
 
 
 def iterative_outlier_flags(
@@ -113,15 +131,16 @@ def iterative_outlier_flags(
     reduced to (value, count) pairs by a partially aggregated group-by.  A
     group then holds at most one row per distinct one-decimal value, however
     many rows the station has, and the per-group loop runs on that small
-    histogram.  Flagged values are joined back to emit every occurrence.
+    histogram (one Python call per station covers its twelve months).
+    Flagged values are joined back to emit every occurrence.
     """
     rows = obs.where(F.col("rain_mm").isNotNull() & F.col("month").between(1, 12))
     histogram = rows.groupBy("station", "month", "rain_mm").agg(F.count(F.lit(1)).alias("n"))
 
     def trim(pdf):
-        return _trim_group(pdf, sigmas, max_rounds, min_values)
+        return _trim_station(pdf, sigmas, max_rounds, min_values)
 
-    flags = histogram.groupBy("station", "month").applyInPandas(trim, _FLAG_SCHEMA)
+    flags = histogram.groupBy("station").applyInPandas(trim, _FLAG_SCHEMA)
     hits = rows.join(flags, ["station", "month", "rain_mm"])
     return hits.select("station", "year", "month", "rain_mm", "flag_round")
 

@@ -76,7 +76,8 @@ def diff_indexed(
     ``changed`` for a differing cell of a pair, ``left_only`` or
     ``right_only`` for every column of an unpaired row.  Values are text;
     null equals null; numbers compare by value (or as text when
-    ``text_compare``).
+    ``text_compare``).  Only typed values cross the shuffle, and text is
+    rendered only for the cells that are reported.
     """
     lcols = [c for c in left.columns if c != index_col]
     rcols = [c for c in right.columns if c != index_col]
@@ -87,52 +88,56 @@ def diff_indexed(
         F.col(index_col).alias("_idx"),
         F.lit(True).alias("_in_left"),
         *[F.col(c).alias(f"_l{i}") for i, c in enumerate(lcols)],
-        *[_text(left, c).alias(f"_lt{i}") for i, c in enumerate(lcols)],
     )
     rsel = right.select(
         F.col(index_col).alias("_idx"),
         F.lit(True).alias("_in_right"),
         *[F.col(c).alias(f"_r{i}") for i, c in enumerate(rcols)],
-        *[_text(right, c).alias(f"_rt{i}") for i, c in enumerate(rcols)],
     )
     joined = lsel.join(rsel, "_idx", "full_outer")
     in_left = F.coalesce(F.col("_in_left"), F.lit(False))
     in_right = F.coalesce(F.col("_in_right"), F.lit(False))
-    cells = []
+
+    def left_text(i: int) -> Column:
+        return value_text(F.col(f"_l{i}"), ltypes[lcols[i]])
+
+    def right_text(i: int) -> Column:
+        return value_text(F.col(f"_r{i}"), rtypes[rcols[i]])
+
+    kinds = []
     for i, name in enumerate(lcols):
+        lv, rv = F.col(f"_l{i}"), F.col(f"_r{i}")
         if text_compare:
-            same = F.col(f"_lt{i}").eqNullSafe(F.col(f"_rt{i}"))
+            lv, rv = left_text(i), right_text(i)
         else:
             common = _comparable(ltypes[name], rtypes[rcols[i]])
-            lv, rv = F.col(f"_l{i}"), F.col(f"_r{i}")
             if common:
                 lv, rv = lv.cast(common), rv.cast(common)
             elif ltypes[name] != rtypes[rcols[i]]:
-                lv, rv = F.col(f"_lt{i}"), F.col(f"_rt{i}")
-            same = lv.eqNullSafe(rv)
+                lv, rv = left_text(i), right_text(i)
         kind = (
-            F.when(in_left & in_right & ~same, F.lit("changed"))
+            F.when(in_left & in_right & ~lv.eqNullSafe(rv), F.lit("changed"))
             .when(in_left & ~in_right, F.lit("left_only"))
             .when(~in_left & in_right, F.lit("right_only"))
         )
-        cells.append(
-            F.struct(
-                F.lit(i).alias("pos"),
-                F.lit(name).alias("column_name"),
-                F.col(f"_lt{i}").alias("left_value"),
-                F.col(f"_rt{i}").alias("right_value"),
-                kind.alias("kind"),
-            )
-        )
-    diffs = F.filter(F.array(*cells), lambda cell: cell["kind"].isNotNull())
-    exploded = joined.select(F.col("_idx").alias("row_index"), F.explode(diffs).alias("_cell"))
+        kinds.append(F.struct(F.lit(i).alias("pos"), kind.alias("kind")))
+    reported = F.filter(F.array(*kinds), lambda cell: cell["kind"].isNotNull())
+    exploded = joined.select("*", F.explode(reported).alias("_cell"))
+    pos = F.col("_cell.pos")
+
+    def by_position(values) -> Column:
+        out = None
+        for i, value in enumerate(values):
+            out = F.when(pos == i, value) if out is None else out.when(pos == i, value)
+        return out
+
     out = exploded.select(
-        "row_index",
-        "_cell.column_name",
-        "_cell.left_value",
-        "_cell.right_value",
-        "_cell.kind",
-        F.col("_cell.pos").alias("_pos"),
+        F.col("_idx").alias("row_index"),
+        by_position([F.lit(n) for n in lcols]).alias("column_name"),
+        by_position([left_text(i) for i in range(len(lcols))]).alias("left_value"),
+        by_position([right_text(i) for i in range(len(lcols))]).alias("right_value"),
+        F.col("_cell.kind").alias("kind"),
+        pos.alias("_pos"),
     )
     return out.orderBy("row_index", "_pos").drop("_pos")
 

@@ -1,6 +1,7 @@
 """Write reports as CSV folders with a header, keeping each report's row order."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,8 +70,14 @@ def write_report_set(
     spark: SparkSession = next(iter(reports.values())).sparkSession
     check_writable(spark, root, mode)
     staged = f"{root.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    for name, df in reports.items():
-        write_report_csv(df, f"{staged}/{name}")
+    # The reports are independent small jobs; submitting them together lets
+    # the scheduler run their stages side by side.
+    with ThreadPoolExecutor(max_workers=min(len(reports), 8)) as pool:
+        futures = [
+            pool.submit(write_report_csv, df, f"{staged}/{name}") for name, df in reports.items()
+        ]
+        for future in futures:
+            future.result()
     if not all(fs.exists(spark, f"{staged}/{name}") for name in reports):
         raise OSError("report set incomplete; nothing committed")
     return commit_folder(spark, staged, root, mode)
