@@ -57,14 +57,18 @@ def coldest_month_per_station(obs: DataFrame) -> DataFrame:
     return _station_month_rows(obs, "tmin_c", highest=False)
 
 
-def global_extreme_rows(table: DataFrame, measure: str, highest: bool) -> DataFrame:
+def extreme_rows(table: DataFrame, measure: str, highest: bool) -> DataFrame:
     """Rows of ``table`` whose ``measure`` equals its greatest or least
-    non-null value, ties kept, ordered by year.  The extreme is a single
-    row, so broadcasting it is always safe."""
+    non-null value, ties kept.  The extreme is a single row, so
+    broadcasting it is always safe."""
     extreme = F.max(measure) if highest else F.min(measure)
     bound = table.agg(extreme.alias("_bound"))
-    hits = table.join(F.broadcast(bound), table[measure] == bound["_bound"], "left_semi")
-    return hits.orderBy("year")
+    return table.join(F.broadcast(bound), table[measure] == bound["_bound"], "left_semi")
+
+
+def global_extreme_rows(table: DataFrame, measure: str, highest: bool) -> DataFrame:
+    """``extreme_rows`` ordered by year."""
+    return extreme_rows(table, measure, highest).orderBy("year")
 
 
 def wettest_year_per_month(obs: DataFrame) -> DataFrame:

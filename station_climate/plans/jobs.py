@@ -25,7 +25,7 @@ from station_climate.session import scratch_path
 from station_climate.sinks import csv_reports
 from station_climate.sinks.files import write_parquet
 from station_climate.sources import documents, roster
-from station_climate.sources.tables import read_table
+from station_climate.sources.tables import read_table, spread_for_cpu
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +40,12 @@ def _doc_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "doc_lines")
 
 
+def _doc_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document lines for per-line text work, spread over all cores."""
+    lines = _doc_lines(spark, tables_dir).select("fetch_id", "line_no", "station", "line")
+    return spread_for_cpu(lines)
+
+
 def _roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "roster_lines")
 
@@ -175,17 +181,15 @@ def current_document_lines(spark, tables_dir):
 
 
 def keep_data_lines(spark, tables_dir):
-    lines = _doc_lines(spark, tables_dir).select("fetch_id", "line_no", "station", "line")
-    return cleaning.keep_data_lines(lines)
+    return cleaning.keep_data_lines(_doc_text(spark, tables_dir))
 
 
 def strip_annotations(spark, tables_dir):
-    lines = _doc_lines(spark, tables_dir).select("fetch_id", "line_no", "station", "line")
-    return cleaning.strip_annotations(lines)
+    return cleaning.strip_annotations(_doc_text(spark, tables_dir))
 
 
 def split_fields(spark, tables_dir):
-    lines = _doc_lines(spark, tables_dir).select("fetch_id", "line_no", "station", "line")
+    lines = _doc_text(spark, tables_dir)
     return cleaning.split_fields(cleaning.strip_annotations(cleaning.keep_data_lines(lines)))
 
 
@@ -195,7 +199,7 @@ def null_missing_values(spark, tables_dir):
 
 
 def parse_observation_lines(spark, tables_dir):
-    return cleaning.parse_observation_lines(_doc_lines(spark, tables_dir))
+    return cleaning.parse_observation_lines(_doc_text(spark, tables_dir))
 
 
 
@@ -262,7 +266,7 @@ def iterative_outlier_flags(spark, tables_dir):
 
 def quarantine_unparsed_lines(spark, tables_dir):
     out = scratch_path(spark, "quarantined-lines")
-    write_parquet(cleaning.quarantine_unparsed_lines(_doc_lines(spark, tables_dir)), out)
+    write_parquet(cleaning.quarantine_unparsed_lines(_doc_text(spark, tables_dir)), out)
     return spark.read.parquet(out)
 
 

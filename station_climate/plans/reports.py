@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 
 from station_climate.functions.numbers import rounded_mean_from_tenths, tenths
 from station_climate.operators.cleaning import filter_month
-from station_climate.operators.extremes import (
-    driest_month_per_station,
-    global_extreme_rows,
-    sunniest_month_per_station,
-)
+from station_climate.operators.extremes import extreme_rows, group_extreme_rows
 from station_climate.schema import DEFAULT_MONTH
 
 REPORT_NAMES = [
@@ -57,17 +53,16 @@ def year_sums(obs: DataFrame, month: int) -> DataFrame:
     )
 
 
-def _ranked(stats: DataFrame, value: str) -> DataFrame:
-    return stats.select("station", value).orderBy(F.desc_nulls_last(value), F.asc("station"))
-
-
 def report_suite(
     obs: DataFrame,
     month: int = DEFAULT_MONTH,
     stats: DataFrame | None = None,
     sums: DataFrame | None = None,
+    ordered: bool = True,
 ) -> dict[str, DataFrame]:
-    """Name -> ordered report DataFrame, for all eleven reports.
+    """Name -> report DataFrame, for all eleven reports, each in its own
+    order unless ``ordered`` is false (stacked results have no order, and
+    skipping the sorts saves a range-sampling pass per report).
 
     ``stats`` and ``sums`` may be passed in already computed (and persisted)
     when the reports are written one by one.
@@ -80,23 +75,26 @@ def report_suite(
     sun_means = sums.where(F.col("n_sun") > 0).select(
         "year", rounded_mean_from_tenths(F.col("sun_tenths"), F.col("n_sun")).alias("mean_sun_hours")
     )
-    by_mean = {
-        "mean_rain_mm": rain_means.orderBy(F.desc_nulls_last("mean_rain_mm"), F.asc("year")),
-        "mean_sun_hours": sun_means.orderBy(F.desc_nulls_last("mean_sun_hours"), F.asc("year")),
-    }
-    return {
-        "stations_by_record_count": _ranked(stats, "n_records"),
-        "stations_by_max_rain": _ranked(stats, "max_rain_mm"),
-        "stations_by_max_sun": _ranked(stats, "max_sun_hours"),
-        "driest_month_per_station": driest_month_per_station(obs),
-        "sunniest_month_per_station": sunniest_month_per_station(obs),
-        "may_mean_rain_by_year": by_mean["mean_rain_mm"],
-        "may_mean_sun_by_year": by_mean["mean_sun_hours"],
-        "wettest_may_year": global_extreme_rows(rain_means, "mean_rain_mm", highest=True),
-        "driest_may_year": global_extreme_rows(rain_means, "mean_rain_mm", highest=False),
-        "sunniest_may_year": global_extreme_rows(sun_means, "mean_sun_hours", highest=True),
-        "dullest_may_year": global_extreme_rows(sun_means, "mean_sun_hours", highest=False),
+    suite = {
+        "stations_by_record_count": (stats.select("station", "n_records"), [F.desc("n_records"), F.asc("station")]),
+        "stations_by_max_rain": (stats.select("station", "max_rain_mm"), [F.desc_nulls_last("max_rain_mm"), F.asc("station")]),
+        "stations_by_max_sun": (stats.select("station", "max_sun_hours"), [F.desc_nulls_last("max_sun_hours"), F.asc("station")]),
+        "driest_month_per_station": (
+            group_extreme_rows(obs, ["station"], "rain_mm", False, ["station", "year", "month", "rain_mm"]),
+            ["station", "year", "month"],
+        ),
+        "sunniest_month_per_station": (
+            group_extreme_rows(obs, ["station"], "sun_hours", True, ["station", "year", "month", "sun_hours"]),
+            ["station", "year", "month"],
+        ),
+        "may_mean_rain_by_year": (rain_means, [F.desc_nulls_last("mean_rain_mm"), F.asc("year")]),
+        "may_mean_sun_by_year": (sun_means, [F.desc_nulls_last("mean_sun_hours"), F.asc("year")]),
+        "wettest_may_year": (extreme_rows(rain_means, "mean_rain_mm", True), ["year"]),
+        "driest_may_year": (extreme_rows(rain_means, "mean_rain_mm", False), ["year"]),
+        "sunniest_may_year": (extreme_rows(sun_means, "mean_sun_hours", True), ["year"]),
+        "dullest_may_year": (extreme_rows(sun_means, "mean_sun_hours", False), ["year"]),
     }
+    return {name: (df.orderBy(*order) if ordered else df) for name, (df, order) in suite.items()}
 
 
 def _stack_one(name: str, df: DataFrame) -> DataFrame:
@@ -126,7 +124,7 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
 
 
 def stacked_report_suite(obs: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
-    return stack_reports(report_suite(obs, month))
+    return stack_reports(report_suite(obs, month, ordered=False))
 
 
 # Reference SQL (DuckDB): the eleven reports stacked, over any relation with
