@@ -1,15 +1,16 @@
 """Arg-min and arg-max rows with every tie kept.
 
-``group_extreme_rows`` keeps the rows whose measure equals the group's
-extreme with ``rank() == 1`` over a window.  Spark executes this filter with
-a window group limit: every task first keeps only its locally top-ranked
-rows per group (ties included), so only a handful of rows per group reach
-the shuffle, whatever the group's size.  ``global_extreme_rows`` compares a
-small table (one row per year) with its own one-row extreme, broadcast by
-construction.
+``group_extreme_rows`` finds each group's extreme with a partially
+aggregated group-by (one small row per group) and keeps the rows equal to
+it with a semi-join on (group keys, value).  Rows are never moved to one
+task per group: adaptive execution broadcasts the extremes when they are
+small, and otherwise hash-joins on keys and value, splitting a skewed
+partition (say a station whose driest value is shared by a great many rows)
+across tasks.  ``extreme_rows`` compares a small table (one row per year)
+with its own one-row extreme, broadcast by construction.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from station_climate.operators.means import month_mean_rain_by_year
@@ -21,9 +22,11 @@ def group_extreme_rows(
     """Rows of each group whose ``measure`` equals the group's greatest
     (``highest``) or least non-null value; repeats and ties all stay."""
     present = df.where(F.col(measure).isNotNull())
-    order = F.desc(measure) if highest else F.asc(measure)
-    ranked = present.withColumn("_rank", F.rank().over(Window.partitionBy(*keys).orderBy(order)))
-    return ranked.where(F.col("_rank") == 1).select(*columns)
+    extreme = F.max(measure) if highest else F.min(measure)
+    bounds = present.groupBy(*keys).agg(extreme.alias("_extreme"))
+    bounds = bounds.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_extreme")
+    match = [present[k] == bounds[f"_k_{k}"] for k in keys] + [present[measure] == bounds["_extreme"]]
+    return present.join(bounds, match, "left_semi").select(*columns)
 
 
 def _station_month_rows(obs: DataFrame, measure: str, highest: bool) -> DataFrame:

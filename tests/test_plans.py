@@ -26,14 +26,12 @@ def test_parsing_runs_without_python(spark, small_dir):
     assert "Python" not in plan and "ArrowEval" not in plan and "Exchange" not in plan
 
 
-def test_extreme_rows_limit_before_shuffle(spark, small_dir):
+def test_extreme_rows_join_on_group_and_value(spark, small_dir):
     obs = read_table(spark, small_dir, "monthly_obs")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = _plan(extremes.driest_month_per_station(obs))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("WindowGroupLimit") == 2
+    plan = _plan(extremes.driest_month_per_station(obs))
+    assert "Window" not in plan
+    assert "LeftSemi" in plan
+    assert "partial_min(rain_mm" in plan
 
 
 def test_row_index_broadcasts_only_offsets(spark, small_dir):
