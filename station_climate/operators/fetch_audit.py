@@ -185,3 +185,41 @@ SELECT station, count(*) AS n_listed FROM s
 WHERE length(station) > 0 AND station NOT IN (SELECT DISTINCT station FROM doc_lines)
 GROUP BY station
 """
+
+
+def _document_revisions_sql() -> str:
+    from station_climate.operators.cleaning import PARSE_OBSERVATION_LINES_SQL
+
+    parsed = PARSE_OBSERVATION_LINES_SQL.replace("FROM doc_lines", "FROM lines")
+    measures = ["tmax_c", "tmin_c", "af_days", "rain_mm", "sun_hours"]
+    picks = ", ".join(
+        f"any_value(CAST({m} AS DOUBLE)) FILTER (WHERE recency = 1) AS c_{m}, "
+        f"any_value(CAST({m} AS DOUBLE)) FILTER (WHERE recency = 2) AS p_{m}"
+        for m in measures
+    )
+    changed = "\nUNION ALL ".join(
+        f"SELECT station, year, month, '{m}' AS column_name, p_{m} AS previous_value, "
+        f"c_{m} AS current_value, 'changed' AS kind FROM k "
+        f"WHERE nc = 1 AND np = 1 AND p_{m} IS DISTINCT FROM c_{m}"
+        for m in measures
+    )
+    return f"""
+WITH docs AS (SELECT station, fetch_id, max(fetched_at) AS f FROM doc_lines GROUP BY station, fetch_id),
+     r AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY f DESC, fetch_id DESC) AS recency FROM docs),
+     chosen AS (SELECT fetch_id, station, recency FROM r WHERE recency <= 2 AND station IN
+                (SELECT station FROM r GROUP BY station HAVING count(*) >= 2)),
+     lines AS (SELECT DISTINCT d.fetch_id, d.line_no, d.station, d.line FROM doc_lines d
+               WHERE d.fetch_id IN (SELECT fetch_id FROM chosen)),
+     p AS (SELECT x.*, c.recency FROM ({parsed}) x JOIN chosen c ON x.fetch_id = c.fetch_id
+           WHERE x.year IS NOT NULL AND x.month BETWEEN 1 AND 12),
+     k AS (SELECT station, year, month, count(*) FILTER (WHERE recency = 1) AS nc,
+                  count(*) FILTER (WHERE recency = 2) AS np, {picks}
+           FROM p GROUP BY station, year, month HAVING nc <= 1 AND np <= 1)
+SELECT station, year, month, NULL AS column_name, NULL AS previous_value, NULL AS current_value,
+       'added' AS kind FROM k WHERE np = 0
+UNION ALL SELECT station, year, month, NULL, NULL, NULL, 'removed' FROM k WHERE nc = 0
+UNION ALL {changed}
+"""
+
+
+DOCUMENT_REVISIONS_SQL = _document_revisions_sql()

@@ -75,6 +75,7 @@ CASES = {
     "extract_observations": (lambda s, d: pipeline.observations_from_roster(read_table(s, d, "roster_lines"), _docs(s, d)), pipeline.EXTRACT_OBSERVATIONS_SQL),
     "fetch_failures": (lambda s, d: fetch_audit.fetch_failures(read_table(s, d, "fetch_log")), fetch_audit.FETCH_FAILURES_SQL),
     "late_landings": (lambda s, d: fetch_audit.late_landings(_docs(s, d)), fetch_audit.LATE_LANDINGS_SQL),
+    "document_revisions": (lambda s, d: fetch_audit.document_revisions(_docs(s, d)), fetch_audit.DOCUMENT_REVISIONS_SQL),
     "roster_unmatched_stations": (lambda s, d: fetch_audit.roster_unmatched_stations(roster.station_manifest(read_table(s, d, "roster_lines")), _docs(s, d)), fetch_audit.ROSTER_UNMATCHED_STATIONS_SQL),
 }
 
