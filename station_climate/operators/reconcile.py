@@ -34,7 +34,9 @@ def with_row_index(
     Identical rows take consecutive indexes in an unspecified order."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least one range partition per input split, so partitions stay
+    # split-sized however large the table is.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     sort = _sort_order(order) + [F.asc("_tie")]
     ranged = (
         df.withColumn("_tie", F.monotonically_increasing_id())

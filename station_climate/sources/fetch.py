@@ -22,40 +22,52 @@ DEFAULT_URL_TEMPLATE = "https://example.invalid/stationdata/{station}data.txt"
 _ROWS_PER_BATCH = 10_000
 
 
-def _download_partition(batches, connect_timeout_s: float, read_timeout_s: float):
-    """Runs on the executors: download every URL of a partition."""
+def _download(station: str, url: str, connect_timeout_s: float, read_timeout_s: float) -> list:
+    """Rows for one download: every line, or one error row."""
     import http.client
     import socket
     import urllib.request
 
+    try:
+        response = urllib.request.urlopen(url, timeout=connect_timeout_s)
+        try:
+            raw_socket = getattr(getattr(response, "fp", None), "raw", None)
+            sock = getattr(raw_socket, "_sock", None)
+            if isinstance(sock, socket.socket):
+                sock.settimeout(read_timeout_s)
+            payload = response.read()
+        finally:
+            response.close()
+    except (OSError, ValueError, http.client.HTTPException) as exc:
+        return [(station, None, None, f"{type(exc).__name__}: {exc}")]
+    text = payload.decode("utf-8", errors="replace")
+    pieces = text.split("\n") if text else []
+    return [
+        (station, number, line[:-1] if line.endswith("\r") else line, None)
+        for number, line in enumerate(pieces, start=1)
+    ]
+
+
+def _download_partition(batches, connect_timeout_s: float, read_timeout_s: float, concurrency: int):
+    """Runs on the executors: download every URL of a partition, a few at a
+    time (downloads wait on the network, not the CPU)."""
+    from concurrent.futures import ThreadPoolExecutor
+
     import pandas as pd
 
     columns = ["station", "line_no", "line", "error"]
     rows = []
-    for pdf in batches:
-        for station, url in zip(pdf["station"], pdf["url"]):
-            try:
-                response = urllib.request.urlopen(url, timeout=connect_timeout_s)
-                try:
-                    raw_socket = getattr(getattr(response, "fp", None), "raw", None)
-                    sock = getattr(raw_socket, "_sock", None)
-                    if isinstance(sock, socket.socket):
-                        sock.settimeout(read_timeout_s)
-                    payload = response.read()
-                finally:
-                    response.close()
-            except (OSError, ValueError, http.client.HTTPException) as exc:
-                rows.append((station, None, None, f"{type(exc).__name__}: {exc}"))
-            else:
-                text = payload.decode("utf-8", errors="replace")
-                pieces = text.split("\n") if text else []
-                for number, line in enumerate(pieces, start=1):
-                    if line.endswith("\r"):
-                        line = line[:-1]
-                    rows.append((station, number, line, None))
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield pd.DataFrame(rows, columns=columns).astype({"line_no": "Int32"})
-                rows = []
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        for pdf in batches:
+            jobs = [
+                pool.submit(_download, station, url, connect_timeout_s, read_timeout_s)
+                for station, url in zip(pdf["station"], pdf["url"])
+            ]
+            for job in jobs:
+                rows.extend(job.result())
+                if len(rows) >= _ROWS_PER_BATCH:
+                    yield pd.DataFrame(rows, columns=columns).astype({"line_no": "Int32"})
+                    rows = []
     if rows:
         yield pd.DataFrame(rows, columns=columns).astype({"line_no": "Int32"})
 
@@ -66,6 +78,7 @@ def fetch_station_lines(
     connect_timeout_ms: int = 5000,
     read_timeout_ms: int = 5000,
     partitions: int | None = None,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Download ``url_template`` (with ``{station}`` replaced) for every row of
     ``stations`` and return ``(station, line_no, line, error)``.
@@ -73,7 +86,7 @@ def fetch_station_lines(
     A station listed n times is downloaded n times.  Each line keeps its
     1-based ``line_no`` and loses a trailing carriage return; an empty
     document gives no rows; a failure gives one row with a null line and the
-    error text.
+    error text.  Each task runs up to ``concurrency`` downloads at once.
     """
     spark = stations.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
@@ -85,7 +98,7 @@ def fetch_station_lines(
     read_s = read_timeout_ms / 1000.0
 
     def download(batches):
-        return _download_partition(batches, connect_s, read_s)
+        return _download_partition(batches, connect_s, read_s, concurrency)
 
     return requests.mapInPandas(download, FETCH_SCHEMA)
 
