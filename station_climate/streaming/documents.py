@@ -1,7 +1,8 @@
 """Keep each station's current document as documents land.
 
 State: every line of each station's current document with its
-``fetched_at``.  A micro-batch is merged by choosing, per station, the
+``fetched_at``, and the line parsed into an observation when it is a data
+line, so the state table is the current observation table.  A micro-batch is merged by choosing, per station, the
 latest fetched document among the stored one and the newly landed ones,
 so a late older document never replaces a newer one and a document landing
 twice changes nothing.  The state holds one document per station, however
@@ -12,19 +13,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from station_climate.functions.text import is_data_line
-from station_climate.operators.cleaning import parse_observation_lines
+from station_climate.operators.cleaning import (
+    null_missing_values,
+    split_fields,
+    strip_annotations,
+    type_fields,
+)
+from station_climate.schema import MEASURE_COLUMNS
 from station_climate.sinks.tables import VersionedTable
 from station_climate.sources.documents import current_document_ids, lines_of_documents
 from station_climate.streaming.incremental import fold_into_table, run_to_end
 
 STATE_COLUMNS = ["station", "fetch_id", "fetched_at", "line_no", "line"]
+PARSED_COLUMNS = ["year", "month"] + MEASURE_COLUMNS
+
+
+def _with_observations(lines: DataFrame) -> DataFrame:
+    """Add ``is_data`` and the parsed observation columns (null on lines
+    that are not data lines) to raw document lines."""
+    flagged = lines.withColumn("is_data", is_data_line(F.col("line"))).withColumn("_text", F.col("line"))
+    keep = STATE_COLUMNS + ["is_data"]
+    typed = type_fields(null_missing_values(split_fields(strip_annotations(flagged, line_col="_text"), keep, "_text")))
+    return typed.select(
+        *keep, *[F.when(F.col("is_data"), F.col(c)).alias(c) for c in PARSED_COLUMNS]
+    )
 
 
 def merge_current_documents(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    lines = batch.select(*STATE_COLUMNS)
+    """The state after a micro-batch: every line of each station's current
+    document, raw and parsed.  Only newly landed lines are parsed; stored
+    lines keep their parse."""
+    candidates = batch.select(*STATE_COLUMNS)
     if previous is not None:
-        lines = previous.select(*STATE_COLUMNS).unionByName(lines)
-    return lines_of_documents(lines, current_document_ids(lines)).select(*STATE_COLUMNS)
+        candidates = previous.select(*STATE_COLUMNS).unionByName(candidates)
+    current = current_document_ids(candidates)
+    fresh = _with_observations(lines_of_documents(batch.select(*STATE_COLUMNS), current))
+    if previous is None:
+        return fresh
+    kept = previous.join(current.select("fetch_id"), "fetch_id", "left_semi")
+    both = kept.select(*fresh.columns).unionByName(fresh)
+    return both.dropDuplicates(["fetch_id", "line_no"])
 
 
 def maintain_current_documents(
@@ -46,17 +74,16 @@ def maintain_current_documents(
 
 
 def current_observations(table: VersionedTable) -> DataFrame:
-    """The current observation table: parsed lines of each current document."""
+    """The current observation table: the data lines of each station's
+    current document as typed observations."""
     state = table.read()
-    return parse_observation_lines(state)
+    return state.where(F.col("is_data")).select("fetch_id", "line_no", "station", *PARSED_COLUMNS)
 
 
 def current_record_counts(table: VersionedTable) -> DataFrame:
     """Data lines in each station's current document (0 when none)."""
     state = table.read()
-    return state.groupBy("station").agg(
-        F.sum(is_data_line(F.col("line")).cast("long")).alias("n_records")
-    )
+    return state.groupBy("station").agg(F.sum(F.col("is_data").cast("long")).alias("n_records"))
 
 
 def _current_sql() -> str:
