@@ -21,10 +21,29 @@ from station_climate.sinks.tables import VersionedTable
 Step = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
-def _start(stream: DataFrame, writer_setup, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(
+    stream: DataFrame,
+    writer_setup,
+    checkpoint: str,
+    available_now: bool,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start the query.  A stateful query fixes its number of state
+    partitions at its first run from ``spark.sql.shuffle.partitions``; the
+    query works on its own copy of the session settings taken at start, so
+    the count is set only while starting and the caller's value is restored
+    right after."""
     writer = writer_setup(stream.writeStream).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def fold_into_table(
@@ -50,10 +69,17 @@ def fold_into_table(
 
 
 def aggregate_to_table(
-    aggregated: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True
+    aggregated: DataFrame,
+    table: VersionedTable,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a streaming aggregation whose complete result is committed to
-    ``table`` after every micro-batch."""
+    ``table`` after every micro-batch.  ``state_partitions`` defaults to the
+    cluster's core count."""
+    if state_partitions is None:
+        state_partitions = aggregated.sparkSession.sparkContext.defaultParallelism
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         sequence = batch_id + 1
@@ -65,6 +91,7 @@ def aggregate_to_table(
         lambda w: w.outputMode("complete").foreachBatch(apply),
         checkpoint,
         available_now,
+        state_partitions,
     )
 
 
