@@ -88,6 +88,65 @@ def station_record_span(obs: DataFrame) -> DataFrame:
     )
 
 
+# A year counts in annual figures when this many of its months have a value.
+MIN_MONTHS_PER_YEAR = 6
+
+
+def annual_anomalies(
+    obs: DataFrame, measures: list[str], min_months: int = MIN_MONTHS_PER_YEAR
+) -> DataFrame:
+    """``(station, measure, year, anomaly)``: the mean over a year's months
+    of each measure's departure from the station's calendar-month normal,
+    for years with enough months."""
+    rows = obs.where(F.col("month").between(1, 12) & F.col("year").isNotNull())
+    normals = rows.groupBy("station", "month").agg(*[F.avg(c).alias(f"_n_{c}") for c in measures])
+    departures = rows.join(normals, ["station", "month"]).select(
+        "station",
+        "year",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("measure"), (F.col(c) - F.col(f"_n_{c}")).alias("d"))
+                    for c in measures
+                ]
+            )
+        ).alias("_m"),
+    )
+    yearly = departures.where(F.col("_m.d").isNotNull()).groupBy(
+        "station", F.col("_m.measure").alias("measure"), "year"
+    ).agg(F.avg("_m.d").alias("anomaly"), F.count(F.lit(1)).alias("_months"))
+    return yearly.where(F.col("_months") >= min_months).drop("_months")
+
+
+def annual_temperature_anomalies_by_year(obs: DataFrame) -> DataFrame:
+    """Network climate signal: for each year and temperature measure, the
+    mean over stations of their annual departure from their own monthly
+    normals (years with at least six months), and how many stations count.
+    Departures remove each station's own climate, so stations entering or
+    leaving the network do not bias the yearly figure."""
+    yearly = annual_anomalies(obs, ["tmax_c", "tmin_c"])
+    return yearly.groupBy("year", "measure").agg(
+        F.avg("anomaly").alias("mean_anomaly_c"), F.count(F.lit(1)).alias("n_stations")
+    )
+
+
+def frost_days_by_station_year(obs: DataFrame) -> DataFrame:
+    """Yearly air-frost days per station with the months they cover; exact
+    repeated rows count once, as for yearly rain totals."""
+    rows = _calendar_rows(obs).where(F.col("year").isNotNull()).dropDuplicates()
+    totals = rows.groupBy("station", "year").agg(
+        F.sum("af_days").alias("_days"),
+        F.count_distinct(F.when(F.col("af_days").isNotNull(), F.col("month"))).alias("_months"),
+    )
+    return totals.select(
+        "station",
+        "year",
+        F.col("_days").cast("long").alias("frost_days"),
+        F.col("_months").cast("int").alias("n_months"),
+        (F.col("_months") == 12).alias("complete"),
+    )
+
+
 # Reference SQL (DuckDB) over a ``monthly_obs`` view.
 
 STATION_MONTH_CLIMATOLOGY_SQL = """
@@ -124,3 +183,22 @@ SELECT station, CAST(f // 12 AS INTEGER) AS first_year, CAST(f % 12 + 1 AS INTEG
        n AS n_months, CAST(l - f + 1 - n AS BIGINT) AS n_gap_months
 FROM s
 """
+
+FROST_DAYS_BY_STATION_YEAR_SQL = """
+WITH d AS (SELECT DISTINCT * FROM monthly_obs WHERE year IS NOT NULL AND month BETWEEN 1 AND 12)
+SELECT station, year, CAST(sum(af_days) AS BIGINT) AS frost_days,
+       CAST(count(DISTINCT month) FILTER (WHERE af_days IS NOT NULL) AS INTEGER) AS n_months,
+       count(DISTINCT month) FILTER (WHERE af_days IS NOT NULL) = 12 AS complete
+FROM d GROUP BY station, year
+"""
+
+ANNUAL_TEMPERATURE_ANOMALIES_BY_YEAR_SQL = """
+WITH r AS (SELECT * FROM monthly_obs WHERE month BETWEEN 1 AND 12 AND year IS NOT NULL),
+     n AS (SELECT station, month, avg(tmax_c) AS n_tmax, avg(tmin_c) AS n_tmin FROM r GROUP BY station, month),
+     d AS (SELECT r.station, r.year, 'tmax_c' AS measure, r.tmax_c - n.n_tmax AS dep FROM r JOIN n USING (station, month)
+           UNION ALL
+           SELECT r.station, r.year, 'tmin_c', r.tmin_c - n.n_tmin FROM r JOIN n USING (station, month)),
+     y AS (SELECT station, measure, year, avg(dep) AS anomaly FROM d WHERE dep IS NOT NULL
+           GROUP BY station, measure, year HAVING count(*) >= 6)
+SELECT year, measure, avg(anomaly) AS mean_anomaly_c, count(*) AS n_stations FROM y GROUP BY year, measure
+"""

@@ -350,3 +350,11 @@ def station_climate_clusters(spark, tables_dir):
 
 def station_series_breakpoints(spark, tables_dir):
     return modeling.station_series_breakpoints(_obs(spark, tables_dir))
+
+
+def frost_days_by_station_year(spark, tables_dir):
+    return climatology.frost_days_by_station_year(_obs(spark, tables_dir))
+
+
+def annual_temperature_anomalies_by_year(spark, tables_dir):
+    return climatology.annual_temperature_anomalies_by_year(_obs(spark, tables_dir))

@@ -24,14 +24,18 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), a folder is created
-    and registered as the session's checkpoint directory.
+    When the setting is absent in a local session (tests, a laptop), a
+    folder is created and registered as the checkpoint directory.  On a
+    cluster the setting is required: a machine-local folder would not be
+    visible to other executors or survive their loss.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="station-climate-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

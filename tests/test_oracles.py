@@ -58,6 +58,8 @@ CASES = {
     "monthly_rain_anomalies": (lambda s, d: climatology.monthly_rain_anomalies(_obs(s, d)), climatology.MONTHLY_RAIN_ANOMALIES_SQL),
     "annual_rain_totals_by_station": (lambda s, d: climatology.annual_rain_totals_by_station(_obs(s, d)), climatology.ANNUAL_RAIN_TOTALS_BY_STATION_SQL),
     "station_record_span": (lambda s, d: climatology.station_record_span(_obs(s, d)), climatology.STATION_RECORD_SPAN_SQL),
+    "frost_days_by_station_year": (lambda s, d: climatology.frost_days_by_station_year(_obs(s, d)), climatology.FROST_DAYS_BY_STATION_YEAR_SQL),
+    "annual_temperature_anomalies_by_year": (lambda s, d: climatology.annual_temperature_anomalies_by_year(_obs(s, d)), climatology.ANNUAL_TEMPERATURE_ANOMALIES_BY_YEAR_SQL),
     "dedupe_observations": (lambda s, d: quality.dedupe_observations(_obs(s, d)), quality.DEDUPE_OBSERVATIONS_SQL),
     "observation_key_conflicts": (lambda s, d: quality.observation_key_conflicts(_obs(s, d)), quality.OBSERVATION_KEY_CONFLICTS_SQL),
     "observation_range_violations": (lambda s, d: quality.observation_range_violations(_obs(s, d)), quality.OBSERVATION_RANGE_VIOLATIONS_SQL),
