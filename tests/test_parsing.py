@@ -1,6 +1,5 @@
 """Document lines to typed observations, on hand-made lines."""
 
-from pyspark.sql import functions as F
 
 from station_climate.operators import cleaning
 from station_climate.sources.roster import station_manifest
