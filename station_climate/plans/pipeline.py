@@ -72,23 +72,24 @@ def weather_report_run(
     An existing ``output_root`` fails the run before any work unless
     ``mode='overwrite'``.  The observations are written once to the shared
     checkpoint folder, so every report reads parsed rows instead of
-    re-parsing text.  The two small intermediates the reports share are
-    persisted for the eleven writes and released afterwards.  The set is
-    committed with one rename, so the output never mixes two runs.
+    re-parsing text, and so are the two small intermediates the reports
+    share (one row per station, one per year); written tables survive the
+    loss of an executor, unlike cached blocks.  The set is committed with
+    one rename, so the output never mixes two runs.
     """
     spark = doc_lines.sparkSession
     check_writable(spark, output_root, mode)
-    obs_path = scratch_path(spark, "observations")
-    write_parquet(observations_from_roster(roster_lines, doc_lines), obs_path)
-    obs = spark.read.parquet(obs_path)
-    stats = station_statistics(obs).persist()
-    sums = year_sums(obs, month).persist()
-    try:
-        reports = report_suite(obs, month, stats=stats, sums=sums)
-        write_report_set(reports, output_root, mode)
-    finally:
-        stats.unpersist()
-        sums.unpersist()
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        write_parquet(df, path)
+        return spark.read.parquet(path)
+
+    obs = materialize(observations_from_roster(roster_lines, doc_lines), "observations")
+    stats = materialize(station_statistics(obs), "station-statistics")
+    sums = materialize(year_sums(obs, month), "year-sums")
+    reports = report_suite(obs, month, stats=stats, sums=sums)
+    write_report_set(reports, output_root, mode)
     return read_back_reports(spark, output_root, reports)
 
 
