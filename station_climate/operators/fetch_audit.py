@@ -12,11 +12,11 @@ def fetch_failures(fetch_log: DataFrame) -> DataFrame:
     """Stations whose latest download attempt failed (no response or a
     status other than 200), with that attempt and the station's failure count.
 
-    Attempts logged twice count once.  The latest attempt is the greatest
+    Attempts logged twice (identical rows) count once.  The latest attempt is the greatest
     ``(requested_at, fetch_id)``; a struct maximum keeps it in a partially
     aggregated group-by.
     """
-    attempts = fetch_log.dropDuplicates(["fetch_id"])
+    attempts = fetch_log.distinct()
     failed = F.col("http_status").isNull() | (F.col("http_status") != 200)
     per_station = attempts.groupBy("station").agg(
         F.max(

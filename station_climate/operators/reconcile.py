@@ -31,12 +31,14 @@ def with_row_index(
 ) -> DataFrame:
     """Add ``index_col``: 0 for the first row in ``order`` (names sort
     ascending with nulls first; Columns are used as given), then 1, 2, ...
-    Identical rows take consecutive indexes in an unspecified order."""
+    Identical rows take consecutive indexes in an unspecified order.
+
+    ``partitions`` is the number of range partitions (default: the
+    session's shuffle partitions); for a large table pass at least its
+    number of input splits so that partitions stay split-sized."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    # At least one range partition per input split, so partitions stay
-    # split-sized however large the table is.
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_order(order) + [F.asc("_tie")]
     ranged = (
         df.withColumn("_tie", F.monotonically_increasing_id())
@@ -149,6 +151,7 @@ def diff_tables(
     right: DataFrame,
     left_order: Sequence | None = None,
     right_order: Sequence | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Pair the rows of two tables by position in a total order (default: all
     columns ascending, nulls first) and list the cells that differ."""
@@ -156,8 +159,8 @@ def diff_tables(
         raise ValueError(
             f"tables differ in width: {len(left.columns)} and {len(right.columns)} columns"
         )
-    li = with_row_index(left, left_order or left.columns)
-    ri = with_row_index(right, right_order or right.columns)
+    li = with_row_index(left, left_order or left.columns, partitions=partitions)
+    ri = with_row_index(right, right_order or right.columns, partitions=partitions)
     return diff_indexed(li, ri)
 
 

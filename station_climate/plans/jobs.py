@@ -25,7 +25,7 @@ from station_climate.session import scratch_path
 from station_climate.sinks import csv_reports
 from station_climate.sinks.files import write_parquet
 from station_climate.sources import documents, roster
-from station_climate.sources.tables import read_table, spread_for_cpu
+from station_climate.sources.tables import read_table, split_sized_partitions, spread_for_cpu
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,11 +275,12 @@ def quarantine_unparsed_lines(spark, tables_dir):
 
 def with_row_index(spark, tables_dir):
     obs = _obs(spark, tables_dir)
-    return reconcile.with_row_index(obs, obs.columns)
+    return reconcile.with_row_index(obs, obs.columns, partitions=split_sized_partitions(obs))
 
 
 def diff_tables(spark, tables_dir):
-    return reconcile.diff_tables(_obs(spark, tables_dir), _prev(spark, tables_dir))
+    new, old = _obs(spark, tables_dir), _prev(spark, tables_dir)
+    return reconcile.diff_tables(new, old, partitions=split_sized_partitions(new, old))
 
 
 def diff_releases_by_key(spark, tables_dir):

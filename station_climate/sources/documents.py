@@ -47,9 +47,14 @@ def current_document_ids(doc_lines: DataFrame) -> DataFrame:
 
 
 def lines_of_documents(doc_lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """Lines of the given documents, each ``(fetch_id, line_no)`` once."""
+    """Lines of the given documents, each ``(fetch_id, line_no)`` once.
+
+    Rows sharing ``(fetch_id, line_no)`` are copies of one landed line, so
+    removing whole-row repeats keeps exactly one of each; grouping on all
+    columns runs as a hash aggregation (keeping the first of each key
+    would sort instead)."""
     chosen = doc_lines.join(documents.select("fetch_id"), "fetch_id", "left_semi")
-    return chosen.dropDuplicates(["fetch_id", "line_no"])
+    return chosen.distinct()
 
 
 def current_document_lines(doc_lines: DataFrame) -> DataFrame:

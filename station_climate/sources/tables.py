@@ -7,6 +7,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def input_splits(df: DataFrame) -> int:
+    """Number of input splits of a DataFrame read straight from files.
+    Cheap for a plain read; do not use on a plan with shuffles, where
+    asking for partitions runs the shuffle stages."""
+    return df.rdd.getNumPartitions()
+
+
+def split_sized_partitions(*tables: DataFrame) -> int:
+    """A partition count for repartitioning plain reads: the session's
+    shuffle partitions, or more when the inputs have more splits."""
+    spark = tables[0].sparkSession
+    return max([int(spark.conf.get("spark.sql.shuffle.partitions"))] + [input_splits(t) for t in tables])
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work (text
     parsing) when the source yields fewer partitions than cores, as a small
@@ -14,6 +28,6 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     partition per core are returned unchanged, so large inputs get no
     extra shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if input_splits(df) < cores:
         return df.repartition(cores)
     return df

@@ -52,7 +52,7 @@ def merge_current_documents(previous: DataFrame | None, batch: DataFrame) -> Dat
         return fresh
     kept = previous.join(current.select("fetch_id"), "fetch_id", "left_semi")
     both = kept.select(*fresh.columns).unionByName(fresh)
-    return both.dropDuplicates(["fetch_id", "line_no"])
+    return both.distinct()
 
 
 def maintain_current_documents(
