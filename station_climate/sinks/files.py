@@ -56,3 +56,16 @@ def write_parquet(df: DataFrame, target: str, mode: str = "errorifexists") -> st
     df.write.mode("errorifexists").parquet(staged)
     commit_folder(spark, staged, target, mode)
     return target
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a small intermediate once to a new folder under the shared
+    checkpoint folder and read it back, so that several later passes (model
+    fitting, several reports) read it instead of recomputing it, and lose
+    nothing when an executor goes away."""
+    from station_climate.session import scratch_path
+
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    write_parquet(df, path)
+    return spark.read.parquet(path)
