@@ -61,7 +61,7 @@ def maintain_current_documents(
     schema,
     table: VersionedTable,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
 ) -> None:
     """Run the document stream over what has landed in ``landing_folder``
     (parquet files of doc_lines rows, processed oldest first) and stop."""

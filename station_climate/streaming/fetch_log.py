@@ -13,7 +13,7 @@ def maintain_hourly_outcomes(
     schema,
     table: VersionedTable,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
 ) -> None:
     """Attempts per (UTC hour, http_status), each fetch_id counted once.
 

@@ -9,6 +9,9 @@ skips it.  So a stopped and restarted stream neither loses nor doubles rows.
 
 Native stateful aggregations (``aggregate_to_table``) keep their state in
 Spark's state store and write their complete result the same way.
+
+Sources cap each micro-batch at a number of landed files (64 by default),
+which bounds the work of one batch however much has landed.
 """
 
 from collections.abc import Callable

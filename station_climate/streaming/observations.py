@@ -21,7 +21,7 @@ def maintain_month_rain_sums(
     table: VersionedTable,
     checkpoint: str,
     month: int = DEFAULT_MONTH,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
 ) -> None:
     """Running per-year sums (rain in tenths, rain count, row count) of the
     month's rows, kept in Spark's state store.  Only exact sums are kept;
@@ -64,7 +64,7 @@ def maintain_driest_months(
     schema,
     table: VersionedTable,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
 ) -> None:
     stream = _source(spark, landing_folder, schema, files_per_batch)
     run_to_end(fold_into_table(stream, table, merge_driest_rows, checkpoint))
