@@ -4,9 +4,9 @@ Individually each report is one operator.  Computed as a suite they share
 two compact intermediates instead of scanning the observations once per
 report: per-station statistics (count, rain and sunshine extremes) and
 per-year sums of tenths for the chosen month.  Inside one plan Spark reuses
-the shuffle of an intermediate that several reports read; across separate
-writes the intermediates are persisted, and they are small (one row per
-station or per year).
+the shuffle of an intermediate that several reports read; when the reports
+are written one by one the intermediates are written once first, and they
+are small (one row per station or per year).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,9 +31,6 @@ REPORT_NAMES = [
     "dullest_may_year",
 ]
 
-STACKED_SCHEMA = "report string, station string, year int, month int, value double"
-
-
 def station_statistics(obs: DataFrame) -> DataFrame:
     return obs.groupBy("station").agg(
         F.count(F.lit(1)).alias("n_records"),
@@ -64,7 +61,7 @@ def report_suite(
     order unless ``ordered`` is false (stacked results have no order, and
     skipping the sorts saves a range-sampling pass per report).
 
-    ``stats`` and ``sums`` may be passed in already computed (and persisted)
+    ``stats`` and ``sums`` may be passed in already computed (and written)
     when the reports are written one by one.
     """
     stats = station_statistics(obs) if stats is None else stats
@@ -75,24 +72,31 @@ def report_suite(
     sun_means = sums.where(F.col("n_sun") > 0).select(
         "year", rounded_mean_from_tenths(F.col("sun_tenths"), F.col("n_sun")).alias("mean_sun_hours")
     )
+    def ranked(value: str) -> tuple:
+        return stats.select("station", value), [F.desc_nulls_last(value), F.asc("station")]
+
+    def month_rows(measure: str, highest: bool) -> tuple:
+        columns = ["station", "year", "month", measure]
+        return group_extreme_rows(obs, ["station"], measure, highest, columns), columns[:3]
+
+    def by_mean(means: DataFrame, mean: str) -> tuple:
+        return means, [F.desc_nulls_last(mean), F.asc("year")]
+
+    def extreme_year(means: DataFrame, mean: str, highest: bool) -> tuple:
+        return extreme_rows(means, mean, highest), ["year"]
+
     suite = {
-        "stations_by_record_count": (stats.select("station", "n_records"), [F.desc("n_records"), F.asc("station")]),
-        "stations_by_max_rain": (stats.select("station", "max_rain_mm"), [F.desc_nulls_last("max_rain_mm"), F.asc("station")]),
-        "stations_by_max_sun": (stats.select("station", "max_sun_hours"), [F.desc_nulls_last("max_sun_hours"), F.asc("station")]),
-        "driest_month_per_station": (
-            group_extreme_rows(obs, ["station"], "rain_mm", False, ["station", "year", "month", "rain_mm"]),
-            ["station", "year", "month"],
-        ),
-        "sunniest_month_per_station": (
-            group_extreme_rows(obs, ["station"], "sun_hours", True, ["station", "year", "month", "sun_hours"]),
-            ["station", "year", "month"],
-        ),
-        "may_mean_rain_by_year": (rain_means, [F.desc_nulls_last("mean_rain_mm"), F.asc("year")]),
-        "may_mean_sun_by_year": (sun_means, [F.desc_nulls_last("mean_sun_hours"), F.asc("year")]),
-        "wettest_may_year": (extreme_rows(rain_means, "mean_rain_mm", True), ["year"]),
-        "driest_may_year": (extreme_rows(rain_means, "mean_rain_mm", False), ["year"]),
-        "sunniest_may_year": (extreme_rows(sun_means, "mean_sun_hours", True), ["year"]),
-        "dullest_may_year": (extreme_rows(sun_means, "mean_sun_hours", False), ["year"]),
+        "stations_by_record_count": ranked("n_records"),
+        "stations_by_max_rain": ranked("max_rain_mm"),
+        "stations_by_max_sun": ranked("max_sun_hours"),
+        "driest_month_per_station": month_rows("rain_mm", highest=False),
+        "sunniest_month_per_station": month_rows("sun_hours", highest=True),
+        "may_mean_rain_by_year": by_mean(rain_means, "mean_rain_mm"),
+        "may_mean_sun_by_year": by_mean(sun_means, "mean_sun_hours"),
+        "wettest_may_year": extreme_year(rain_means, "mean_rain_mm", highest=True),
+        "driest_may_year": extreme_year(rain_means, "mean_rain_mm", highest=False),
+        "sunniest_may_year": extreme_year(sun_means, "mean_sun_hours", highest=True),
+        "dullest_may_year": extreme_year(sun_means, "mean_sun_hours", highest=False),
     }
     return {name: (df.orderBy(*order) if ordered else df) for name, (df, order) in suite.items()}
 
