@@ -21,10 +21,24 @@ def group_extreme_rows(
 ) -> DataFrame:
     """Rows of each group whose ``measure`` equals the group's greatest
     (``highest``) or least non-null value; repeats and ties all stay."""
-    present = df.where(F.col(measure).isNotNull())
     extreme = F.max(measure) if highest else F.min(measure)
-    bounds = present.groupBy(*keys).agg(extreme.alias("_extreme"))
-    bounds = bounds.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_extreme")
+    bounds = df.groupBy(*keys).agg(extreme.alias("_extreme"))
+    return rows_at_extremes(df, bounds, keys, measure, "_extreme", columns)
+
+
+def rows_at_extremes(
+    df: DataFrame,
+    extremes: DataFrame,
+    keys: list[str],
+    measure: str,
+    extreme_col: str,
+    columns: list[str],
+) -> DataFrame:
+    """Rows of ``df`` whose ``measure`` equals the group's value in
+    ``extremes`` (one row per group, e.g. per-station statistics already
+    computed for other reports).  A null extreme matches nothing."""
+    present = df.where(F.col(measure).isNotNull())
+    bounds = extremes.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(extreme_col).alias("_extreme"))
     match = [present[k] == bounds[f"_k_{k}"] for k in keys] + [present[measure] == bounds["_extreme"]]
     return present.join(bounds, match, "left_semi").select(*columns)
 

@@ -2,7 +2,8 @@
 
 Individually each report is one operator.  Computed as a suite they share
 two compact intermediates instead of scanning the observations once per
-report: per-station statistics (count, rain and sunshine extremes) and
+report: per-station statistics (count, rain and sunshine extremes, which
+also select the driest and sunniest months) and
 per-year sums of tenths for the chosen month.  Inside one plan Spark reuses
 the shuffle of an intermediate that several reports read; when the reports
 are written one by one the intermediates are written once first, and they
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from station_climate.functions.numbers import rounded_mean_from_tenths, tenths
 from station_climate.operators.cleaning import filter_month
-from station_climate.operators.extremes import extreme_rows, group_extreme_rows
+from station_climate.operators.extremes import extreme_rows, rows_at_extremes
 from station_climate.schema import DEFAULT_MONTH
 
 REPORT_NAMES = [
@@ -75,9 +76,10 @@ def report_suite(
     def ranked(value: str) -> tuple:
         return stats.select("station", value), [F.desc_nulls_last(value), F.asc("station")]
 
-    def month_rows(measure: str, highest: bool) -> tuple:
+    def month_rows(measure: str, extreme_col: str) -> tuple:
         columns = ["station", "year", "month", measure]
-        return group_extreme_rows(obs, ["station"], measure, highest, columns), columns[:3]
+        rows = rows_at_extremes(obs, stats, ["station"], measure, extreme_col, columns)
+        return rows, columns[:3]
 
     def by_mean(means: DataFrame, mean: str) -> tuple:
         return means, [F.desc_nulls_last(mean), F.asc("year")]
@@ -89,8 +91,8 @@ def report_suite(
         "stations_by_record_count": ranked("n_records"),
         "stations_by_max_rain": ranked("max_rain_mm"),
         "stations_by_max_sun": ranked("max_sun_hours"),
-        "driest_month_per_station": month_rows("rain_mm", highest=False),
-        "sunniest_month_per_station": month_rows("sun_hours", highest=True),
+        "driest_month_per_station": month_rows("rain_mm", "min_rain_mm"),
+        "sunniest_month_per_station": month_rows("sun_hours", "max_sun_hours"),
         "may_mean_rain_by_year": by_mean(rain_means, "mean_rain_mm"),
         "may_mean_sun_by_year": by_mean(sun_means, "mean_sun_hours"),
         "wettest_may_year": extreme_year(rain_means, "mean_rain_mm", highest=True),
