@@ -99,3 +99,13 @@ def test_atomic_parquet_write(spark, workdir):
     with pytest.raises(FileExistsError):
         write_parquet(df, f"{workdir}/p")
     assert not [n for n in os.listdir(workdir) if "staging" in n]
+
+
+def test_command_line_reports(spark, small_dir, workdir):
+    from station_climate import cli
+
+    out = f"{workdir}/cli-reports"
+    assert cli.main(["reports", "--tables", small_dir, "--out", out]) == 0
+    assert len([n for n in os.listdir(out) if not n.startswith(".")]) == 11
+    with pytest.raises(FileExistsError):
+        cli.main(["reports", "--tables", small_dir, "--out", out])
