@@ -39,11 +39,11 @@ def fetch_failures(fetch_log: DataFrame) -> DataFrame:
     )
 
 
-# Range-join bucket width for landing audits.
-_BUCKET_MICROS = 24 * 3600 * 1_000_000
+# Range-join bucket width for landing audits: one day.
+DAY_MICROS = 24 * 3600 * 1_000_000
 
 
-def late_landings(doc_lines: DataFrame) -> DataFrame:
+def late_landings(doc_lines: DataFrame, bucket_micros: int = DAY_MICROS) -> DataFrame:
     """Documents that landed after a newer document of the same station had
     already landed, with the number of such newer documents.
 
@@ -54,13 +54,15 @@ def late_landings(doc_lines: DataFrame) -> DataFrame:
     interval covers, documents meet on (station, day), and each pair is
     counted only in the first day both intervals cover.  Only documents in
     flight at the same time are ever compared, never all documents of a
-    station.
+    station.  ``bucket_micros`` sets the bucket width: narrower buckets
+    compare fewer documents of a busy station, wider ones spread a long
+    in-flight interval over fewer rows.
     """
     docs = document_index(doc_lines)
     f = F.unix_micros("fetched_at")
     g = F.unix_micros("landed_at")
-    start = F.floor(F.least(f, g) / _BUCKET_MICROS).cast("long")
-    end = F.floor(F.greatest(f, g) / _BUCKET_MICROS).cast("long")
+    start = F.floor(F.least(f, g) / bucket_micros).cast("long")
+    end = F.floor(F.greatest(f, g) / bucket_micros).cast("long")
     spread = docs.select(
         "station", "fetch_id", "fetched_at", "landed_at",
         start.alias("_start"), F.explode(F.sequence(start, end)).alias("_bucket"),

@@ -24,6 +24,8 @@ def test_late_landings_match_brute_force(spark):
     rows += _doc(7, "b", 5, 6, ["x"]) + _doc(8, "b", 4, 7, ["x"])
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.fetch_id: r.n_newer_landed_before for r in fetch_audit.late_landings(df).collect()}
+    hourly = {r.fetch_id: r.n_newer_landed_before for r in fetch_audit.late_landings(df, 3600 * 1_000_000).collect()}
+    assert hourly == got
     docs = {(r[0], r[2], r[3], r[4]) for r in rows}
     want = {}
     for d in docs:
