@@ -49,6 +49,20 @@ def _start(
         conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def fold_batch(table: VersionedTable, step: Step, batch: DataFrame, batch_id: int) -> bool:
+    """Fold one micro-batch into ``table`` as version ``batch_id + 1``.
+    Returns False when that version is already committed (a replay)."""
+    sequence = batch_id + 1
+    if table.is_committed(sequence):
+        return False
+    batch = batch.persist()
+    try:
+        table.commit(step(table.read_before(sequence), batch), sequence)
+    finally:
+        batch.unpersist()
+    return True
+
+
 def fold_into_table(
     stream: DataFrame,
     table: VersionedTable,
@@ -59,14 +73,7 @@ def fold_into_table(
     """Start a query folding each micro-batch into ``table`` with ``step``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sequence = batch_id + 1
-        if table.is_committed(sequence):
-            return
-        batch = batch.persist()
-        try:
-            table.commit(step(table.read_before(sequence), batch), sequence)
-        finally:
-            batch.unpersist()
+        fold_batch(table, step, batch, batch_id)
 
     return _start(stream, lambda w: w.foreachBatch(apply), checkpoint, available_now)
 

@@ -78,3 +78,20 @@ def test_hourly_outcomes_count_each_attempt_once(spark, small_dir, workdir):
         .collect()
     )
     assert got == {(r.h, r.http_status): r.n for r in want}
+
+
+def test_replayed_batch_changes_nothing(spark, workdir):
+    from station_climate.streaming.incremental import fold_batch
+
+    schema = "station string, year int, month int, tmax_c double, tmin_c double, af_days int, rain_mm double, sun_hours double"
+    first = spark.createDataFrame([("a", 2000, 1, None, None, None, 5.0, None), ("a", 2000, 2, None, None, None, 1.0, None)], schema)
+    second = spark.createDataFrame([("a", 2001, 1, None, None, None, 1.0, None), ("b", 2001, 1, None, None, None, 3.0, None)], schema)
+    table = VersionedTable(spark, f"{workdir}/driest")
+    assert fold_batch(table, stream_obs.merge_driest_rows, first, 0)
+    assert fold_batch(table, stream_obs.merge_driest_rows, second, 1)
+    before = multiset(table.read().collect())
+    # A restart after the state was committed but before the batch was recorded replays it.
+    assert not fold_batch(table, stream_obs.merge_driest_rows, second, 1)
+    assert multiset(table.read().collect()) == before == multiset(
+        [("a", 2000, 2, 1.0), ("a", 2001, 1, 1.0), ("b", 2001, 1, 3.0)]
+    )
