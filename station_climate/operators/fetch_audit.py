@@ -1,11 +1,11 @@
 """Audits of downloads, landings, rosters and document revisions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from station_climate.operators.cleaning import parse_observation_lines
 from station_climate.schema import MEASURE_COLUMNS
-from station_climate.sources.documents import document_index, lines_of_documents
+from station_climate.sources.documents import document_index, lines_of_documents, ranked_documents
 
 
 def fetch_failures(fetch_log: DataFrame) -> DataFrame:
@@ -97,11 +97,7 @@ def document_revisions(doc_lines: DataFrame) -> DataFrame:
     document are skipped.  Output ``(station, year, month, column_name,
     previous_value, current_value, kind)`` with kind changed, added or removed.
     """
-    docs = document_index(doc_lines)
-    newest_first = Window.partitionBy("station").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
-    ranked = docs.withColumn("_recency", F.row_number().over(newest_first)).where(
-        F.col("_recency") <= 2
-    )
+    ranked = ranked_documents(doc_lines, depth=2).withColumnRenamed("recency", "_recency")
     two_docs = ranked.groupBy("station").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 2)
     chosen = ranked.join(two_docs.select("station"), "station", "left_semi")
     lines = lines_of_documents(doc_lines, chosen).join(
