@@ -15,7 +15,7 @@ from station_climate.session import scratch_path
 from station_climate.sinks.csv_reports import write_report_set
 from station_climate.sinks.files import check_writable, write_parquet
 from station_climate.sources.csv_reports import read_report_csv
-from station_climate.sources.documents import current_document_lines
+from station_climate.sources.documents import current_document_ids
 
 
 def _typed(df: DataFrame) -> DataFrame:
@@ -31,14 +31,19 @@ def extract_observations(manifest: DataFrame, doc_lines: DataFrame) -> DataFrame
     rows.  Data lines whose fields do not parse still give a row.  Each
     station's current document contributes once even if it landed twice.
 
-    The roster is small next to the documents; joined on station, Spark
-    broadcasts it when its measured size allows and shuffles both sides
-    otherwise.
+    The roster is reduced to listing counts per station and matched with the
+    current document of each station (both small), so only listed stations'
+    current lines are selected and parsed, and the count travels with the
+    lines: rows are repeated after parsing, with no join on the parsed rows.
     """
-    current = current_document_lines(doc_lines)
-    parsed = parse_observation_lines(current, keep=("station",))
-    listed = parsed.join(manifest.select("station"), "station")
-    return _typed(listed)
+    listings = manifest.groupBy("station").agg(F.count(F.lit(1)).alias("_copies"))
+    chosen = current_document_ids(doc_lines).join(listings, "station")
+    lines = doc_lines.select("fetch_id", "line_no", "station", "line").join(
+        chosen.select("fetch_id", "_copies"), "fetch_id"
+    )
+    parsed = parse_observation_lines(lines.distinct(), keep=("station", "_copies"))
+    repeated = parsed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
+    return _typed(repeated)
 
 
 def observations_from_roster(
