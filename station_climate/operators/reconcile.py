@@ -182,6 +182,9 @@ def diff_releases_by_key(
         grouped = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(f"_n_{side}"))
         return grouped.select(*[F.col(c).alias(f"_{side}_{c}") for c in columns], f"_n_{side}")
 
+    def side_values(side: str) -> Column:
+        return F.struct(*[F.col(f"_{side}_{m}").alias(m) for m in measures])
+
     n, o = counted(new, "new"), counted(old, "old")
     match = [n[f"_new_{c}"].eqNullSafe(o[f"_old_{c}"]) for c in columns]
     both = n.join(o, match, "full_outer")
@@ -192,8 +195,8 @@ def diff_releases_by_key(
         *key_values,
         n_new.alias("_rn"),
         n_old.alias("_ro"),
-        F.when(F.col("_n_new").isNotNull(), F.struct(*[F.col(f"_new_{m}").alias(m) for m in measures])).alias("_vn"),
-        F.when(F.col("_n_old").isNotNull(), F.struct(*[F.col(f"_old_{m}").alias(m) for m in measures])).alias("_vo"),
+        F.when(F.col("_n_new").isNotNull(), side_values("new")).alias("_vn"),
+        F.when(F.col("_n_old").isNotNull(), side_values("old")).alias("_vo"),
     )
     per_key = per_row.groupBy(*keys).agg(
         F.sum("_rn").alias("n_new"),

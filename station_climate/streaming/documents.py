@@ -2,11 +2,11 @@
 
 State: every line of each station's current document with its
 ``fetched_at``, and the line parsed into an observation when it is a data
-line, so the state table is the current observation table.  A micro-batch is merged by choosing, per station, the
-latest fetched document among the stored one and the newly landed ones,
-so a late older document never replaces a newer one and a document landing
-twice changes nothing.  The state holds one document per station, however
-long the stream runs.
+line, so the state table is the current observation table.  A micro-batch
+is merged by choosing, per station, the latest fetched document among the
+stored one and the newly landed ones, so a late older document never
+replaces a newer one and a document landing twice changes nothing.  The
+state holds one document per station, however long the stream runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +31,12 @@ PARSED_COLUMNS = ["year", "month"] + MEASURE_COLUMNS
 def _with_observations(lines: DataFrame) -> DataFrame:
     """Add ``is_data`` and the parsed observation columns (null on lines
     that are not data lines) to raw document lines."""
-    flagged = lines.withColumn("is_data", is_data_line(F.col("line"))).withColumn("_text", F.col("line"))
+    flagged = lines.withColumn("is_data", is_data_line(F.col("line"))).withColumn(
+        "_text", F.col("line")
+    )
     keep = STATE_COLUMNS + ["is_data"]
-    typed = type_fields(null_missing_values(split_fields(strip_annotations(flagged, line_col="_text"), keep, "_text")))
+    stripped = strip_annotations(flagged, line_col="_text")
+    typed = type_fields(null_missing_values(split_fields(stripped, keep, "_text")))
     return typed.select(
         *keep, *[F.when(F.col("is_data"), F.col(c)).alias(c) for c in PARSED_COLUMNS]
     )
