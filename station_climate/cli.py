@@ -47,12 +47,13 @@ def main(argv: list[str] | None = None) -> int:
         )
         print(f"wrote {result.count()} report rows to {args.out}")
     else:
-        from station_climate.sinks.tables import VersionedTable
+        from station_climate.sinks.tables import BucketedVersionedTable
         from station_climate.streaming.documents import maintain_current_documents
 
+        state = BucketedVersionedTable(spark, args.state)
         schema = spark.read.parquet(args.landing).schema
-        maintain_current_documents(spark, args.landing, schema, VersionedTable(spark, args.state), args.checkpoint)
-        print(f"state committed at version {VersionedTable(spark, args.state).current_sequence()}")
+        maintain_current_documents(spark, args.landing, schema, state, args.checkpoint)
+        print(f"state committed at version {state.current_sequence()}")
     return 0
 
 

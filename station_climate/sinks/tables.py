@@ -72,3 +72,92 @@ class VersionedTable:
         fs.write_text_file(self.spark, pending, name)
         fs.rename(self.spark, pending, marker)
         return sequence
+
+
+class BucketedVersionedTable:
+    """A versioned table split into station buckets, so that a new version
+    rewrites only the buckets that changed.
+
+    Each version has a manifest ``_manifests/<sequence>`` (JSON: bucket ->
+    data folder) covering every non-empty bucket; unchanged buckets point at
+    the folders of earlier versions.  A commit writes the changed buckets to
+    a new data folder, then the manifest under a temporary name, then
+    renames it into place, so a version appears whole or not at all, and a
+    repeated commit of the same sequence is skipped.
+    """
+
+    MANIFESTS = "_manifests"
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 256, key: str = "station"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.key = key
+
+    def bucket_of(self):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def _manifest_dir(self) -> str:
+        return f"{self.root}/{self.MANIFESTS}"
+
+    def sequences(self) -> list[int]:
+        names = fs.list_children(self.spark, self._manifest_dir())
+        return sorted(int(name) for name in names if name.isdigit())
+
+    def current_sequence(self) -> int | None:
+        seqs = self.sequences()
+        return seqs[-1] if seqs else None
+
+    def is_committed(self, sequence: int) -> bool:
+        return fs.exists(self.spark, f"{self._manifest_dir()}/{sequence:012d}")
+
+    def manifest(self, sequence: int | None) -> dict[int, str]:
+        if sequence is None:
+            return {}
+        import json
+
+        text = fs.read_text_file(self.spark, f"{self._manifest_dir()}/{sequence:012d}")
+        return {int(k): v for k, v in json.loads(text).items()} if text else {}
+
+    def _read(self, folders: list[str]) -> DataFrame | None:
+        if not folders:
+            return None
+        return self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders]).drop("bucket")
+
+    def read(self, sequence: int | None = None) -> DataFrame | None:
+        if sequence is None:
+            sequence = self.current_sequence()
+        return self._read(sorted(self.manifest(sequence).values()))
+
+    def previous_sequence(self, sequence: int) -> int | None:
+        earlier = [s for s in self.sequences() if s < sequence]
+        return earlier[-1] if earlier else None
+
+    def read_buckets_before(self, sequence: int, buckets: list[int]) -> DataFrame | None:
+        """The given buckets as of the newest version before ``sequence``."""
+        entries = self.manifest(self.previous_sequence(sequence))
+        return self._read(sorted(entries[b] for b in buckets if b in entries))
+
+    def commit_buckets(self, df: DataFrame, buckets: list[int], sequence: int) -> int:
+        """Replace ``buckets`` with the rows of ``df`` (all of which must fall
+        in those buckets) and commit as version ``sequence``."""
+        import json
+
+        if self.is_committed(sequence):
+            return sequence
+        entries = dict(self.manifest(self.previous_sequence(sequence)))
+        for b in buckets:
+            entries.pop(b, None)
+        if buckets:
+            name = f"data-{sequence:012d}-{uuid.uuid4().hex}"
+            out = f"{self.root}/{name}"
+            df.withColumn("bucket", self.bucket_of()).write.partitionBy("bucket").parquet(out)
+            for child in fs.list_children(self.spark, out):
+                if child.startswith("bucket="):
+                    entries[int(child.split("=", 1)[1])] = f"{name}/{child}"
+        pending = f"{self._manifest_dir()}/.pending-{uuid.uuid4().hex}"
+        fs.write_text_file(self.spark, pending, json.dumps({str(k): v for k, v in sorted(entries.items())}))
+        fs.rename(self.spark, pending, f"{self._manifest_dir()}/{sequence:012d}")
+        return sequence

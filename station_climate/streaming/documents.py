@@ -6,7 +6,8 @@ line, so the state table is the current observation table.  A micro-batch
 is merged by choosing, per station, the latest fetched document among the
 stored one and the newly landed ones, so a late older document never
 replaces a newer one and a document landing twice changes nothing.  The
-state holds one document per station, however long the stream runs.
+state holds one document per station, however long the stream runs, and it is bucketed by station so that a micro-batch
+rewrites only the buckets of the stations it carries.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from station_climate.operators.cleaning import (
     type_fields,
 )
 from station_climate.schema import MEASURE_COLUMNS
-from station_climate.sinks.tables import VersionedTable
+from station_climate.sinks.tables import BucketedVersionedTable
 from station_climate.sources.documents import current_document_ids, lines_of_documents
 from station_climate.streaming.incremental import fold_into_table, run_to_end
 
@@ -62,12 +63,15 @@ def maintain_current_documents(
     spark: SparkSession,
     landing_folder: str,
     schema,
-    table: VersionedTable,
+    table: BucketedVersionedTable,
     checkpoint: str,
     files_per_batch: int = 64,
 ) -> None:
     """Run the document stream over what has landed in ``landing_folder``
-    (parquet files of doc_lines rows, processed oldest first) and stop."""
+    (parquet files of doc_lines rows, processed oldest first) and stop.
+
+    The state is bucketed by station, so a batch rewrites only the buckets
+    of the stations whose documents landed in it."""
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -76,14 +80,14 @@ def maintain_current_documents(
     run_to_end(fold_into_table(stream, table, merge_current_documents, checkpoint))
 
 
-def current_observations(table: VersionedTable) -> DataFrame:
+def current_observations(table: BucketedVersionedTable) -> DataFrame:
     """The current observation table: the data lines of each station's
     current document as typed observations."""
     state = table.read()
     return state.where(F.col("is_data")).select("fetch_id", "line_no", "station", *PARSED_COLUMNS)
 
 
-def current_record_counts(table: VersionedTable) -> DataFrame:
+def current_record_counts(table: BucketedVersionedTable) -> DataFrame:
     """Data lines in each station's current document (0 when none)."""
     state = table.read()
     return state.groupBy("station").agg(F.sum(F.col("is_data").cast("long")).alias("n_records"))

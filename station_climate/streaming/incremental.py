@@ -2,7 +2,8 @@
 
 Each micro-batch is folded into the previous state by a ``step`` function
 of (previous state or None, batch) and the result is committed as the
-table version numbered by the batch id.  Spark's checkpoint records which
+table version numbered by the batch id.  With a bucketed table only the
+station buckets a batch touches are read and rewritten.  Spark's checkpoint records which
 batches are done; if a run stops after committing a version but before
 recording the batch, the replayed batch finds its version committed and
 skips it.  So a stopped and restarted stream neither loses nor doubles rows.
@@ -19,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from station_climate.sinks.tables import VersionedTable
+from station_climate.sinks.tables import BucketedVersionedTable, VersionedTable
 
 Step = Callable[[DataFrame | None, DataFrame], DataFrame]
 
@@ -63,9 +64,31 @@ def fold_batch(table: VersionedTable, step: Step, batch: DataFrame, batch_id: in
     return True
 
 
+def fold_batch_into_buckets(
+    table: BucketedVersionedTable, step: Step, batch: DataFrame, batch_id: int
+) -> bool:
+    """Like ``fold_batch`` for a bucketed table: only the buckets holding
+    the batch's keys are read, merged and rewritten; the others carry over
+    unchanged.  ``step`` must keep every key in its bucket (a per-key
+    merge does)."""
+    sequence = batch_id + 1
+    if table.is_committed(sequence):
+        return False
+    batch = batch.persist()
+    try:
+        touched = sorted(
+            r[0] for r in batch.select(table.bucket_of().alias("_b")).distinct().collect()
+        )
+        previous = table.read_buckets_before(sequence, touched)
+        table.commit_buckets(step(previous, batch), touched, sequence)
+    finally:
+        batch.unpersist()
+    return True
+
+
 def fold_into_table(
     stream: DataFrame,
-    table: VersionedTable,
+    table: VersionedTable | BucketedVersionedTable,
     step: Step,
     checkpoint: str,
     available_now: bool = True,
@@ -73,7 +96,10 @@ def fold_into_table(
     """Start a query folding each micro-batch into ``table`` with ``step``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(table, step, batch, batch_id)
+        if isinstance(table, BucketedVersionedTable):
+            fold_batch_into_buckets(table, step, batch, batch_id)
+        else:
+            fold_batch(table, step, batch, batch_id)
 
     return _start(stream, lambda w: w.foreachBatch(apply), checkpoint, available_now)
 

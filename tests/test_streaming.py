@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from station_climate.operators.extremes import driest_month_per_station
 from station_climate.operators.means import may_mean_rain_by_year
-from station_climate.sinks.tables import VersionedTable
+from station_climate.sinks.tables import BucketedVersionedTable, VersionedTable
 from station_climate.sources.tables import read_table
 from station_climate.streaming import documents as stream_docs
 from station_climate.streaming import fetch_log as stream_fetch
@@ -33,7 +33,7 @@ def _doc(fetch_id, station, fetched, landed, lines):
 
 def test_current_documents_survive_restart_and_late_landing(spark, workdir):
     landing, checkpoint = f"{workdir}/landing", f"{workdir}/checkpoint"
-    table = VersionedTable(spark, f"{workdir}/state")
+    table = BucketedVersionedTable(spark, f"{workdir}/state", buckets=4)
     schema = spark.createDataFrame([], DOC_SCHEMA).schema
     newer = _doc(2, "a", 10, 11, ["hdr", "   2000    1  5.0  1.0  2  50.0  30.0", "   2000    2  6.0  1.0  2  40.0"])
     older = _doc(1, "a", 5, 30, ["hdr", "   1999   12  5.0  1.0  2  10.0"])
@@ -95,3 +95,24 @@ def test_replayed_batch_changes_nothing(spark, workdir):
     assert multiset(table.read().collect()) == before == multiset(
         [("a", 2000, 2, 1.0), ("a", 2001, 1, 1.0), ("b", 2001, 1, 3.0)]
     )
+
+
+def test_bucketed_state_rewrites_only_touched_buckets(spark, workdir):
+    from station_climate.streaming.incremental import fold_batch_into_buckets
+
+    table = BucketedVersionedTable(spark, f"{workdir}/state", buckets=8)
+    stations = [f"s{i}" for i in range(40)]
+    first = spark.createDataFrame(
+        [row for i, s in enumerate(stations) for row in _doc(i + 1, s, 1, 2, ["   2000    1  5.0  1.0  2  50.0"])],
+        DOC_SCHEMA,
+    )
+    assert fold_batch_into_buckets(table, stream_docs.merge_current_documents, first, 0)
+    before = table.manifest(1)
+    newer = spark.createDataFrame(_doc(100, "s3", 5, 6, ["   2000    1  9.0  1.0  2  70.0"]), DOC_SCHEMA)
+    assert fold_batch_into_buckets(table, stream_docs.merge_current_documents, newer, 1)
+    after = table.manifest(2)
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1 and len(after) == len(before)
+    obs = {(r.station, r.fetch_id, r.tmax_c) for r in stream_docs.current_observations(table).collect()}
+    assert ("s3", 100, 9.0) in obs and ("s3", 4, 5.0) not in obs and len(obs) == 40
+    assert not fold_batch_into_buckets(table, stream_docs.merge_current_documents, newer, 1)
