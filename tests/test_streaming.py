@@ -116,3 +116,16 @@ def test_bucketed_state_rewrites_only_touched_buckets(spark, workdir):
     obs = {(r.station, r.fetch_id, r.tmax_c) for r in stream_docs.current_observations(table).collect()}
     assert ("s3", 100, 9.0) in obs and ("s3", 4, 5.0) not in obs and len(obs) == 40
     assert not fold_batch_into_buckets(table, stream_docs.merge_current_documents, newer, 1)
+
+
+def test_command_line_current_documents(spark, workdir):
+    from station_climate import cli
+
+    landing = f"{workdir}/landing"
+    _land(spark, _doc(1, "a", 1, 2, ["hdr", "   2000    1  5.0  1.0  2  50.0"]), DOC_SCHEMA, landing, "c0")
+    args = ["current-documents", "--landing", landing, "--state", f"{workdir}/state", "--checkpoint", f"{workdir}/cp"]
+    assert cli.main(args) == 0
+    _land(spark, _doc(2, "a", 3, 4, ["hdr", "   2000    1  6.0  1.0  2  55.0"]), DOC_SCHEMA, landing, "c1")
+    assert cli.main(args) == 0
+    state = BucketedVersionedTable(spark, f"{workdir}/state")
+    assert [(r.fetch_id, r.tmax_c) for r in stream_docs.current_observations(state).collect()] == [(2, 6.0)]
