@@ -46,6 +46,14 @@ def extract_observations(manifest: DataFrame, doc_lines: DataFrame) -> DataFrame
     return _typed(repeated)
 
 
+def extract_from_lines(lines: DataFrame) -> DataFrame:
+    """Typed observations from ``(station, line)`` rows as the download or
+    file-scan sources give them (one document per station).  Error rows of
+    failed downloads carry no line and give no observation."""
+    present = lines.where(F.col("line").isNotNull())
+    return _typed(parse_observation_lines(present, keep=("station",)))
+
+
 def observations_from_roster(
     roster_lines: DataFrame, doc_lines: DataFrame, line_col: str = "line"
 ) -> DataFrame:

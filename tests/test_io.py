@@ -109,3 +109,25 @@ def test_command_line_reports(spark, small_dir, workdir):
     assert len([n for n in os.listdir(out) if not n.startswith(".")]) == 11
     with pytest.raises(FileExistsError):
         cli.main(["reports", "--tables", small_dir, "--out", out])
+
+
+def test_extract_from_scanned_files_equals_table_route(spark, small_dir, workdir):
+    from station_climate.plans.pipeline import extract_from_lines, extract_observations
+    from station_climate.sources.documents import current_document_lines
+    from station_climate.sources.roster import station_manifest
+
+    from .conftest import multiset
+
+    doc_lines = read_table(spark, small_dir, "doc_lines")
+    current = current_document_lines(doc_lines).toPandas()
+    for station, group in current.groupby("station"):
+        with open(os.path.join(workdir, f"{station}data.txt"), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(group.sort_values("line_no")["line"]))
+    manifest = station_manifest(read_table(spark, small_dir, "roster_lines"))
+    listed = scan_station_files(spark, workdir).join(manifest, "station")
+    via_files = extract_from_lines(listed)
+    via_table = extract_observations(manifest, doc_lines)
+    assert via_files.count() > 0
+    assert multiset(via_files.collect()) == multiset(via_table.collect())
+    fetched = fetch_station_lines(manifest, "file://" + workdir + "/{station}data.txt")
+    assert multiset(extract_from_lines(fetched).collect()) == multiset(via_table.collect())
