@@ -71,26 +71,25 @@ def read_back_reports(spark: SparkSession, root: str, reports: dict[str, DataFra
     return stack_reports(read)
 
 
-def weather_report_run(
-    roster_lines: DataFrame,
-    doc_lines: DataFrame,
+def write_report_run(
+    observations: DataFrame,
     output_root: str,
     month: int = DEFAULT_MONTH,
     mode: str = "errorifexists",
 ) -> DataFrame:
-    """Extract observations, compute the eleven reports and write each to
+    """Compute the eleven reports over ``observations`` and write each to
     ``<output_root>/<report>/`` as CSV with a header; returns the written
     reports read back and stacked.
 
     An existing ``output_root`` fails the run before any work unless
     ``mode='overwrite'``.  The observations are written once to the shared
-    checkpoint folder, so every report reads parsed rows instead of
-    re-parsing text, and so are the two small intermediates the reports
-    share (one row per station, one per year); written tables survive the
-    loss of an executor, unlike cached blocks.  The set is committed with
-    one rename, so the output never mixes two runs.
+    checkpoint folder, so every report reads them instead of recomputing
+    them, and so are the two small intermediates the reports share (one row
+    per station, one per year); written tables survive the loss of an
+    executor, unlike cached blocks.  The set is committed with one rename,
+    so the output never mixes two runs.
     """
-    spark = doc_lines.sparkSession
+    spark = observations.sparkSession
     check_writable(spark, output_root, mode)
 
     def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -98,7 +97,7 @@ def weather_report_run(
         write_parquet(df, path)
         return spark.read.parquet(path)
 
-    obs = materialize(observations_from_roster(roster_lines, doc_lines), "observations")
+    obs = materialize(observations, "observations")
     stats = materialize(station_statistics(obs), "station-statistics")
     sums = materialize(year_sums(obs, month), "year-sums")
     reports = report_suite(obs, month, stats=stats, sums=sums)
@@ -106,6 +105,21 @@ def weather_report_run(
     return read_back_reports(spark, output_root, reports)
 
 
+def weather_report_run(
+    roster_lines: DataFrame,
+    doc_lines: DataFrame,
+    output_root: str,
+    month: int = DEFAULT_MONTH,
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """The whole batch job: roster and landed documents in, the listed
+    stations' observations extracted, eleven CSV report folders out (see
+    ``write_report_run``)."""
+    check_writable(doc_lines.sparkSession, output_root, mode)
+    observations = observations_from_roster(roster_lines, doc_lines)
+    return write_report_run(observations, output_root, month, mode)
+
+
 # Reference SQL (DuckDB) over ``roster_lines`` and ``doc_lines`` views.
 
 
