@@ -1,6 +1,8 @@
 """Command-line entry for scheduled runs, e.g. with spark-submit:
 
     spark-submit station_climate/cli.py reports --tables /data/climate --out /reports/2024-06
+    spark-submit station_climate/cli.py fetch-reports --roster /config/stations.txt \\
+        --url-template 'https://archive.example/stationdata/{station}data.txt' --out /reports/2024-06
     spark-submit station_climate/cli.py current-documents --landing /landing/doc_lines \\
         --state /tables/current_documents --checkpoint /checkpoints/current_documents
 
@@ -26,6 +28,12 @@ def main(argv: list[str] | None = None) -> int:
     reports.add_argument("--out", required=True, help="output folder for the report set")
     reports.add_argument("--month", type=int, default=5)
     reports.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
+    fetched = sub.add_parser("fetch-reports", help="roster text and station URLs to eleven CSV reports")
+    fetched.add_argument("--roster", required=True, help="text file(s) of comma-separated station names")
+    fetched.add_argument("--url-template", required=True, help="URL with {station}, e.g. https://host/{station}data.txt")
+    fetched.add_argument("--out", required=True, help="output folder for the report set")
+    fetched.add_argument("--month", type=int, default=5)
+    fetched.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
     docs = sub.add_parser("current-documents", help="fold newly landed document lines into the current state")
     docs.add_argument("--landing", required=True, help="folder where doc_lines parquet files land")
     docs.add_argument("--state", required=True, help="versioned state table")
@@ -46,6 +54,13 @@ def main(argv: list[str] | None = None) -> int:
             mode=args.mode,
         )
         print(f"wrote {result.count()} report rows to {args.out}")
+    elif args.command == "fetch-reports":
+        from station_climate.plans.pipeline import fetched_report_run
+        from station_climate.sources.roster import read_roster_text
+
+        manifest = read_roster_text(spark, args.roster)
+        result = fetched_report_run(manifest, args.url_template, args.out, month=args.month, mode=args.mode)
+        print(f"wrote {result.count()} report rows to {args.out}")
     else:
         from station_climate.sinks.tables import BucketedVersionedTable
         from station_climate.streaming.documents import maintain_current_documents

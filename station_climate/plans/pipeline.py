@@ -105,6 +105,27 @@ def write_report_run(
     return read_back_reports(spark, output_root, reports)
 
 
+def fetched_report_run(
+    manifest: DataFrame,
+    url_template: str,
+    output_root: str,
+    month: int = DEFAULT_MONTH,
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Download every listed station's document, land the lines once (a
+    retried task must not download different content into the same run),
+    extract observations and write the eleven reports.  Failed downloads
+    are kept in the landed lines as error rows and give no observations."""
+    from station_climate.sources.fetch import fetch_station_lines
+
+    spark = manifest.sparkSession
+    check_writable(spark, output_root, mode)
+    landed = scratch_path(spark, "fetched-lines")
+    write_parquet(fetch_station_lines(manifest, url_template), landed)
+    observations = extract_from_lines(spark.read.parquet(landed))
+    return write_report_run(observations, output_root, month, mode)
+
+
 def weather_report_run(
     roster_lines: DataFrame,
     doc_lines: DataFrame,

@@ -131,3 +131,34 @@ def test_extract_from_scanned_files_equals_table_route(spark, small_dir, workdir
     assert multiset(via_files.collect()) == multiset(via_table.collect())
     fetched = fetch_station_lines(manifest, "file://" + workdir + "/{station}data.txt")
     assert multiset(extract_from_lines(fetched).collect()) == multiset(via_table.collect())
+
+
+def test_command_line_fetch_reports(spark, small_dir, workdir):
+    from station_climate import cli
+    from station_climate.plans.pipeline import weather_report_run
+    from station_climate.sources.documents import current_document_lines
+
+    from .conftest import multiset
+
+    files = f"{workdir}/files"
+    os.makedirs(files)
+    current = current_document_lines(read_table(spark, small_dir, "doc_lines")).toPandas()
+    for station, group in current.groupby("station"):
+        with open(os.path.join(files, f"{station}data.txt"), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(group.sort_values("line_no")["line"]))
+    roster_text = f"{workdir}/stations.txt"
+    with open(roster_text, "w") as fh:
+        fh.write("\n".join(r.line for r in read_table(spark, small_dir, "roster_lines").collect()))
+    out = f"{workdir}/fetched"
+    args = ["fetch-reports", "--roster", roster_text, "--url-template", "file://" + files + "/{station}data.txt", "--out", out]
+    assert cli.main(args) == 0
+    written = sorted(n for n in os.listdir(out) if not n.startswith("."))
+    assert len(written) == 11
+    expected = weather_report_run(
+        read_table(spark, small_dir, "roster_lines"), read_table(spark, small_dir, "doc_lines"), f"{workdir}/table-route"
+    )
+    from station_climate.plans.pipeline import read_back_reports
+    from station_climate.plans.reports import report_suite
+
+    reread = read_back_reports(spark, out, report_suite(spark.read.parquet(f"{small_dir}/monthly_obs.parquet")))
+    assert multiset(reread.collect()) == multiset(expected.collect())
