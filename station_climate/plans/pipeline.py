@@ -14,6 +14,7 @@ from station_climate.schema import DEFAULT_MONTH, OBSERVATION_SCHEMA
 from station_climate.session import scratch_path
 from station_climate.sinks.csv_reports import write_report_set
 from station_climate.sinks.files import check_writable, write_parquet
+from station_climate.sources import fs
 from station_climate.sources.csv_reports import read_report_csv
 from station_climate.sources.documents import current_document_ids
 
@@ -62,15 +63,20 @@ def observations_from_roster(
     return extract_observations(station_manifest(roster_lines, line_col), doc_lines)
 
 
-def read_back_reports(spark: SparkSession, root: str, reports: dict[str, DataFrame]) -> DataFrame:
-    """Read a written report set back under each report's own schema and stack it."""
+def read_back_schemas(spark: SparkSession, root: str, schemas: dict) -> DataFrame:
+    """Read a written report set back, each report under its schema, and stack it."""
     read = {
-        name: read_report_csv(spark, f"{root.rstrip('/')}/{name}", df.schema)
-        for name, df in reports.items()
+        name: read_report_csv(spark, f"{root.rstrip('/')}/{name}", schema)
+        for name, schema in schemas.items()
     }
     return stack_reports(read)
 
 
+def read_back_reports(spark: SparkSession, root: str, reports: dict[str, DataFrame]) -> DataFrame:
+    """Read a written report set back under each report's own schema and stack it."""
+    return read_back_schemas(spark, root, {name: df.schema for name, df in reports.items()})
+
+
 def write_report_run(
     observations: DataFrame,
     output_root: str,
@@ -91,18 +97,27 @@ def write_report_run(
     """
     spark = observations.sparkSession
     check_writable(spark, output_root, mode)
+    scratch = []
 
     def materialize(df: DataFrame, name: str) -> DataFrame:
         path = scratch_path(spark, name)
+        scratch.append(path)
         write_parquet(df, path)
         return spark.read.parquet(path)
 
-    obs = materialize(observations, "observations")
-    stats = materialize(station_statistics(obs), "station-statistics")
-    sums = materialize(year_sums(obs, month), "year-sums")
-    reports = report_suite(obs, month, stats=stats, sums=sums)
-    write_report_set(reports, output_root, mode)
-    return read_back_reports(spark, output_root, reports)
+    try:
+        obs = materialize(observations, "observations")
+        stats = materialize(station_statistics(obs), "station-statistics")
+        sums = materialize(year_sums(obs, month), "year-sums")
+        reports = report_suite(obs, month, stats=stats, sums=sums)
+        write_report_set(reports, output_root, mode)
+        schemas = {name: df.schema for name, df in reports.items()}
+    finally:
+        # The result is read from the written reports; the intermediates
+        # this run made are no longer needed.
+        for path in scratch:
+            fs.delete_own(spark, path)
+    return read_back_schemas(spark, output_root, schemas)
 
 
 def fetched_report_run(
@@ -121,9 +136,12 @@ def fetched_report_run(
     spark = manifest.sparkSession
     check_writable(spark, output_root, mode)
     landed = scratch_path(spark, "fetched-lines")
-    write_parquet(fetch_station_lines(manifest, url_template), landed)
-    observations = extract_from_lines(spark.read.parquet(landed))
-    return write_report_run(observations, output_root, month, mode)
+    try:
+        write_parquet(fetch_station_lines(manifest, url_template), landed)
+        observations = extract_from_lines(spark.read.parquet(landed))
+        return write_report_run(observations, output_root, month, mode)
+    finally:
+        fs.delete_own(spark, landed)
 
 
 def weather_report_run(

@@ -56,3 +56,12 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (a
+    scratch intermediate nothing reads any more).  Never call it on a path
+    that came from a caller, a setting or the data."""
+    fs, jpath = _fs_and_path(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
