@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from station_climate.operators.cleaning import filter_month
 from station_climate.schema import DEFAULT_MONTH
 
-# Relative rank error of the percentile sketch is about 1 / ACCURACY.
-ACCURACY = 10_000
+# Relative rank error of the percentile sketch is about 1 / ACCURACY: 0.1%,
+# well inside a 1% rank tolerance, while each group's sketch stays small
+# when there are very many stations.
+ACCURACY = 1_000
 # HyperLogLog precision: 2^14 registers, about 0.8% standard error; small
 # counts are held as exact coupon lists.
 HLL_LG_K = 14
