@@ -18,22 +18,33 @@ def parse_decimal(col: Column) -> Column:
 
 
 def tenths(col: Column) -> Column:
-    """A one-decimal value as an exact integer count of tenths."""
-    return F.round(col * 10).cast("bigint")
+    """A one-decimal value as an exact integer count of tenths; an absurd
+    value that does not fit 64 bits is null (treated as missing) instead of
+    failing the query."""
+    return F.round(col * 10).try_cast("bigint")
+
+
+def sum_tenths(col: Column) -> Column:
+    """Sum of tenths on the fast 64-bit path; a sum that would overflow
+    (only possible with absurd values) is null instead of an error."""
+    return F.try_sum(tenths(col))
 
 
 def rounded_mean_from_tenths(sum_tenths: Column, n: Column) -> Column:
     """Mean of one-decimal values, given their sum in tenths and their count,
-    rounded to 2 places half away from zero using integer arithmetic only.
+    rounded to 2 places half away from zero using integer arithmetic only
+    (in 38-digit decimals, once per group, so no intermediate overflows).
 
     ``mean * 100 = 10 * sum_tenths / n`` and rounding half up is
     ``floor((20 * |sum_tenths| + n) / (2 * n))``.  Null when ``n`` is 0.
     """
-    numerator = F.lit(20) * F.abs(sum_tenths).cast("bigint") + n.cast("bigint")
-    denominator = F.lit(2) * n.cast("bigint")
+    s = sum_tenths.cast("decimal(38,0)")
+    count = n.cast("decimal(38,0)")
+    numerator = F.lit(20).cast("decimal(38,0)") * F.abs(s) + count
+    denominator = F.lit(2).cast("decimal(38,0)") * count
     # Exact integer floor division: subtract the remainder, then divide.
-    quotient = ((numerator - numerator % denominator) / denominator).cast("bigint")
-    hundredths = quotient * F.signum(sum_tenths).cast("bigint")
+    quotient = F.floor((numerator - numerator % denominator) / denominator)
+    hundredths = quotient.cast("double") * F.signum(s.cast("double"))
     return F.when(n > 0, hundredths / F.lit(100.0))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from station_climate.functions.numbers import tenths
+from station_climate.functions.numbers import sum_tenths
 from station_climate.schema import MEASURE_COLUMNS
 
 
@@ -48,7 +48,7 @@ def annual_rain_totals_by_station(obs: DataFrame) -> DataFrame:
     """
     rows = _calendar_rows(obs).where(F.col("year").isNotNull()).dropDuplicates()
     totals = rows.groupBy("station", "year").agg(
-        F.sum(tenths(F.col("rain_mm"))).alias("_tenths"),
+        sum_tenths(F.col("rain_mm")).alias("_tenths"),
         F.count_distinct(F.when(F.col("rain_mm").isNotNull(), F.col("month"))).alias("_months"),
     )
     return totals.select(

@@ -10,7 +10,7 @@ shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from station_climate.functions.numbers import rounded_mean_from_tenths, tenths
+from station_climate.functions.numbers import rounded_mean_from_tenths, sum_tenths, tenths
 from station_climate.operators.cleaning import filter_month
 from station_climate.schema import DEFAULT_MONTH
 
@@ -27,10 +27,9 @@ def period_means(
     With ``drop_empty`` a group without any value gives no row, otherwise
     it stays with a null mean.
     """
-    rows = obs.where(F.col(measure).isNotNull()) if drop_empty else obs
-    sums = rows.groupBy(*by).agg(
-        F.sum(tenths(F.col(measure))).alias("_tenths"), F.count(measure).alias("_n")
-    )
+    value = tenths(F.col(measure))
+    rows = obs.where(value.isNotNull()) if drop_empty else obs
+    sums = rows.groupBy(*by).agg(sum_tenths(F.col(measure)).alias("_tenths"), F.count(value).alias("_n"))
     return sums.select(
         *by, rounded_mean_from_tenths(F.col("_tenths"), F.col("_n")).alias(mean_column(measure))
     )

@@ -13,7 +13,7 @@ are small (one row per station or per year).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from station_climate.functions.numbers import rounded_mean_from_tenths, tenths
+from station_climate.functions.numbers import rounded_mean_from_tenths, sum_tenths, tenths
 from station_climate.operators.cleaning import filter_month
 from station_climate.operators.extremes import extreme_rows, rows_at_extremes
 from station_climate.schema import DEFAULT_MONTH
@@ -44,10 +44,10 @@ def station_statistics(obs: DataFrame) -> DataFrame:
 def year_sums(obs: DataFrame, month: int) -> DataFrame:
     rows = filter_month(obs, month)
     return rows.groupBy("year").agg(
-        F.sum(tenths(F.col("rain_mm"))).alias("rain_tenths"),
-        F.count("rain_mm").alias("n_rain"),
-        F.sum(tenths(F.col("sun_hours"))).alias("sun_tenths"),
-        F.count("sun_hours").alias("n_sun"),
+        sum_tenths(F.col("rain_mm")).alias("rain_tenths"),
+        F.count(tenths(F.col("rain_mm"))).alias("n_rain"),
+        sum_tenths(F.col("sun_hours")).alias("sun_tenths"),
+        F.count(tenths(F.col("sun_hours"))).alias("n_sun"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from station_climate.functions.numbers import rounded_mean_from_tenths, tenths
+from station_climate.functions.numbers import rounded_mean_from_tenths, sum_tenths, tenths
 from station_climate.operators.extremes import group_extreme_rows
 from station_climate.schema import DEFAULT_MONTH
 from station_climate.sinks.tables import VersionedTable
@@ -28,8 +28,8 @@ def maintain_month_rain_sums(
     the mean is rounded when read, never from partial means."""
     rows = _source(spark, landing_folder, schema, files_per_batch).where(F.col("month") == month)
     sums = rows.groupBy("year").agg(
-        F.sum(tenths(F.col("rain_mm"))).alias("rain_tenths"),
-        F.count("rain_mm").alias("n_rain"),
+        sum_tenths(F.col("rain_mm")).alias("rain_tenths"),
+        F.count(tenths(F.col("rain_mm"))).alias("n_rain"),
         F.count(F.lit(1)).alias("n_rows"),
     )
     run_to_end(aggregate_to_table(sums, table, checkpoint))

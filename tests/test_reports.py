@@ -99,3 +99,12 @@ def test_month_means_and_wettest_year(spark):
     assert ordered(means.month_mean_rain_by_year(df).collect()) == [(2000, 1, 15.0), (2001, 1, 15.0), (2000, 2, None)]
     assert ordered(means.month_mean_sun_by_year(df).collect()) == [(2000, 1, 5.0), (2001, 1, 1.0)]
     assert ordered(extremes.wettest_year_per_month(df).collect()) == [(1, 2000, 15.0), (1, 2001, 15.0)]
+
+
+def test_absurd_values_do_not_fail_the_means(spark):
+    # Made-up junk values: one too large for 64-bit tenths is treated as
+    # missing; two that fit but overflow their sum give a null mean.
+    rows = [("s", 2000, 5, None, None, None, v, None) for v in (1.0, 2.0, 1e30)]
+    rows += [("s", 2001, 5, None, None, None, v, None) for v in (5e17, 5e17)]
+    got = dict(means.may_mean_rain_by_year(spark.createDataFrame(rows, SCHEMA), ordered=False).collect())
+    assert got == {2000: 1.5, 2001: None}
