@@ -54,46 +54,57 @@ def _roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stations_by_record_count(spark, tables_dir):
+    """Stations ranked by how many monthly rows they have."""
     return ranking.stations_by_record_count(_obs(spark, tables_dir))
 
 
 def stations_by_max_rain(spark, tables_dir):
+    """Stations ranked by their wettest single month."""
     return ranking.stations_by_max_rain(_obs(spark, tables_dir))
 
 
 def stations_by_max_sun(spark, tables_dir):
+    """Stations ranked by their sunniest single month."""
     return ranking.stations_by_max_sun(_obs(spark, tables_dir))
 
 
 def stations_by_min_rain(spark, tables_dir):
+    """Each station's driest monthly rainfall, ranked descending."""
     return ranking.stations_by_min_rain(_obs(spark, tables_dir))
 
 
 def station_summary(spark, tables_dir):
+    """Per station: record count, rain and sunshine extremes, year range."""
     return ranking.station_summary(_obs(spark, tables_dir))
 
 
 def driest_month_per_station(spark, tables_dir):
+    """Every month at each station's lowest rainfall, ties and repeats kept."""
     return extremes.driest_month_per_station(_obs(spark, tables_dir))
 
 
 def wettest_month_per_station(spark, tables_dir):
+    """Every month at each station's highest rainfall, ties kept."""
     return extremes.wettest_month_per_station(_obs(spark, tables_dir))
 
 
 def sunniest_month_per_station(spark, tables_dir):
+    """Every month at each station's highest sunshine, ties kept."""
     return extremes.sunniest_month_per_station(_obs(spark, tables_dir))
 
 
 def dullest_month_per_station(spark, tables_dir):
+    """Every month at each station's lowest sunshine, ties kept."""
     return extremes.dullest_month_per_station(_obs(spark, tables_dir))
 
 
 def hottest_month_per_station(spark, tables_dir):
+    """Every month at each station's highest mean maximum temperature, ties kept."""
     return extremes.hottest_month_per_station(_obs(spark, tables_dir))
 
 
 def coldest_month_per_station(spark, tables_dir):
+    """Every month at each station's lowest mean minimum temperature, ties kept."""
     return extremes.coldest_month_per_station(_obs(spark, tables_dir))
 
 
@@ -101,60 +112,73 @@ def coldest_month_per_station(spark, tables_dir):
 
 
 def may_mean_rain_by_year(spark, tables_dir):
+    """Cross-station mean May rainfall per year, rounded exactly to 2 places."""
     return means.may_mean_rain_by_year(_obs(spark, tables_dir))
 
 
 def may_mean_sun_by_year(spark, tables_dir):
+    """Cross-station mean May sunshine per year, rounded exactly to 2 places."""
     return means.may_mean_sun_by_year(_obs(spark, tables_dir))
 
 
 def may_rain_mean_bounds(spark, tables_dir):
+    """Lowest and highest rounded yearly May rain means."""
     rain = means.may_mean_rain_by_year(_obs(spark, tables_dir), ordered=False)
     return means.mean_bounds(rain, "mean_rain_mm")
 
 
 def may_sun_mean_bounds(spark, tables_dir):
+    """Lowest and highest rounded yearly May sunshine means."""
     sun = means.may_mean_sun_by_year(_obs(spark, tables_dir), ordered=False)
     return means.mean_bounds(sun, "mean_sun_hours")
 
 
 def wettest_may_year(spark, tables_dir):
+    """The year(s) with the highest mean May rainfall."""
     rain = means.may_mean_rain_by_year(_obs(spark, tables_dir), ordered=False)
     return extremes.global_extreme_rows(rain, "mean_rain_mm", highest=True)
 
 
 def driest_may_year(spark, tables_dir):
+    """The year(s) with the lowest mean May rainfall."""
     rain = means.may_mean_rain_by_year(_obs(spark, tables_dir), ordered=False)
     return extremes.global_extreme_rows(rain, "mean_rain_mm", highest=False)
 
 
 def sunniest_may_year(spark, tables_dir):
+    """The year(s) with the highest mean May sunshine."""
     sun = means.may_mean_sun_by_year(_obs(spark, tables_dir), ordered=False)
     return extremes.global_extreme_rows(sun, "mean_sun_hours", highest=True)
 
 
 def dullest_may_year(spark, tables_dir):
+    """The year(s) with the lowest mean May sunshine."""
     sun = means.may_mean_sun_by_year(_obs(spark, tables_dir), ordered=False)
     return extremes.global_extreme_rows(sun, "mean_sun_hours", highest=False)
 
 
 def month_mean_rain_by_year(spark, tables_dir):
+    """Rounded cross-station mean rainfall for every year and calendar month."""
     return means.month_mean_rain_by_year(_obs(spark, tables_dir))
 
 
 def month_mean_sun_by_year(spark, tables_dir):
+    """Rounded cross-station mean sunshine for every year and calendar month."""
     return means.month_mean_sun_by_year(_obs(spark, tables_dir))
 
 
 def wettest_year_per_month(spark, tables_dir):
+    """For each calendar month, the year(s) with the highest mean rainfall."""
     return extremes.wettest_year_per_month(_obs(spark, tables_dir))
 
 
 def may_mean_rain_release_drift(spark, tables_dir):
+    """Years whose rounded May mean rainfall changed between releases."""
     return means.may_mean_rain_release_drift(_obs(spark, tables_dir), _prev(spark, tables_dir))
 
 
 def report_suite(spark, tables_dir):
+    """The eleven reports over the observation table, stacked."""
     return reports.stacked_report_suite(_obs(spark, tables_dir))
 
 
@@ -162,10 +186,12 @@ def report_suite(spark, tables_dir):
 
 
 def filter_month(spark, tables_dir):
+    """Observations of May."""
     return cleaning.filter_month(_obs(spark, tables_dir))
 
 
 def drop_missing_measure(spark, tables_dir):
+    """Observations that have a sunshine value."""
     return cleaning.drop_missing_measure(_obs(spark, tables_dir))
 
 
@@ -173,32 +199,39 @@ def drop_missing_measure(spark, tables_dir):
 
 
 def station_manifest(spark, tables_dir):
+    """One row per station name listed in the roster."""
     return roster.station_manifest(_roster(spark, tables_dir))
 
 
 def current_document_lines(spark, tables_dir):
+    """Every line of each station's newest fetched document, once."""
     return documents.current_document_lines(_doc_lines(spark, tables_dir))
 
 
 def keep_data_lines(spark, tables_dir):
+    """Document lines that start with a year of the 1800s, 1900s or 2000s."""
     return cleaning.keep_data_lines(_doc_text(spark, tables_dir))
 
 
 def strip_annotations(spark, tables_dir):
+    """Document lines with the archive's flag and note markers deleted."""
     return cleaning.strip_annotations(_doc_text(spark, tables_dir))
 
 
 def split_fields(spark, tables_dir):
+    """Data lines split into the seven raw fields of a monthly record."""
     lines = _doc_text(spark, tables_dir)
     return cleaning.split_fields(cleaning.strip_annotations(cleaning.keep_data_lines(lines)))
 
 
 def null_missing_values(spark, tables_dir):
+    """Raw fields with the missing-value sentinel turned into null."""
     fields = split_fields(spark, tables_dir)
     return cleaning.null_missing_values(fields)
 
 
 def parse_observation_lines(spark, tables_dir):
+    """Every landed data line as a typed monthly observation."""
     return cleaning.parse_observation_lines(_doc_text(spark, tables_dir))
 
 
@@ -208,18 +241,22 @@ def parse_observation_lines(spark, tables_dir):
 
 
 def station_month_climatology(spark, tables_dir):
+    """Mean of each measure per station and calendar month."""
     return climatology.station_month_climatology(_obs(spark, tables_dir))
 
 
 def monthly_rain_anomalies(spark, tables_dir):
+    """Monthly rainfall as a departure from the station's calendar-month mean."""
     return climatology.monthly_rain_anomalies(_obs(spark, tables_dir))
 
 
 def annual_rain_totals_by_station(spark, tables_dir):
+    """Yearly rainfall totals per station with the months they cover."""
     return climatology.annual_rain_totals_by_station(_obs(spark, tables_dir))
 
 
 def station_record_span(spark, tables_dir):
+    """Each station's first and last month and the months missing between."""
     return climatology.station_record_span(_obs(spark, tables_dir))
 
 
@@ -227,14 +264,17 @@ def station_record_span(spark, tables_dir):
 
 
 def approx_rain_quantiles_by_station(spark, tables_dir):
+    """Sketch-based median and 90th percentile of monthly rain per station."""
     return approx.approx_rain_quantiles_by_station(_obs(spark, tables_dir))
 
 
 def approx_may_rain_median_by_year(spark, tables_dir):
+    """Sketch-based median May rainfall across stations per year."""
     return approx.approx_may_rain_median_by_year(_obs(spark, tables_dir))
 
 
 def approx_distinct_stations_by_year(spark, tables_dir):
+    """Sketch-based count of stations reporting in each year."""
     return approx.approx_distinct_stations_by_year(_obs(spark, tables_dir))
 
 
@@ -243,16 +283,19 @@ def approx_distinct_stations_by_year(spark, tables_dir):
 
 
 def dedupe_observations(spark, tables_dir):
+    """The observation table without exact repeated rows, written out."""
     out = scratch_path(spark, "deduplicated-observations")
     write_parquet(quality.dedupe_observations(_obs(spark, tables_dir)), out)
     return spark.read.parquet(out)
 
 
 def observation_key_conflicts(spark, tables_dir):
+    """Station-months recorded more than once with different values."""
     return quality.observation_key_conflicts(_obs(spark, tables_dir))
 
 
 def observation_range_violations(spark, tables_dir):
+    """Rows breaking a physical rule, one row per rule; violating rows set aside."""
     obs = _obs(spark, tables_dir)
     write_parquet(
         quality.observations_violating_rules(obs), scratch_path(spark, "quarantined-observations")
@@ -261,10 +304,12 @@ def observation_range_violations(spark, tables_dir):
 
 
 def iterative_outlier_flags(spark, tables_dir):
+    """Monthly rainfall flagged by repeated 4-sigma trimming per station and month."""
     return quality.iterative_outlier_flags(_obs(spark, tables_dir))
 
 
 def quarantine_unparsed_lines(spark, tables_dir):
+    """Data lines without a usable year and month, with the reason; set aside."""
     out = scratch_path(spark, "quarantined-lines")
     write_parquet(cleaning.quarantine_unparsed_lines(_doc_text(spark, tables_dir)), out)
     return spark.read.parquet(out)
@@ -274,16 +319,19 @@ def quarantine_unparsed_lines(spark, tables_dir):
 
 
 def with_row_index(spark, tables_dir):
+    """The observation table numbered from 0 in the order of all its columns."""
     obs = _obs(spark, tables_dir)
     return reconcile.with_row_index(obs, obs.columns, partitions=split_sized_partitions(obs))
 
 
 def diff_tables(spark, tables_dir):
+    """Cell-by-cell differences of the two releases paired by position."""
     new, old = _obs(spark, tables_dir), _prev(spark, tables_dir)
     return reconcile.diff_tables(new, old, partitions=split_sized_partitions(new, old))
 
 
 def diff_releases_by_key(spark, tables_dir):
+    """Station-months whose rows differ between the two releases."""
     return reconcile.diff_releases_by_key(_obs(spark, tables_dir), _prev(spark, tables_dir))
 
 
@@ -291,6 +339,7 @@ def diff_releases_by_key(spark, tables_dir):
 
 
 def fetch_failures(spark, tables_dir):
+    """Stations whose latest download failed; written out as a retry list."""
     failures = fetch_audit.fetch_failures(read_table(spark, tables_dir, "fetch_log"))
     out = scratch_path(spark, "retry-queue")
     write_parquet(failures, out)
@@ -298,15 +347,18 @@ def fetch_failures(spark, tables_dir):
 
 
 def late_landings(spark, tables_dir):
+    """Documents that landed after a newer document of the same station."""
     return fetch_audit.late_landings(_doc_lines(spark, tables_dir))
 
 
 def roster_unmatched_stations(spark, tables_dir):
+    """Roster names that no landed document carries."""
     manifest = roster.station_manifest(_roster(spark, tables_dir))
     return fetch_audit.roster_unmatched_stations(manifest, _doc_lines(spark, tables_dir))
 
 
 def document_revisions(spark, tables_dir):
+    """Values changed between each station's previous and current document."""
     return fetch_audit.document_revisions(_doc_lines(spark, tables_dir))
 
 
@@ -314,6 +366,7 @@ def document_revisions(spark, tables_dir):
 
 
 def extract_observations(spark, tables_dir):
+    """The listed stations' current documents as typed observations, written out."""
     obs = pipeline.observations_from_roster(_roster(spark, tables_dir), _doc_lines(spark, tables_dir))
     out = scratch_path(spark, "observations")
     write_parquet(obs, out)
@@ -321,6 +374,7 @@ def extract_observations(spark, tables_dir):
 
 
 def weather_report_run(spark, tables_dir):
+    """The whole batch job: roster and documents to eleven CSV report folders."""
     out = scratch_path(spark, "weather-reports")
     return pipeline.weather_report_run(
         _roster(spark, tables_dir), _doc_lines(spark, tables_dir), out
@@ -328,6 +382,7 @@ def weather_report_run(spark, tables_dir):
 
 
 def write_reports_csv(spark, tables_dir):
+    """Two reports written as CSV folders and read back with their row positions."""
     obs = _obs(spark, tables_dir)
     named = {
         "stations_by_max_rain": ranking.stations_by_max_rain(obs),
@@ -342,20 +397,25 @@ def write_reports_csv(spark, tables_dir):
 
 
 def sunshine_gap_fill(spark, tables_dir):
+    """Estimates for missing monthly sunshine."""
     return modeling.sunshine_gap_fill(_obs(spark, tables_dir))
 
 
 def station_climate_clusters(spark, tables_dir):
+    """Stations grouped by seasonal climate profile."""
     return modeling.station_climate_clusters(_obs(spark, tables_dir))
 
 
 def station_series_breakpoints(spark, tables_dir):
+    """Breaks in station series found with a relative homogeneity test."""
     return modeling.station_series_breakpoints(_obs(spark, tables_dir))
 
 
 def frost_days_by_station_year(spark, tables_dir):
+    """Yearly air-frost days per station with the months they cover."""
     return climatology.frost_days_by_station_year(_obs(spark, tables_dir))
 
 
 def annual_temperature_anomalies_by_year(spark, tables_dir):
+    """The network's yearly temperature departure from station normals."""
     return climatology.annual_temperature_anomalies_by_year(_obs(spark, tables_dir))
