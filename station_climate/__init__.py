@@ -5,6 +5,11 @@ records) into a typed observation table, ranks stations, finds extreme
 months and years with ties kept, computes cross-station means, reconciles
 tables and releases, and keeps results current from streams of landing
 documents.  Every operator is a function from DataFrame(s) to DataFrame.
-"""
 
-__all__ = ["schema"]
+Layout: ``sources`` (roster, documents, downloads, CSV), ``functions``
+(column expressions), ``operators`` (cleaning, rankings, extremes, means,
+climatology, quality, sketches, reconciliation, merges, audits, models),
+``sinks`` (atomic folders, versioned tables, CSV report sets), ``plans``
+(the report suite, the batch job and the query entry points) and
+``streaming``.
+"""
