@@ -162,3 +162,20 @@ def test_command_line_fetch_reports(spark, small_dir, workdir):
 
     reread = read_back_reports(spark, out, report_suite(spark.read.parquet(f"{small_dir}/monthly_obs.parquet")))
     assert multiset(reread.collect()) == multiset(expected.collect())
+
+
+def test_bucketed_table_edges(spark, workdir):
+    from station_climate.sinks.tables import BucketedVersionedTable
+
+    table = BucketedVersionedTable(spark, f"{workdir}/bucketed", buckets=4)
+    assert table.read() is None and table.current_sequence() is None
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "station string, v int")
+    touched = sorted(r[0] for r in rows.select(table.bucket_of()).distinct().collect())
+    table.commit_buckets(rows, touched, 1)
+    # A batch that touches no bucket carries every bucket over unchanged.
+    table.commit_buckets(spark.createDataFrame([], "station string, v int"), [], 2)
+    assert table.manifest(2) == table.manifest(1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 2), ("c", 3)]
+    # A repeated commit of a sequence is skipped.
+    table.commit_buckets(spark.createDataFrame([("a", 9)], "station string, v int"), touched, 2)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 2), ("c", 3)]
