@@ -251,3 +251,8 @@ def _rank(block: pd.DataFrame, percent: int) -> pd.DataFrame:
             "grams": [grams[a:b] if ok else None for a, b, ok in zip(edges[:-1], edges[1:], possible)],
         }
     )
+
+
+def near_copy_classes(spark, tables: str) -> DataFrame:
+    """All documents with the group of near copies they belong to."""
+    return jaccard_classes(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -39,15 +39,17 @@ class WordTokenizer:
     For a lower-casing vocabulary whose last token of each word piece ends in
     ``</w>``.  Its merges stay inside a word, so the ids of a plain text are
     those of its words one after the other, and each distinct word is encoded
-    once.  Any other text is encoded whole.
+    once.  Any other text is encoded whole.  With ``ordinary``, the names of special
+    tokens in a text are ordinary text.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, ordinary: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.whole = Tokenizer.from_str(vocabulary)
+        self.whole.encode_special_tokens = ordinary
         bare = json.loads(vocabulary) | {"normalizer": None, "added_tokens": []}
         self.pieces = Tokenizer.from_str(json.dumps(bare))
         self.pieces.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -79,6 +81,6 @@ class WordTokenizer:
 
 
 @functools.lru_cache(maxsize=1)
-def tokenizer(vocabulary: str) -> WordTokenizer:
+def tokenizer(vocabulary: str, ordinary: bool = False) -> WordTokenizer:
     """One tokenizer per worker process."""
-    return WordTokenizer(vocabulary)
+    return WordTokenizer(vocabulary, ordinary)
