@@ -18,7 +18,7 @@ WINDOW = 2
 #: One line in so many ends a chunk, on average.
 CHUNK_LINES = 2
 #: A line of so many words is a chunk of its own.
-LONG_LINE = 24
+LONG_LINE = 12
 #: A run of repeated chunks with fewer words stays.
 PASSAGE_WORDS = 24
 
