@@ -17,35 +17,43 @@ def parse_decimal(col: Column) -> Column:
     return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
 
 
-def tenths(col: Column) -> Column:
-    """A one-decimal value as an exact integer count of tenths; an absurd
-    value that does not fit 64 bits is null (treated as missing) instead of
-    failing the query."""
-    return F.round(col * 10).try_cast("bigint")
+# Below this size a sum of tenths stays exact in 64 bits for billions of rows.
+EXACT_LIMIT = 1e8
 
 
-def sum_tenths(col: Column) -> Column:
-    """Sum of tenths on the fast 64-bit path; a sum that would overflow
-    (only possible with absurd values) is null instead of an error."""
-    return F.try_sum(tenths(col))
+def exact_sum(col: Column) -> Column:
+    """Sum of a measure in two parts: ``tenths`` adds the values that have one
+    decimal, exactly and in any order; ``rest`` adds all others as doubles."""
+    one_decimal = (F.round(col * 10) / 10 == col) & (F.abs(col) < EXACT_LIMIT)
+    return F.struct(
+        F.sum(F.when(one_decimal, F.round(col * 10).cast("bigint"))).alias("tenths"),
+        F.sum(F.when(~one_decimal, col.cast("double"))).alias("rest"),
+    )
 
 
-def rounded_mean_from_tenths(sum_tenths: Column, n: Column) -> Column:
-    """Mean of one-decimal values, given their sum in tenths and their count,
-    rounded to 2 places half away from zero using integer arithmetic only
-    (in 38-digit decimals, once per group, so no intermediate overflows).
+def total(sums: Column) -> Column:
+    """The total of an ``exact_sum``; null when no value was summed."""
+    exact, rest = sums["tenths"] / F.lit(10.0), sums["rest"]
+    return F.when(rest.isNull(), exact).otherwise(rest + F.coalesce(exact, F.lit(0.0)))
 
-    ``mean * 100 = 10 * sum_tenths / n`` and rounding half up is
-    ``floor((20 * |sum_tenths| + n) / (2 * n))``.  Null when ``n`` is 0.
+
+def rounded_mean(sums: Column, n: Column) -> Column:
+    """Mean of ``n`` values given their ``exact_sum``, rounded to 2 places half
+    away from zero.  Null when ``n`` is 0.
+
+    For one-decimal values it uses integer arithmetic only (in 38-digit decimals,
+    once per group): ``mean * 100 = 10 * tenths / n``, and rounding half up is
+    ``floor((20 * |tenths| + n) / (2 * n))``.
     """
-    s = sum_tenths.cast("decimal(38,0)")
+    s = sums["tenths"].cast("decimal(38,0)")
     count = n.cast("decimal(38,0)")
     numerator = F.lit(20).cast("decimal(38,0)") * F.abs(s) + count
     denominator = F.lit(2).cast("decimal(38,0)") * count
     # Exact integer floor division: subtract the remainder, then divide.
     quotient = F.floor((numerator - numerator % denominator) / denominator)
     hundredths = quotient.cast("double") * F.signum(s.cast("double"))
-    return F.when(n > 0, hundredths / F.lit(100.0))
+    exact = hundredths / F.lit(100.0)
+    return F.when(n > 0, F.when(sums["rest"].isNull(), exact).otherwise(F.round(total(sums) / n, 2)))
 
 
 def value_text(col: Column, dtype: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from station_climate.functions.numbers import sum_tenths
+from station_climate.functions.numbers import exact_sum, total
 from station_climate.schema import MEASURE_COLUMNS
 
 
@@ -44,17 +44,17 @@ def annual_rain_totals_by_station(obs: DataFrame) -> DataFrame:
     """Yearly rain total per station with the number of months it covers.
 
     Exact repeated rows count once; differing rows of one month all count.
-    Totals are summed in tenths, so they are exact for one-decimal values.
+    Totals are exact for one-decimal values.
     """
     rows = _calendar_rows(obs).where(F.col("year").isNotNull()).dropDuplicates()
     totals = rows.groupBy("station", "year").agg(
-        sum_tenths(F.col("rain_mm")).alias("_tenths"),
+        exact_sum(F.col("rain_mm")).alias("_sum"),
         F.count_distinct(F.when(F.col("rain_mm").isNotNull(), F.col("month"))).alias("_months"),
     )
     return totals.select(
         "station",
         "year",
-        (F.col("_tenths") / F.lit(10.0)).alias("total_rain_mm"),
+        total(F.col("_sum")).alias("total_rain_mm"),
         F.col("_months").cast("int").alias("n_months"),
         (F.col("_months") == 12).alias("complete"),
     )

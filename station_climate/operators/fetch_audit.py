@@ -1,5 +1,7 @@
 """Audits of downloads, landings, rosters and document revisions."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,47 +41,54 @@ def fetch_failures(fetch_log: DataFrame) -> DataFrame:
     )
 
 
-# Range-join bucket width for landing audits: one day.
-DAY_MICROS = 24 * 3600 * 1_000_000
+def count_overtaken(fetched: np.ndarray, landed: np.ndarray) -> np.ndarray:
+    """For each document, how many were fetched later and landed earlier.
 
-
-def late_landings(doc_lines: DataFrame, bucket_micros: int = DAY_MICROS) -> DataFrame:
+    Documents sorted by fetch time are merged in runs of growing length, as in a
+    merge sort; each left run looks up its landings in the right one.  That takes
+    n log^2 n steps, however many documents overlap.
+    """
+    order = np.lexsort((-landed, fetched))
+    times, counts = landed[order], np.zeros(len(order), np.int64)
+    place = np.arange(len(order))
+    width = 1
+    while width < len(order):
+        run = place // width
+        # Rank landings within each pair of runs; a right run's sorted times follow each other.
+        by_time = np.lexsort((times, run))
+        right = by_time[run[by_time] % 2 == 1]
+        _, rank = np.unique(times, return_inverse=True)
+        keys = (run[right] // 2) * len(order) + rank[right]
+        left = place[run % 2 == 0]
+        pair = run[left] // 2 * len(order)
+        counts[left] += np.searchsorted(keys, pair + rank[left]) - np.searchsorted(keys, pair)
+        width *= 2
+    out = np.zeros(len(order), np.int64)
+    out[order] = counts
+    # Documents fetched at the same time don't overtake each other: -landed puts the
+    # earlier landing last among them, so take those out again.
+    same = pd.DataFrame({"fetched": fetched, "landed": landed}).groupby("fetched")["landed"]
+    return out - (same.rank(method="min").to_numpy(np.int64) - 1)
+
+
+def late_landings(doc_lines: DataFrame) -> DataFrame:
     """Documents that landed after a newer document of the same station had
     already landed, with the number of such newer documents.
 
-    Document e counts for d when ``e.fetched_at > d.fetched_at`` and
-    ``e.landed_at < d.landed_at``.  Then the intervals between fetch and
-    landing of d and e always overlap, so the pairs are found with an
-    interval join: each document is spread over the day buckets its
-    interval covers, documents meet on (station, day), and each pair is
-    counted only in the first day both intervals cover.  Only documents in
-    flight at the same time are ever compared, never all documents of a
-    station.  ``bucket_micros`` sets the bucket width: narrower buckets
-    compare fewer documents of a busy station, wider ones spread a long
-    in-flight interval over fewer rows.
+    One row per document reaches the count, and a station's documents are counted
+    together without forming pairs, so a busy station or a backlog that lands at
+    once costs little more than a sort.
     """
-    docs = document_index(doc_lines)
-    f = F.unix_micros("fetched_at")
-    g = F.unix_micros("landed_at")
-    start = F.floor(F.least(f, g) / bucket_micros).cast("long")
-    end = F.floor(F.greatest(f, g) / bucket_micros).cast("long")
-    spread = docs.select(
-        "station", "fetch_id", "fetched_at", "landed_at",
-        start.alias("_start"), F.explode(F.sequence(start, end)).alias("_bucket"),
-    )
-    d = spread.select(*[F.col(c).alias(f"d_{c}") for c in spread.columns])
-    e = spread.select(*[F.col(c).alias(f"e_{c}") for c in spread.columns])
-    pairs = d.join(
-        e,
-        (d["d_station"] == e["e_station"])
-        & (d["d__bucket"] == e["e__bucket"])
-        & (e["e_fetched_at"] > d["d_fetched_at"])
-        & (e["e_landed_at"] < d["d_landed_at"])
-        & (d["d__bucket"] == F.greatest(d["d__start"], e["e__start"])),
-    )
-    counts = pairs.groupBy("d_fetch_id").agg(F.count(F.lit(1)).alias("n_newer_landed_before"))
-    late = docs.join(counts, docs["fetch_id"] == counts["d_fetch_id"])
-    return late.select("fetch_id", "station", "fetched_at", "landed_at", "n_newer_landed_before")
+    docs = document_index(doc_lines).select("fetch_id", "station", "fetched_at", "landed_at")
+
+    def count(station: pd.DataFrame) -> pd.DataFrame:
+        fetched, landed = (station[name].to_numpy("datetime64[us]").astype(np.int64) for name in ("fetched_at", "landed_at"))
+        out = station.assign(n_newer_landed_before=count_overtaken(fetched, landed))
+        return out[out["n_newer_landed_before"] > 0]
+
+    schema = docs.withColumn("n_newer_landed_before", F.lit(0).cast("long")).schema
+    timed = docs.where("fetched_at is not null and landed_at is not null")
+    return timed.groupBy("station").applyInPandas(count, schema)
 
 
 def roster_unmatched_stations(manifest: DataFrame, doc_lines: DataFrame) -> DataFrame:

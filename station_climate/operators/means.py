@@ -1,16 +1,16 @@
 """Cross-station means per year (and calendar month), rounded exactly.
 
-Values are one-decimal numbers, so each mean is computed from the exact sum
-of tenths and the count, and rounded to 2 places half away from zero with
+Values have one decimal, so each mean is computed from the exact sum of
+tenths and the count, and rounded to 2 places half away from zero with
 integer arithmetic.  The result does not depend on summation order,
 partitioning or floating-point error, and partial sums combine before the
-shuffle.
+shuffle.  Any other value is added as a double, so none is lost or rounded.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from station_climate.functions.numbers import rounded_mean_from_tenths, sum_tenths, tenths
+from station_climate.functions.numbers import exact_sum, rounded_mean
 from station_climate.operators.cleaning import filter_month
 from station_climate.schema import DEFAULT_MONTH
 
@@ -27,12 +27,9 @@ def period_means(
     With ``drop_empty`` a group without any value gives no row, otherwise
     it stays with a null mean.
     """
-    value = tenths(F.col(measure))
-    rows = obs.where(value.isNotNull()) if drop_empty else obs
-    sums = rows.groupBy(*by).agg(sum_tenths(F.col(measure)).alias("_tenths"), F.count(value).alias("_n"))
-    return sums.select(
-        *by, rounded_mean_from_tenths(F.col("_tenths"), F.col("_n")).alias(mean_column(measure))
-    )
+    rows = obs.where(F.col(measure).isNotNull()) if drop_empty else obs
+    sums = rows.groupBy(*by).agg(exact_sum(F.col(measure)).alias("_sum"), F.count(measure).alias("_n"))
+    return sums.select(*by, rounded_mean(F.col("_sum"), F.col("_n")).alias(mean_column(measure)))
 
 
 def _ordered_by_mean(df: DataFrame, mean: str, leading: list[str] = ()) -> DataFrame:

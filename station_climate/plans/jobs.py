@@ -25,7 +25,7 @@ from station_climate.session import scratch_path
 from station_climate.sinks import csv_reports
 from station_climate.sinks.files import write_parquet
 from station_climate.sources import documents, roster
-from station_climate.sources.tables import read_table, split_sized_partitions, spread_for_cpu
+from station_climate.sources.tables import read_table, split_sized_partitions
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,9 +41,8 @@ def _doc_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _doc_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Document lines for per-line text work, spread over all cores."""
-    lines = _doc_lines(spark, tables_dir).select("fetch_id", "line_no", "station", "line")
-    return spread_for_cpu(lines)
+    """Document lines for per-line text work."""
+    return _doc_lines(spark, tables_dir).select("fetch_id", "line_no", "station", "line")
 
 
 def _roster(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,19 +4,18 @@ Individually each report is one operator.  Computed as a suite they share
 two compact intermediates instead of scanning the observations once per
 report: per-station statistics (count, rain and sunshine extremes, which
 also select the driest and sunniest months) and
-per-year sums of tenths for the chosen month.  Inside one plan Spark reuses
-the shuffle of an intermediate that several reports read; when the reports
-are written one by one the intermediates are written once first, and they
-are small (one row per station or per year).
+per-year sums for the chosen month.  Both are small (one row per station or
+per year) and are written once before the reports read them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from station_climate.functions.numbers import rounded_mean_from_tenths, sum_tenths, tenths
+from station_climate.functions.numbers import exact_sum, rounded_mean
 from station_climate.operators.cleaning import filter_month
 from station_climate.operators.extremes import extreme_rows, rows_at_extremes
 from station_climate.schema import DEFAULT_MONTH
+from station_climate.sinks.files import materialize
 
 REPORT_NAMES = [
     "stations_by_record_count",
@@ -44,10 +43,10 @@ def station_statistics(obs: DataFrame) -> DataFrame:
 def year_sums(obs: DataFrame, month: int) -> DataFrame:
     rows = filter_month(obs, month)
     return rows.groupBy("year").agg(
-        sum_tenths(F.col("rain_mm")).alias("rain_tenths"),
-        F.count(tenths(F.col("rain_mm"))).alias("n_rain"),
-        sum_tenths(F.col("sun_hours")).alias("sun_tenths"),
-        F.count(tenths(F.col("sun_hours"))).alias("n_sun"),
+        exact_sum(F.col("rain_mm")).alias("rain_sum"),
+        F.count("rain_mm").alias("n_rain"),
+        exact_sum(F.col("sun_hours")).alias("sun_sum"),
+        F.count("sun_hours").alias("n_sun"),
     )
 
 
@@ -68,10 +67,10 @@ def report_suite(
     stats = station_statistics(obs) if stats is None else stats
     sums = year_sums(obs, month) if sums is None else sums
     rain_means = sums.select(
-        "year", rounded_mean_from_tenths(F.col("rain_tenths"), F.col("n_rain")).alias("mean_rain_mm")
+        "year", rounded_mean(F.col("rain_sum"), F.col("n_rain")).alias("mean_rain_mm")
     )
     sun_means = sums.where(F.col("n_sun") > 0).select(
-        "year", rounded_mean_from_tenths(F.col("sun_tenths"), F.col("n_sun")).alias("mean_sun_hours")
+        "year", rounded_mean(F.col("sun_sum"), F.col("n_sun")).alias("mean_sun_hours")
     )
     def ranked(value: str) -> tuple:
         return stats.select("station", value), [F.desc_nulls_last(value), F.asc("station")]
@@ -130,7 +129,11 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
 
 
 def stacked_report_suite(obs: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
-    return stack_reports(report_suite(obs, month, ordered=False))
+    """All reports stacked.  The two small intermediates are written first, so the
+    observations are read once for each of them and once per extreme-month report."""
+    stats = materialize(station_statistics(obs), "station-statistics")
+    sums = materialize(year_sums(obs, month), "year-sums")
+    return stack_reports(report_suite(obs, month, stats, sums, ordered=False))
 
 
 # Reference SQL (DuckDB): the eleven reports stacked, over any relation with

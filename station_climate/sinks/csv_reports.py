@@ -4,6 +4,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from station_climate.sinks.files import check_writable, commit_folder, staging_path
 from station_climate.sources import fs
@@ -12,15 +13,22 @@ from station_climate.sources import fs
 def write_report_csv(df: DataFrame, path: str) -> None:
     """Write one ordered report as a single CSV file with a header into a new folder.
 
-    Reports are small reductions; after the reduction the rows are brought
-    into one output partition in their sorted order, so the file keeps the
-    report's order.  Nulls become empty fields.
+    Reports are small reductions.  Their rows are numbered in sorted order and
+    sorted by that number again in the one output partition, so the file keeps
+    the report's order.  Nulls become empty fields and empty text a quoted one;
+    text keeps its outer spaces.
     """
     (
-        df.coalesce(1)
+        df.withColumn("_order", F.monotonically_increasing_id())
+        .repartition(1)
+        .sortWithinPartitions("_order")
+        .drop("_order")
         .write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -87,8 +95,6 @@ def read_back_keyed(spark: SparkSession, root: str, names: list[str]) -> DataFra
     """Read two-column reports (key, number) back from ``<root>/<name>/``:
     ``(report, row_no, key_text, value)`` with ``row_no`` the 1-based line
     position in the file."""
-    from pyspark.sql import functions as F
-
     from station_climate.sources.csv_reports import read_report_csv
 
     parts = []

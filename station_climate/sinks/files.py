@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from station_climate.sources import fs
 
-WRITE_MODES = ("errorifexists", "error", "overwrite", "ignore")
+WRITE_MODES = ("errorifexists", "error", "overwrite")
 
 
 def staging_path(target: str) -> str:
@@ -24,7 +24,8 @@ def commit_folder(spark: SparkSession, staged: str, target: str, mode: str) -> s
     ``errorifexists`` refuses an existing target and leaves it untouched;
     ``overwrite`` sets the existing target aside as ``<target>.replaced-<id>``
     (returned, so the caller can archive or prune it) and moves the new
-    folder in; ``ignore`` keeps the existing target.
+    folder in.  If another run creates the target in between, the move fails
+    and leaves that run's output untouched.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
@@ -32,8 +33,6 @@ def commit_folder(spark: SparkSession, staged: str, target: str, mode: str) -> s
     if fs.exists(spark, target):
         if mode in ("errorifexists", "error"):
             raise FileExistsError(f"output already exists: {target}")
-        if mode == "ignore":
-            return None
         replaced = f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex}"
         fs.rename(spark, target, replaced)
     fs.rename(spark, staged, target)

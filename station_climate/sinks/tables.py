@@ -99,6 +99,16 @@ class BucketedVersionedTable:
 
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
+    def _check_buckets(self) -> None:
+        """The table keeps the bucket count it was created with; under another one
+        its keys would be looked up in the wrong buckets."""
+        path = f"{self.root}/_buckets"
+        stored = fs.read_text_file(self.spark, path)
+        if stored is None:
+            fs.write_text_file(self.spark, path, str(self.buckets))
+        elif int(stored) != self.buckets:
+            raise ValueError(f"{self.root} has {stored} buckets, not {self.buckets}")
+
     def _manifest_dir(self) -> str:
         return f"{self.root}/{self.MANIFESTS}"
 
@@ -137,6 +147,7 @@ class BucketedVersionedTable:
 
     def read_buckets_before(self, sequence: int, buckets: list[int]) -> DataFrame | None:
         """The given buckets as of the newest version before ``sequence``."""
+        self._check_buckets()
         entries = self.manifest(self.previous_sequence(sequence))
         return self._read(sorted(entries[b] for b in buckets if b in entries))
 
@@ -147,13 +158,14 @@ class BucketedVersionedTable:
 
         if self.is_committed(sequence):
             return sequence
+        self._check_buckets()
         entries = dict(self.manifest(self.previous_sequence(sequence)))
         for b in buckets:
             entries.pop(b, None)
         if buckets:
             name = f"data-{sequence:012d}-{uuid.uuid4().hex}"
             out = f"{self.root}/{name}"
-            df.withColumn("bucket", self.bucket_of()).write.partitionBy("bucket").parquet(out)
+            df.withColumn("bucket", self.bucket_of()).repartition("bucket").write.partitionBy("bucket").parquet(out)
             for child in fs.list_children(self.spark, out):
                 if child.startswith("bucket="):
                     entries[int(child.split("=", 1)[1])] = f"{name}/{child}"

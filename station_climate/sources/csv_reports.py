@@ -10,7 +10,8 @@ def read_report_csv(
 ) -> DataFrame:
     """Read CSV with one header line under ``schema``, no inference.
 
-    Fields that do not parse as their declared type become null.  With
+    Fields that do not parse as their declared type become null, as do empty
+    ones; a quoted empty field is empty text.  With
     ``position_col`` each row also gets its 1-based position in file order
     (files in name order), numbered without moving rows to one task.
     """
@@ -19,6 +20,8 @@ def read_report_csv(
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
+        # No field equals this, so only an unquoted empty field is null.
+        .option("nullValue", "\x00")
         .csv(path)
     )
     if position_col is None:

@@ -72,6 +72,11 @@ def _download_partition(batches, connect_timeout_s: float, read_timeout_s: float
         yield pd.DataFrame(rows, columns=columns).astype({"line_no": "Int32"})
 
 
+def _url_name(name):
+    """A station name as part of a URL path."""
+    return F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+
+
 def fetch_station_lines(
     stations: DataFrame,
     url_template: str = DEFAULT_URL_TEMPLATE,
@@ -92,7 +97,7 @@ def fetch_station_lines(
     n = partitions or spark.sparkContext.defaultParallelism
     requests = stations.select(
         "station",
-        F.replace(F.lit(url_template), F.lit("{station}"), F.col("station")).alias("url"),
+        F.replace(F.lit(url_template), F.lit("{station}"), _url_name(F.col("station"))).alias("url"),
     ).repartition(n)
     connect_s = connect_timeout_ms / 1000.0
     read_s = read_timeout_ms / 1000.0

@@ -1,6 +1,7 @@
 """Small file-system operations through Hadoop's FileSystem, so that they work
 on any storage Spark can write to (local, HDFS, object stores)."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -17,14 +18,22 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move ``source`` to ``target``; fails if the move was not made."""
+    """Move ``source`` to ``target``; fails if ``target`` exists, even as an
+    empty folder, instead of moving ``source`` into it."""
     fs, src = _fs_and_path(spark, source)
     _, dst = _fs_and_path(spark, target)
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
+    sc = spark.sparkContext
+    context = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    options = sc._gateway.new_array(getattr(sc._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        if fs.exists(dst):
+            raise FileExistsError(f"output already exists: {target}")
+        context.rename(fs.makeQualified(src), fs.makeQualified(dst), options)
+    except Py4JJavaError as failure:
+        raise OSError(f"could not move {source} to {target}") from failure
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:

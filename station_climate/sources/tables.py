@@ -20,14 +20,3 @@ def split_sized_partitions(*tables: DataFrame) -> int:
     spark = tables[0].sparkSession
     return max([int(spark.conf.get("spark.sql.shuffle.partitions"))] + [input_splits(t) for t in tables])
 
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work (text
-    parsing) when the source yields fewer partitions than cores, as a small
-    file with one row group does.  Inputs that already have at least one
-    partition per core are returned unchanged, so large inputs get no
-    extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if input_splits(df) < cores:
-        return df.repartition(cores)
-    return df

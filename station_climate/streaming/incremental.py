@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from station_climate.sources import fs
 from station_climate.sinks.tables import BucketedVersionedTable, VersionedTable
 
 Step = Callable[[DataFrame | None, DataFrame], DataFrame]
@@ -86,6 +87,21 @@ def fold_batch_into_buckets(
     return True
 
 
+def check_checkpoint(table: VersionedTable | BucketedVersionedTable, checkpoint: str) -> None:
+    """Refuse to continue a table that another stream run has written.
+
+    Versions carry batch numbers, and a new checkpoint starts again at the first
+    batch.  Its rows would be taken for batches that are already in the table.
+    """
+    owner, path = f"{table.root}/_checkpoint", checkpoint.rstrip("/")
+    if not any(sequence > 0 for sequence in table.sequences()):
+        fs.write_text_file(table.spark, owner, path)
+        return
+    stored = fs.read_text_file(table.spark, owner)
+    if stored not in (None, path) or not fs.exists(table.spark, f"{path}/metadata"):
+        raise ValueError(f"{table.root} holds the state of checkpoint {stored}; use that one or a new table")
+
+
 def fold_into_table(
     stream: DataFrame,
     table: VersionedTable | BucketedVersionedTable,
@@ -94,6 +110,7 @@ def fold_into_table(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start a query folding each micro-batch into ``table`` with ``step``."""
+    check_checkpoint(table, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if isinstance(table, BucketedVersionedTable):
@@ -114,6 +131,7 @@ def aggregate_to_table(
     """Start a streaming aggregation whose complete result is committed to
     ``table`` after every micro-batch.  ``state_partitions`` defaults to the
     cluster's core count."""
+    check_checkpoint(table, checkpoint)
     if state_partitions is None:
         state_partitions = aggregated.sparkSession.sparkContext.defaultParallelism
 

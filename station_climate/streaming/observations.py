@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from station_climate.functions.numbers import rounded_mean_from_tenths, sum_tenths, tenths
+from station_climate.functions.numbers import exact_sum, rounded_mean
 from station_climate.operators.extremes import group_extreme_rows
 from station_climate.schema import DEFAULT_MONTH
 from station_climate.sinks.tables import VersionedTable
@@ -23,13 +23,13 @@ def maintain_month_rain_sums(
     month: int = DEFAULT_MONTH,
     files_per_batch: int = 64,
 ) -> None:
-    """Running per-year sums (rain in tenths, rain count, row count) of the
+    """Running per-year sums (rain, rain count, row count) of the
     month's rows, kept in Spark's state store.  Only exact sums are kept;
     the mean is rounded when read, never from partial means."""
     rows = _source(spark, landing_folder, schema, files_per_batch).where(F.col("month") == month)
     sums = rows.groupBy("year").agg(
-        sum_tenths(F.col("rain_mm")).alias("rain_tenths"),
-        F.count(tenths(F.col("rain_mm"))).alias("n_rain"),
+        exact_sum(F.col("rain_mm")).alias("rain_sum"),
+        F.count("rain_mm").alias("n_rain"),
         F.count(F.lit(1)).alias("n_rows"),
     )
     run_to_end(aggregate_to_table(sums, table, checkpoint))
@@ -38,7 +38,7 @@ def maintain_month_rain_sums(
 def mean_rain_from_sums(table: VersionedTable) -> DataFrame:
     sums = table.read()
     means = sums.select(
-        "year", rounded_mean_from_tenths(F.col("rain_tenths"), F.col("n_rain")).alias("mean_rain_mm")
+        "year", rounded_mean(F.col("rain_sum"), F.col("n_rain")).alias("mean_rain_mm")
     )
     return means.orderBy(F.desc_nulls_last("mean_rain_mm"), F.asc("year"))
 

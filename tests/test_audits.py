@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+
 from station_climate.operators import fetch_audit
 from station_climate.sources.documents import current_document_lines
 
@@ -24,8 +26,6 @@ def test_late_landings_match_brute_force(spark):
     rows += _doc(7, "b", 5, 6, ["x"]) + _doc(8, "b", 4, 7, ["x"])
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.fetch_id: r.n_newer_landed_before for r in fetch_audit.late_landings(df).collect()}
-    hourly = {r.fetch_id: r.n_newer_landed_before for r in fetch_audit.late_landings(df, 3600 * 1_000_000).collect()}
-    assert hourly == got
     docs = {(r[0], r[2], r[3], r[4]) for r in rows}
     want = {}
     for d in docs:
@@ -71,3 +71,16 @@ def test_fetch_failures(spark):
     ]
     got = [tuple(r) for r in fetch_audit.fetch_failures(spark.createDataFrame(rows, schema)).collect()]
     assert got == [("b", T0 + dt.timedelta(days=2), 404, "missing", 2)]
+
+
+def test_overtaken_documents_match_comparing_pairs():
+    rng = np.random.default_rng(2)
+    for size in (1, 2, 7, 200):
+        fetched, landed = rng.integers(0, 40, size), rng.integers(0, 40, size)
+        want = ((fetched[None] > fetched[:, None]) & (landed[None] < landed[:, None])).sum(1)
+        assert (fetch_audit.count_overtaken(fetched, landed) == want).all()
+
+
+def test_a_busy_station_needs_no_pairs():
+    fetched = np.arange(100_000)
+    assert fetch_audit.count_overtaken(fetched, -fetched).tolist() == fetched[::-1].tolist()

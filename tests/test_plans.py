@@ -5,6 +5,7 @@ import contextlib
 import io
 
 from station_climate.operators import cleaning, extremes, reconcile
+from station_climate.plans import jobs
 from station_climate.sources.tables import read_table
 
 
@@ -22,8 +23,16 @@ def test_month_filter_reaches_scan(spark, small_dir):
 
 
 def test_parsing_runs_without_python(spark, small_dir):
-    plan = _plan(cleaning.parse_observation_lines(read_table(spark, small_dir, "doc_lines")))
-    assert "Python" not in plan and "ArrowEval" not in plan and "Exchange" not in plan
+    for job in (
+        jobs.keep_data_lines, jobs.strip_annotations, jobs.split_fields, jobs.null_missing_values, jobs.parse_observation_lines
+    ):
+        plan = _plan(job(spark, small_dir))
+        assert "Python" not in plan and "ArrowEval" not in plan and "Exchange" not in plan
+
+
+def test_report_suite_reads_observations_twice_more(spark, small_dir):
+    plan = _plan(jobs.report_suite(spark, small_dir))
+    assert plan.count("monthly_obs.parquet") <= 2
 
 
 def test_extreme_rows_join_on_group_and_value(spark, small_dir):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from station_climate.operators import extremes, means, ranking
+from station_climate.operators import climatology, extremes, means, ranking
 from station_climate.plans.reports import REPORT_NAMES, report_suite, stacked_report_suite
 
 from .conftest import ordered
@@ -101,10 +101,12 @@ def test_month_means_and_wettest_year(spark):
     assert ordered(extremes.wettest_year_per_month(df).collect()) == [(1, 2000, 15.0), (1, 2001, 15.0)]
 
 
-def test_absurd_values_do_not_fail_the_means(spark):
-    # Made-up junk values: one too large for 64-bit tenths is treated as
-    # missing; two that fit but overflow their sum give a null mean.
-    rows = [("s", 2000, 5, None, None, None, v, None) for v in (1.0, 2.0, 1e30)]
-    rows += [("s", 2001, 5, None, None, None, v, None) for v in (5e17, 5e17)]
-    got = dict(means.may_mean_rain_by_year(spark.createDataFrame(rows, SCHEMA), ordered=False).collect())
-    assert got == {2000: 1.5, 2001: None}
+def test_every_value_counts_in_means_and_totals(spark):
+    # Made-up values: huge ones, two decimals, and means half way between hundredths.
+    years = {2000: (1e18, 2.0), 2001: (5e17, 5e17), 2002: (1.25,), 2003: (0.1, 0.1, 0.1, 0.2), 2004: (-0.1, -0.1, -0.1, -0.2)}
+    rows = [("s", year, 5, None, None, None, v, None) for year, values in years.items() for v in values]
+    obs = spark.createDataFrame([*rows, ("s", 2002, 6, None, None, None, 0.5, None)], SCHEMA)
+    got = dict(means.may_mean_rain_by_year(obs, ordered=False).collect())
+    assert got == {2000: 5e17, 2001: 5e17, 2002: 1.25, 2003: 0.13, 2004: -0.13}
+    totals = {row["year"]: row["total_rain_mm"] for row in climatology.annual_rain_totals_by_station(obs).collect()}
+    assert totals[2002] == 1.75 and totals[2000] == 1e18
