@@ -39,17 +39,19 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[rows[0] : rows[-1]], rows - rows[0]
 
 
-def blocks(batch: pa.RecordBatch, name: str = "text", limit: int = 4_000_000):
-    """Cut a batch into runs of rows of about ``limit`` text bytes, so that
-    the working memory of array code stays bounded; one longer text is a
-    block of its own."""
+def blocks(batch: pa.RecordBatch, name: str = "text", limit: int = 500_000, rows: int = 500):
+    """Cut a batch into runs of at most ``rows`` rows and about ``limit`` text
+    bytes, so that the working memory of array code stays bounded; one longer
+    text is a block of its own."""
     _, offsets = text_buffer(batch.column(name))
     start = 0
     while start < batch.num_rows:
         end = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
-        end = min(max(end, start + 1), batch.num_rows)
+        end = min(max(end, start + 1), start + rows, batch.num_rows)
         yield batch.slice(start, end - start)
         start = end
+    # Other tasks of the executor can use what this one has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(

@@ -9,10 +9,13 @@ hold are removed from all but the first.
 import re
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from station_climate.llm.arrays import blocks
+
 #: Lines whose hashes decide together whether a chunk ends.
 WINDOW = 2
 #: One line in so many ends a chunk, on average.
@@ -56,19 +59,18 @@ def _chunk_rows(documents: DataFrame, text: bool) -> DataFrame:
 
     def cut(batches):
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                some = batch.iloc[start : start + 500]
+            for some in blocks(batch):
                 rows = [
                     (doc_id, number, chunk if text else None)
-                    for doc_id, whole in zip(some["id"], some["text"])
+                    for doc_id, whole in zip(some.column("id").to_pylist(), some.column("text").to_pylist())
                     for number, words, chunk in line_chunks(whole)
                     if words
                 ]
-                out = pd.DataFrame(rows, columns=["id", "chunk", "content"])
-                yield out.astype({"content": "string"})
+                columns = zip(zip(*rows) if rows else [()] * 3, (pa.int64(), pa.int64(), pa.string()))
+                yield pa.RecordBatch.from_arrays([pa.array(*column) for column in columns], ["id", "chunk", "content"])
 
     rows = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    return rows.select(F.col("doc_id").cast("long").alias("id"), "text").mapInPandas(
+    return rows.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(
         cut, "id long, chunk long, content string"
     )
 

@@ -31,7 +31,7 @@ from station_climate.llm.components import connected_components
 from station_climate.session import checkpoint_root
 
 #: A block of documents closes at this many n-grams or documents.
-BLOCK_GRAMS = 3_000_000
+BLOCK_GRAMS = 800_000
 BLOCK_DOCUMENTS = 60_000
 #: Smallest number of hash ranges, and the text bytes for which one more is added.
 RANGES = 512

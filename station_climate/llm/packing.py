@@ -9,9 +9,11 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from station_climate.llm.arrays import blocks
 from station_climate.llm.tokens import read_vocabulary, tokenizer
 from station_climate.session import checkpoint_root
 
@@ -19,10 +21,10 @@ from station_climate.session import checkpoint_root
 SEQUENCE_TOKENS = 2048
 #: Pieces that one task packs together; each such group leaves about one sequence underfull.
 GROUP_PIECES = 16_384
-#: Documents that a task tokenizes at a time.
-TEXTS_AT_ONCE = 500
+#: Bytes of text that a task tokenizes at a time.
+TEXT_BYTES = 2_000_000
 
-PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 
 
 def cut_documents(
@@ -41,20 +43,20 @@ def cut_documents(
     def cut(batches):
         encoder = tokenizer(vocabulary)
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.iloc[at : at + TEXTS_AT_ONCE]
+            for some in blocks(batch, limit=TEXT_BYTES):
                 rows = []
-                for doc_id, ids in zip(some["doc_id"], encoder.encode(some["text"].fillna("").tolist())):
+                texts = some.column("text").fill_null("").to_pylist()
+                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(texts)):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start : start + 4 * capacity]
                         rows.append((doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own)))
-                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-                yield out.astype({"doc_id": "Int64"})
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(zip(*rows), PIECE.values())], list(PIECE)
+                )
 
-    # As text, a null id survives the way into pandas and large ids stay exact.
-    rows = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    return rows.mapInPandas(cut, PIECE)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group: int = GROUP_PIECES) -> DataFrame:

@@ -19,7 +19,7 @@ NUMBERS = "0-9²³¹¼-¾"
 # The word pieces of a lower-case word; merges never cross them.
 PIECES = re.compile(f"[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d|[{NUMBERS}]|[^{LETTERS}{NUMBERS}]+")
 #: Words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 150_000
 
 
 def read_vocabulary(spark: SparkSession, path: str | None = None) -> str:
@@ -48,8 +48,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-        self.whole = Tokenizer.from_str(vocabulary)
-        self.whole.encode_special_tokens = ordinary
+        self.vocabulary, self.ordinary, self.whole = vocabulary, ordinary, None
         bare = json.loads(vocabulary) | {"normalizer": None, "added_tokens": []}
         self.pieces = Tokenizer.from_str(json.dumps(bare))
         self.pieces.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -68,6 +67,15 @@ class WordTokenizer:
             data, edges = ids.tobytes(), [0, *(4 * last + 4).tolist()]
             self.known.update(zip(some, (data[a:b] for a, b in zip(edges, edges[1:]))))
 
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        if texts and self.whole is None:
+            from tokenizers import Tokenizer
+
+            self.whole = Tokenizer.from_str(self.vocabulary)
+            self.whole.encode_special_tokens = self.ordinary
+        found = self.whole.encode_batch_fast(texts, add_special_tokens=False) if texts else []
+        return [np.array(one.ids, "<u4").tobytes() for one in found]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         plain = [PLAIN_TEXT.fullmatch(text) is not None and "<|" not in text for text in texts]
@@ -75,8 +83,7 @@ class WordTokenizer:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self._learn(list(set().union(*words) - self.known.keys()))
-        whole = self.whole.encode_batch_fast([text for text, ok in zip(texts, plain) if not ok], add_special_tokens=False)
-        others = (np.array(one.ids, "<u4").tobytes() for one in whole)
+        others = iter(self._encode_whole([text for text, ok in zip(texts, plain) if not ok]))
         return [b"".join(map(self.known.__getitem__, own)) if ok else next(others) for own, ok in zip(words, plain)]
 
 
