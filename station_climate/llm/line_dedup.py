@@ -1,77 +1,90 @@
 """Remove passages that documents share, found as content-defined runs of lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk of
-lines ends.  The same lines are therefore cut the same way wherever they stand
-in a text, however much is inserted before them.  Chunks that several documents
-hold are removed from all but the first.
+Long lines are first folded after words that a hash chooses.  A rolling hash over the
+hashes of neighbouring lines then decides where a chunk of lines ends.  The same words
+are therefore cut the same way wherever they stand, also in the middle of a line and
+however much is inserted before them.  Chunks that several documents hold are removed
+from all but the first.
 """
 
-import re
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from station_climate.llm.arrays import blocks
+from station_climate.llm.arrays import blocks, mix, text_buffer, word_hashes
 
-#: Lines whose hashes decide together whether a chunk ends.
-WINDOW = 2
-#: One line in so many ends a chunk, on average.
-CHUNK_LINES = 2
-#: A line of so many words is a chunk of its own.
-LONG_LINE = 12
+#: Long lines are folded into lines of so many words, on average.
+LINE_WORDS = 3
 #: A run of repeated chunks with fewer words stays.
 PASSAGE_WORDS = 24
 
-WORD = re.compile(r"\S+")
 
-
-def line_chunks(text: str) -> list[tuple[int, int, str]]:
-    """Cut a text into chunks of whole lines: hash, words and text of each.
-    Joined by line feeds, the chunks are the text."""
-    out, lines, words, recent = [], [], 0, []
-
-    def close():
-        nonlocal lines, words
-        if lines:
-            chunk = "\n".join(lines)
-            out.append((xxhash.xxh3_64_intdigest(chunk.encode()) - 2**63, words, chunk))
-            lines, words = [], 0
-
-    for line in text.split("\n"):
-        length = len(WORD.findall(line))
-        if length >= LONG_LINE:
-            close()
-        lines.append(line)
-        words += length
-        recent = [*recent, xxhash.xxh3_64_intdigest(line.encode())][-WINDOW:]
-        rolling = sum(value * 31**place for place, value in enumerate(reversed(recent)))
-        if length >= LONG_LINE or rolling // 7 % CHUNK_LINES == 0:
-            close()
-    close()
-    return out
+def line_chunks(texts: pa.Array) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Cut every text into chunks of about three lines: hash, words and bytes of each.
+    Joined, the chunks are the text; a text without words has none.  White space around
+    a chunk does not count for its hash."""
+    data, offsets = text_buffer(texts)
+    words, starts, rows = word_hashes(data, offsets)
+    if not len(words):
+        yield from ([] for _ in texts)
+        return
+    # The last word of every line; index -1 is the last word of all.
+    ends = words % np.uint64(LINE_WORDS) == 0
+    ends[np.searchsorted(starts, np.flatnonzero(data == ord("\n"))) - 1] = True
+    openings = np.zeros(len(words), bool)
+    openings[rows[:-1][rows[:-1] < rows[1:]]] = True
+    ends[np.flatnonzero(openings) - 1] = True
+    last = np.flatnonzero(ends)
+    first = np.append(0, last[:-1] + 1)
+    lines = mix(np.add.reduceat(words, first))
+
+    # A chunk ends where the hash of two lines is lower than at both neighbours.
+    opens = openings[first]
+    closes = np.roll(opens, -1)
+    rolling = mix(lines * np.uint64(31) + np.where(opens, np.uint64(0), np.roll(lines, 1)))
+    highest = np.uint64(2**64 - 1)
+    low = rolling < np.where(opens, highest, np.roll(rolling, 1))
+    low &= rolling < np.where(closes, highest, np.roll(rolling, -1))
+    bounds = np.append(0, last[low | closes] + 1)
+
+    begins = starts[bounds[:-1]]
+    sizes = np.diff(bounds).tolist()
+    raw = data.tobytes()
+    places = np.searchsorted(bounds[:-1], rows).tolist()
+    for row, (a, b) in enumerate(zip(places[:-1], places[1:])):
+        edges = [int(offsets[row]), *begins[a + 1 : b].tolist(), int(offsets[row + 1])]
+        chunks = [raw[i:j] for i, j in zip(edges[:-1], edges[1:])] if b > a else []
+        yield [
+            (xxhash.xxh3_64_intdigest(chunk.strip()) - 2**63, size, chunk) for size, chunk in zip(sizes[a:b], chunks)
+        ]
 
 
-def _chunk_rows(documents: DataFrame, text: bool) -> DataFrame:
-    """The chunks of every document, with their text if ``text``."""
+def _chunk_rows(documents: DataFrame, content: bool) -> DataFrame:
+    """The different chunks of every document and how often each stands there, with
+    their bytes if ``content``."""
 
     def cut(batches):
         for batch in batches:
             for some in blocks(batch):
                 rows = [
-                    (doc_id, number, chunk if text else None)
-                    for doc_id, whole in zip(some.column("id").to_pylist(), some.column("text").to_pylist())
-                    for number, words, chunk in line_chunks(whole)
-                    if words
+                    (doc_id, number, places, chunk if content else None)
+                    for doc_id, chunks in zip(some.column("id").to_pylist(), line_chunks(some.column("text")))
+                    for (number, chunk), places in Counter((number, chunk.strip()) for number, _, chunk in chunks).items()
                 ]
-                columns = zip(zip(*rows) if rows else [()] * 3, (pa.int64(), pa.int64(), pa.string()))
-                yield pa.RecordBatch.from_arrays([pa.array(*column) for column in columns], ["id", "chunk", "content"])
+                columns = zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(*column) for column in columns], ["id", "chunk", "places", "content"]
+                )
 
     rows = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     return rows.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(
-        cut, "id long, chunk long, content string"
+        cut, "id long, chunk long, places long, content binary"
     )
 
 
@@ -89,15 +102,15 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     are, and an empty table gives an empty result.
     """
     # Equal bytes are one group; a hash that two different chunks share removes nothing.
-    chunks = _chunk_rows(documents, text=True).groupBy("chunk", "content").agg(
-        F.count("*").alias("places"), F.min("id").alias("keeper")
+    chunks = _chunk_rows(documents, content=True).groupBy("chunk", "content").agg(
+        F.sum("places").alias("places"), F.min("id").alias("keeper")
     )
     repeated = (
         chunks.groupBy("chunk")
         .agg(F.count("*").alias("contents"), F.max("places").alias("places"), F.min("keeper").alias("keeper"))
         .where("contents = 1 and places > 1")
     )
-    found = _chunk_rows(documents, text=False).join(repeated, "chunk")
+    found = _chunk_rows(documents, content=False).join(repeated, "chunk")
     marks = found.groupBy(F.col("id").alias("__id")).agg(
         F.collect_set(F.when(F.col("id") != F.col("keeper"), F.col("chunk"))).alias("__elsewhere"),
         F.collect_set(F.when(F.col("id") == F.col("keeper"), F.col("chunk"))).alias("__here"),
@@ -122,8 +135,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 def _strip(text: str, elsewhere: set[int], here: set[int]) -> tuple[str, int]:
     """A text without its repeated passages, and the number of words taken out."""
     kept, run, run_words, removed, seen = [], [], 0, 0, set()
-    for number, words, chunk in [*line_chunks(text), (None, 0, None)]:
-        if number in elsewhere or number in seen or (run and chunk is not None and not words):
+    (chunks,) = line_chunks(pa.array([text]))
+    for number, words, chunk in [*chunks, (None, 0, b"")]:
+        if number in elsewhere or number in seen:
             run.append(chunk)
             run_words += words
             continue
@@ -132,11 +146,10 @@ def _strip(text: str, elsewhere: set[int], here: set[int]) -> tuple[str, int]:
         else:
             kept += run
         run, run_words = [], 0
-        if chunk is not None:
-            kept.append(chunk)
-            if number in here:
-                seen.add(number)
-    return "\n".join(kept), removed
+        kept.append(chunk)
+        if number in here:
+            seen.add(number)
+    return b"".join(kept).decode(), removed
 
 
 def deduplicated_documents(spark, tables: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import pyarrow as pa
+
 from station_climate.llm.decontamination import benchmark_overlaps, remove_contaminated
 from station_climate.llm.line_dedup import line_chunks, remove_repeated_passages
 
@@ -40,12 +42,27 @@ def test_later_copies_of_a_passage_go(spark):
         assert f"own {k}" in out[k]["text"] and f"The end of {k}." in out[k]["text"]
 
 
+def test_passages_within_lines_go(spark):
+    passage = ". ".join(SENTENCES[:5])
+    own = [" ".join(f"own{k}word{n}" for n in range(40)) for k in range(6)]
+    rows = [(k, f"{own[k]} {passage} {own[k + 3]}") for k in range(3)]
+    out = {row["doc_id"]: row for row in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[0]["text"] == rows[0][1]
+    for k in (1, 2):
+        assert out[k]["text"].startswith(own[k]) and out[k]["text"].endswith(own[k + 3])
+        assert out[k]["removed_words"] >= 35
+        assert len(out[k]["text"].split()) + out[k]["removed_words"] == 140
+
+
 def test_chunks_join_to_the_text_wherever_it_starts():
     text = "\n".join(" ".join(sentence.split()[:5]) for sentence in SENTENCES)
-    chunks = [chunk for _, _, chunk in line_chunks(text)]
-    assert "\n".join(chunks) == text
-    shifted = [chunk for _, _, chunk in line_chunks("one more line\nand another\n" + text)]
-    assert len(set(chunks) & set(shifted)) >= len(chunks) - 2
+    texts = pa.array([" \n" + text + "\n ", None, "one more line\nand another " + text, "", " \t", text])
+    cut = [[chunk for _, _, chunk in chunks] for chunks in line_chunks(texts)]
+    assert [b"".join(chunks).decode() for chunks in cut] == [texts[0].as_py(), "", texts[2].as_py(), "", "", text]
+    stripped = [[chunk.strip() for chunk in chunks] for chunks in cut]
+    assert stripped[0] == stripped[5]
+    assert len(set(stripped[0]) & set(stripped[2])) >= len(stripped[0]) - 2
+    assert [sum(words for _, words, _ in chunks) for chunks in line_chunks(texts)] == [100, 0, 105, 0, 0, 100]
 
 
 def test_dedup_of_odd_rows(odd_documents, no_documents):
