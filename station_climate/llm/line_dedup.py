@@ -66,16 +66,21 @@ def line_chunks(texts: pa.Array) -> Iterator[list[tuple[int, int, bytes]]]:
 
 
 def _chunk_rows(documents: DataFrame, content: bool) -> DataFrame:
-    """The different chunks of every document and how often each stands there, with
-    their bytes if ``content``."""
+    """The different chunks of every document; with ``content`` also their bytes and how
+    often each stands there."""
+
+    def different(chunks):
+        if content:
+            return Counter((number, chunk.strip()) for number, _, chunk in chunks)
+        return dict.fromkeys(((number, None) for number in {number for number, _, _ in chunks}), 1)
 
     def cut(batches):
         for batch in batches:
             for some in blocks(batch):
                 rows = [
-                    (doc_id, number, places, chunk if content else None)
+                    (doc_id, number, places, chunk)
                     for doc_id, chunks in zip(some.column("id").to_pylist(), line_chunks(some.column("text")))
-                    for (number, chunk), places in Counter((number, chunk.strip()) for number, _, chunk in chunks).items()
+                    for (number, chunk), places in different(chunks).items()
                 ]
                 columns = zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))
                 yield pa.RecordBatch.from_arrays(
