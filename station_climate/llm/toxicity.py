@@ -8,6 +8,7 @@ weights is normalised by the length of the text.
 """
 
 import functools
+from collections import Counter
 
 import ahocorasick
 import numpy as np
@@ -28,8 +29,7 @@ EXCEPTIONS = ("trash can", "trash bag", "trash bin", "the trash out", "clown fis
 TRAINING_DOCUMENTS = 20_000
 #: Lengths of word beginnings that may enter the lexicon; shorter words count whole.
 SHORTEST, LONGEST = 4, 10
-#: Entries at most, and the evidence (a log-likelihood ratio) that each needs.
-ENTRIES = 20_000
+#: The evidence (a log-likelihood ratio) that each entry needs.
 EVIDENCE = 18.0
 
 FOLD = {code: " " for code in range(128) if not chr(code).isalpha()}
@@ -85,32 +85,27 @@ def learn(documents: DataFrame, labels: DataFrame) -> tuple[tuple[tuple[str, flo
     # Copies would make the words of one text look telling.
     rows = rows.groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint()
 
-    def count(wanted: frozenset | None):
-        def run(batches):
-            for batch in batches:
-                found = [one for text in batch["text"] for one in _beginnings(text) if wanted is None or one in wanted]
-                yield pd.Series(found, dtype=object).value_counts().rename_axis("entry").reset_index(name="n")
-
-        return run
-
-    def counted(toxic: int, wanted: frozenset | None) -> DataFrame:
-        some = rows.where(F.col("toxic") == toxic).mapInPandas(count(wanted), "entry string, n long")
-        return some.groupBy("entry").agg(F.sum("n").alias("n"))
+    def count(batches):
+        for batch in batches:
+            toxic, clean = Counter(), Counter()
+            for text, label in zip(batch["text"], batch["toxic"]):
+                (toxic if label == 1 else clean).update(_beginnings(text))
+            found = list(toxic.keys() | clean.keys())
+            yield pd.DataFrame({"entry": found, "a": [toxic[one] for one in found], "b": [clean[one] for one in found]})
 
     totals = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
-    often = counted(1, None).where("n >= 3").orderBy(F.desc("n"), "entry").limit(ENTRIES).collect()
-    toxic = {row["entry"]: row["n"] for row in often}
-    clean = {row["entry"]: row["n"] for row in counted(0, frozenset(toxic)).collect()} if toxic else {}
+    telling = []
+    if bad and good:
+        counts = rows.mapInPandas(count, "entry string, a long, b long").groupBy("entry").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+        a, b, share = F.col("a"), F.col("b"), bad / (bad + good)
+        surplus = a * F.log(a / ((a + b) * share)) + F.when(b > 0, b * F.log(b / ((a + b) * (1 - share)))).otherwise(0.0)
+        telling = counts.where((a > 4 * b) & (2 * surplus >= EVIDENCE)).collect()
     lexicon: dict[str, float] = {}
-    for entry in sorted(toxic, key=len):
-        a, b = toxic[entry], clean.get(entry, 0)
-        expected = (a + b) * bad / (bad + good)
-        evidence = 2 * (a * np.log(a / expected) + (b * np.log(b / (a + b - expected)) if b else 0))
-        weight = np.log((a + 0.5) / (bad + 1)) - np.log((b + 0.5) / (good + 1))
+    for entry, a, b in sorted(telling, key=lambda row: len(row["entry"])):
         # The shortest telling beginning stands for all words that share it.
-        known = any(entry[:size] in lexicon for size in range(SHORTEST, len(entry)))
-        if a > 4 * b and evidence >= EVIDENCE and not known:
+        if not any(entry[:size] in lexicon for size in range(SHORTEST, len(entry))):
+            weight = np.log((a + 0.5) / (bad + 1)) - np.log((b + 0.5) / (good + 1))
             lexicon[entry] = round(float(weight), 3)
     entries = tuple(sorted(lexicon.items()))
 

@@ -37,6 +37,16 @@ def test_toxicity_sees_through_disguise(spark):
     assert score == [True, True, True, False, False, False]
 
 
+def test_toxicity_learns_a_rare_insult_among_many_frequent_words(spark):
+    """A made-up insult in fewer toxic texts than over 20,000 harmless word beginnings."""
+    letters = np.random.default_rng(5).choice(list("bcdfghjkmn"), (4000, 10))
+    harmless = " ".join(map("".join, letters))
+    texts = [(k, f"{harmless} {'vilegrub' if k < 15 else 'walk'} {'x' * k}") for k in range(80)]
+    labels = spark.createDataFrame([(k, int(k < 40)) for k in range(80)], "doc_id long, toxic int")
+    entries = toxicity.learn(spark.createDataFrame(texts, "doc_id long, text string"), labels)[0]
+    assert [entry for entry, _ in entries] == [toxicity.fold("vile").strip()]
+
+
 def test_exception_phrases_spare_a_word():
     lexicon = ((toxicity.fold("trash").strip(), 3.0),)
     assert toxicity.lexicon_density("what trash", lexicon) > 0
