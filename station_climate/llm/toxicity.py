@@ -3,11 +3,13 @@
 Letters that look alike, and digits and signs used as letters, are folded into one
 before matching.  The lexicon holds the beginnings of words that labelled toxic
 documents have and others don't, each with a weight.  An Aho-Corasick automaton finds
-all of them in one pass, leaves out those inside an exception phrase, and the sum of
-weights is normalised by the length of the text.
+all of them in one pass, leaves out those inside an exception phrase, and their joint
+weight is normalised by the length of the text.
 """
 
 import functools
+import re
+import unicodedata
 from collections import Counter
 
 import ahocorasick
@@ -33,17 +35,22 @@ SHORTEST, LONGEST = 4, 10
 EVIDENCE = 18.0
 
 FOLD = {code: " " for code in range(128) if not chr(code).isalpha()}
+FOLD |= {code: " " for code in range(128, 0x10000) if unicodedata.category(chr(code))[0] in "PZ"}
 FOLD |= {ord(char): letter for letter, chars in LOOKALIKES.items() for char in chars}
+#: Exclamation marks that end a word are no letters.
+EXCLAIMED = re.compile(r"!+(?![\w@$|])")
 
 
 def fold(text: str) -> str:
-    """Lower-case text with look-alikes folded and ASCII punctuation as spaces."""
-    return f" {text.lower().translate(FOLD)} "
+    """Lower-case text with look-alikes folded and punctuation as spaces."""
+    return f" {EXCLAIMED.sub(' ', text.lower()).translate(FOLD)} "
 
 
 def _beginnings(text: str) -> set[str]:
-    words = {word[:LONGEST] for word in fold(text).split() if len(word) >= SHORTEST}
-    return {word[:size] for word in words for size in range(SHORTEST, len(word) + 1)}
+    """What may enter the lexicon; the space behind a short word makes it match whole."""
+    words = {word[:LONGEST] for word in fold(text).split()}
+    short = {f"{word} " for word in words if len(word) < SHORTEST}
+    return short | {word[:size] for word in words for size in range(SHORTEST, len(word) + 1)}
 
 
 @functools.lru_cache(maxsize=2)
@@ -58,15 +65,19 @@ def _automaton(lexicon: tuple[tuple[str, float], ...], exceptions: tuple[str, ..
 
 
 def lexicon_density(text: str, lexicon: tuple[tuple[str, float], ...], exceptions: tuple[str, ...] = EXCEPTIONS) -> float:
-    """The weights of all lexicon words in a text, normalised by its length."""
+    """The weights of all lexicon words in a text, normalised by its length.
+
+    They add up as squares, so that an insult tells nearly as much alone as among the
+    harmless words that came with it in the training documents.
+    """
     folded = fold(text)
     if not lexicon:
         return 0.0
     hits, spared = [], []
     for end, (size, weight) in _automaton(lexicon, exceptions).iter(folded):
         (spared if weight is None else hits).append((end - size + 1, end, weight))
-    total = sum(w for start, end, w in hits if not any(a <= start and end <= b for a, b, _ in spared))
-    return total / np.log2(8 + folded.count(" "))
+    total = sum(w * w for start, end, w in hits if not any(a <= start and end <= b for a, b, _ in spared))
+    return np.sqrt(total) / np.log2(8 + folded.count(" "))
 
 
 def learn(documents: DataFrame, labels: DataFrame) -> tuple[tuple[tuple[str, float], ...], float, float]:

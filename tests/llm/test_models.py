@@ -47,6 +47,16 @@ def test_toxicity_learns_a_rare_insult_among_many_frequent_words(spark):
     assert [entry for entry, _ in entries] == [toxicity.fold("vile").strip()]
 
 
+def test_short_insults_count_as_whole_words(spark):
+    """Made-up insults of two and three letters."""
+    texts = [(k, f"you {('gry', 'zq')[k % 8 == 0]}, number {'x' * k}" if k % 4 == 0 else f"you walk, number {'x' * k}") for k in range(200)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)], "doc_id long, toxic int")
+    entries = toxicity.learn(spark.createDataFrame(texts, "doc_id long, text string"), labels)[0]
+    assert [entry for entry, _ in entries] == ["gry ", "zq "]
+    assert all(toxicity.lexicon_density(text, entries) > 0 for text in ("gry", "you zq!", "“Gry”", "a gry… b"))
+    assert all(toxicity.lexicon_density(text, entries) == 0 for text in ("gryphon", "angry", "zqa", ""))
+
+
 def test_exception_phrases_spare_a_word():
     lexicon = ((toxicity.fold("trash").strip(), 3.0),)
     assert toxicity.lexicon_density("what trash", lexicon) > 0
