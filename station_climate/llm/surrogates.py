@@ -81,11 +81,13 @@ def _surrogate(values: DataFrame, key: str) -> DataFrame:
     rows = values.withColumn("seed", seed).withColumn("number", _same_shape(core, F.col("seed")))
     seed = F.col("seed")
     people = []
-    for (who, script), names in FIRST_NAMES.items():
-        last = F.initcap(F.concat(*[_pick(seed, f"{script}{k}", SYLLABLES[script]) for k in range(6)]))
-        full = F.when(core.contains(" "), F.concat(_pick(seed, "name", names), F.lit(" "), last)).otherwise(last)
+    for script, parts in SYLLABLES.items():
+        made_up = [_pick(seed, f"{script}{k}", parts) for k in range(6)]
         written = core.rlike(r"\p{IsCyrillic}") if script == "cyrillic" else ~core.rlike(r"\p{IsCyrillic}")
-        people.append(((kind == who) & written, full))
+        people.append(((kind == "surname") & written, F.concat(*made_up)))
+        for who in ("woman", "man"):
+            first = F.lower(_pick(seed, "name", FIRST_NAMES[who, script]))
+            people.append(((kind == who) & written, F.concat(first, *made_up[:4])))
     address = F.concat_ws(".", F.lit("10"), *[_number(seed, part, 256).cast("string") for part in "abc"])
     mail = F.concat(
         F.substring(seed, 1, 12), F.lit("@example."), F.when(core.rlike("[.]org$"), F.lit("org")).otherwise(F.lit("com"))
@@ -112,6 +114,10 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
         table = checked.where("not again").drop("again").unionByName(_surrogate(more, key)).checkpoint()
 
 
+def _in_case_of(name: Column, original: Column) -> Column:
+    return F.when(original == F.upper(original), F.upper(name)).otherwise(F.initcap(name))
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """The documents with a surrogate for every detected entity in ``text``, and the
     number of them as ``replaced``.
@@ -121,6 +127,10 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     table gives an empty result.  Values count as equal without their punctuation and
     case, so one phone number in two notations keeps one identity; each occurrence
     keeps its own notation.
+
+    People are found by their title.  First name and surname have a surrogate each, so
+    "Mr Smith" and "Mr John Smith" stay one person, and wherever either name stands in
+    the same text with a capital letter, it is replaced, too.
     """
     checkpoint_root(documents.sparkSession)
     columns = [name for name in documents.columns if name != "replaced"]
@@ -142,7 +152,13 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     plain = F.lower(F.regexp_replace("value", r"[^\p{L}\p{N}]", ""))
     core = F.when(person | F.col("kind").isin("email", "address"), F.lower("value")).otherwise(plain)
     entities = entities.withColumns({"before": part(1), "value": part(2)}).withColumn("core", core).checkpoint()
-    named = entities.join(distinct_surrogates(entities.select("kind", "core"), key), ["kind", "core"])
+    words = F.split("value", " ")
+    names = entities.where(person).select("entity", "before", "kind", F.size(words).alias("n"), F.posexplode(words).alias("nth", "name"))
+    names = names.withColumns({"kind": F.when(F.col("nth") == F.col("n") - 1, "surname").otherwise(F.col("kind")), "core": F.lower("name")})
+    entities = entities.where(~person)
+    made = distinct_surrogates(entities.select("kind", "core").unionByName(names.select("kind", "core")), key).checkpoint()
+    named = entities.join(made, ["kind", "core"])
+    names = names.join(made, ["kind", "core"])
 
     def write(char: Column, place: Column) -> Column:
         # The sign of the surrogate that takes this place, in the case of the original.
@@ -150,14 +166,35 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         new = F.substring(F.col("surrogate"), done, F.lit(1))
         return F.when(~char.rlike(r"[\p{L}\p{N}]"), char).when(char.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
-    free = person | F.col("kind").isin("email", "address")
+    free = F.col("kind").isin("email", "address")
     shaped = F.array_join(F.transform(F.split("value", "(?!^)(?!$)"), write), "")
     named = named.select("entity", F.concat("before", F.when(free, F.col("surrogate")).otherwise(shaped)).alias("new"))
+    full = F.sort_array(F.collect_list(F.struct("nth", _in_case_of(F.col("surrogate"), F.col("name")).alias("new"))))
+    people = names.groupBy("entity", "before").agg(full.alias("full"))
+    named = named.unionByName(people.select("entity", F.concat("before", F.array_join("full.new", " ")).alias("new")))
+
+    # The names that each text gives with a title; one that is both is taken as a surname.
+    known = places.join(names.select("entity", "kind", "core", "surrogate"), "entity").groupBy("__text", "core")
+    known = known.agg(F.max_by("surrogate", F.struct(F.col("kind") == "surname", "kind")).alias("surrogate"))
+    known = known.groupBy("__text").agg(F.map_from_entries(F.collect_list(F.struct("core", "surrogate"))).alias("__names"))
+
+    def surrogate_name(word: Column) -> Column:
+        return F.when(word.rlike(r"^\p{Lu}"), F.try_element_at(F.col("__names"), F.lower(word)))
+
+    def split_words(text: Column) -> Column:
+        return F.split(text, r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})", -1)
+
+    def rename(text: Column) -> Column:
+        return F.array_join(F.transform(split_words(text), lambda word: F.coalesce(_in_case_of(surrogate_name(word), word), word)), "")
 
     lists = places.join(named, "entity").groupBy("__text").agg(F.sort_array(F.collect_list(F.struct("place", "new"))).alias("__new"))
-    between = F.split("text", ENTITY, -1)
-    text = F.array_join(F.zip_with(between, F.col("__new.new"), lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
-    changed = held.join(lists, "__text").withColumns({"replaced": F.size("__new"), "text": text})
+    changed = held.join(lists, "__text").join(known, "__text", "left").withColumn("__kept", F.split("text", ENTITY, -1))
+    people = F.col("__names").isNotNull()
+    bare = F.flatten(F.transform("__kept", split_words))
+    bare = F.when(people, F.size(F.filter(bare, lambda word: surrogate_name(word).isNotNull()))).otherwise(0)
+    kept = F.when(people, F.transform("__kept", rename)).otherwise(F.col("__kept"))
+    text = F.array_join(F.zip_with(kept, F.col("__new.new"), lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
+    changed = changed.withColumns({"replaced": F.size("__new") + bare, "text": text})
     same = rows.where(F.size("__found") == 0).withColumn("replaced", F.lit(0))
     return same.select(*columns, "replaced").unionByName(changed.select(*columns, "replaced"))
 

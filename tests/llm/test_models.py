@@ -108,6 +108,28 @@ def test_surrogates_keep_identity_and_notation(spark, odd_documents, no_document
     assert replace_personal_data(no_documents, "k").count() == 0
 
 
+def test_surrogates_keep_people_together(spark):
+    """All names are made up for this test."""
+    rows = [
+        (1, "Smith wrote. Mr John Smith came with Mrs Ann Smith. Smith's hat, SMITH and John left; a smith and Smithson stayed."),
+        (2, "Mr Smith met Mr James Smith."),
+        (3, "Smith and John are not named with a title here, but Mr Doe is."),
+    ]
+    out = replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
+    text, count = ({row["doc_id"]: row[name] for row in out} for name in ("text", "replaced"))
+    surname = text[1].split()[0]
+    john, ann = text[1].split()[3], text[1].split()[8]
+    assert text[1] == (
+        f"{surname} wrote. Mr {john} {surname} came with Mrs {ann} {surname}. "
+        f"{surname}'s hat, {surname.upper()} and {john} left; a smith and Smithson stayed."
+    )
+    james = text[2].split()[4]
+    assert text[2] == f"Mr {surname} met Mr {james} {surname}."
+    assert len({surname, john, ann, james, "Smith", "John", "Ann", "James"}) == 8
+    assert text[3].startswith("Smith and John are") and "Doe" not in text[3]
+    assert count == {1: 6, 2: 2, 3: 1}
+
+
 def test_token_counts_across_blocks(spark, workdir):
     rng = np.random.default_rng(3)
     files, expected = [], set()
