@@ -15,16 +15,28 @@ from station_climate.session import checkpoint_root
 
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|господин"
+# Phone numbers without a country code: digits in groups, behind an area code in brackets
+# or with a leading 0, or grouped 3-3-4.  Two years are no number, nor is one in brackets
+# an area code.  A 0 or 1 to dial first stays, as the country code does.
+SUBSCRIBER = (
+    r"(?!(?:19|20)\d\d[ .-](?:19|20)\d\d(?!\d))"
+    r"(?:\d{3,4}[ .-]?\d{3,4}|\d{2,3}(?:[ .-]\d{2,3}){2,3})"
+)
+FRENCH = r"[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})"
+START, END = r"(?<![\w+])(?<!\d[.,-])", r"(?!\w|[.-]\d)"
 # Kinds of entities: what stays in front of the value, and the value.  The order is that
 # of trial; every pattern starts where a word starts and can't backtrack far.
 KINDS = {
     "email": ("", r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"),
     "secret": (r"(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?", r"[A-Za-z0-9+/_-]{8,}+"),
     "key": ("AKIA", r"[A-Z0-9]{16}(?![A-Z0-9])"),
-    "phone": (r"(?<![\w+])\+\d{1,3}", r"[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){1,3}(?!\d)"),
+    "phone": (r"(?<![\w+])\+\d{1,3}(?: ?\(0\))?", r"[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){1,3}(?!\d)"),
     "address": ("", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"),
     "card": ("", r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"),
     "number": ("", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
+    "phone, brackets": (rf"{START}(?:1[ .-]?)?\((?!(?:19|20)\d\d\))0?", rf"\d{{2,4}}\)[ .-]?{SUBSCRIBER}{END}"),
+    "phone, 0": (f"{START}0", rf"(?:\d{{2,4}}(?: ?[/-] ?|[ .]){SUBSCRIBER}|[1-9] \d{{3,4}} \d{{4}}|{FRENCH}){END}"),
+    "phone, grouped": (rf"{START}(?:1[ .-])?", rf"\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}{END}"),
     "woman": (rf"(?<!\w)(?:{FEMALE})\.? ", r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"),
     "man": (rf"(?<!\w)(?:{MALE})\.? ", r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"),
 }
@@ -151,7 +163,9 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     person = F.col("kind").isin("woman", "man")
     plain = F.lower(F.regexp_replace("value", r"[^\p{L}\p{N}]", ""))
     core = F.when(person | F.col("kind").isin("email", "address"), F.lower("value")).otherwise(plain)
-    entities = entities.withColumns({"before": part(1), "value": part(2)}).withColumn("core", core).checkpoint()
+    entities = entities.withColumns({"before": part(1), "value": part(2)}).withColumn("core", core)
+    # The same number has one identity with and without its country code.
+    entities = entities.withColumn("kind", F.substring_index("kind", ",", 1)).checkpoint()
     words = F.split("value", " ")
     names = entities.where(person).select("entity", "before", "kind", F.size(words).alias("n"), F.posexplode(words).alias("nth", "name"))
     names = names.withColumns({"kind": F.when(F.col("nth") == F.col("n") - 1, "surname").otherwise(F.col("kind")), "core": F.lower("name")})

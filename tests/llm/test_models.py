@@ -130,6 +130,24 @@ def test_surrogates_keep_people_together(spark):
     assert count == {1: 6, 2: 2, 3: 1}
 
 
+def test_surrogates_for_national_phone_numbers(spark):
+    """All numbers are made up for this test."""
+    phones = [
+        "(212) 555-0123", "212-555-0123", "212.555.0123", "212 555 0123", "1-212-555-0123", "+1 212 555 0123", "020 7946 0958",
+        "(020) 7946 0958", "+44 (0)20 7946 0958", "+44 20 7946 0958", "07700 900123", "030/1234567", "01 23 45 67 89", "02 5550 1234",
+    ]
+    others = [
+        "2024-01-02", "01-02-2003", "01.02.2003 12:30", "01-02-03 12:30", "12/31/1999", "12 (1998) 123-145", "1998-2003", "(12) 1998-2003",
+        "1,234,567.89", "1 234 567", "1234567890", "0.123 456 789", "3.14159", "10:30-12:45", "100 200 300", "Version 2.0.1", "0-306-40615-2",
+    ]
+    rows = [(k, f"Call {text}, 24 hours.") for k, text in enumerate(phones + others)]
+    out = dict(replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").select("doc_id", "text").collect())
+    assert [text for k, text in rows[len(phones) :] if out[k] != text] == []
+    assert [text for k, text in rows[: len(phones)] if text.split(",")[0][-4:] in out[k]] == []
+    digits = ["".join(filter(str.isdigit, out[k].removesuffix(", 24 hours."))) for k in range(len(phones))]
+    assert len({number[-10:] for number in digits[:6]}) == 1 and len({number[-9:] for number in digits[6:10]}) == 1
+
+
 def test_token_counts_across_blocks(spark, workdir):
     rng = np.random.default_rng(3)
     files, expected = [], set()
