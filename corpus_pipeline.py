@@ -30,10 +30,24 @@ def remove_shared_passages(spark: SparkSession, documents: DataFrame, tables: st
 
 
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    classes = jaccard_classes(documents)
-    copies = classes.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    """Keep one row of each group of near copies, that with the smallest id.
+
+    Rows are told apart by a hash of id and text, as ids may be missing or repeated.
+    Only rows that agree in both share it, apart from rare collisions, which at worst
+    leave a copy in.
+    """
+    keyed = documents.withColumn("__row", F.xxhash64("doc_id", "text"))
+    classes = jaccard_classes(keyed.select(F.col("__row").alias("doc_id"), "text")).where("n_shingles > 0")
+    rows = classes.groupBy(F.col("doc_id").alias("__row")).agg(F.min("component_id").alias("group"), F.count("*").alias("n")).checkpoint()
+    ids = keyed.groupBy("__row").agg(F.min("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "__row"))
+    kept = rows.join(ids, "__row").groupBy("group").agg(first.alias("first")).select("first.__row")
+    rest = keyed.join(rows.select("__row").join(kept, "__row", "left_anti"), "__row", "left_anti")
+    repeated = rows.where("n > 1").select("__row")
+    if not repeated.isEmpty():
+        once = rest.join(repeated, "__row", "left_anti")
+        rest = once.unionByName(rest.join(repeated, "__row", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return rest.select(*documents.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
