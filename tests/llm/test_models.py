@@ -75,6 +75,16 @@ def test_fingerprints_of_edited_texts():
     assert fingerprints.overlap(a, empty) == 0 and fingerprints.overlap(empty, none) == 1
 
 
+def test_fingerprints_of_short_edited_texts():
+    """Made-up texts of 80 to 190 bytes whose second half is replaced."""
+    rng = np.random.default_rng(2)
+    texts = ["".join(rng.choice(list("abcdefghij   "), size)) for size in rng.integers(80, 190, 200)]
+    edited = [one[: len(one) // 2 + 10] + other[:60] for one, other in zip(texts, texts[1:] + texts[:1])]
+    marks, others = (fingerprints.digest(pa.array(some, pa.string())) for some in (texts, edited))
+    assert min(map(fingerprints.overlap, marks, others)) > 0
+    assert np.mean([fingerprints.overlap(a, b) for a, b in zip(marks, marks[1:])]) < 0.05
+
+
 def test_models_on_odd_rows(spark, odd_documents, no_documents):
     scored = quality.score_quality(odd_documents)
     assert {row["quality"] for row in scored.where("text is null or doc_id in (4, 5)").collect()} == {0.0}
