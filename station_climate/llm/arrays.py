@@ -26,6 +26,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint64(31))
 
 
+def places_of_runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``starts[k], starts[k] + 1, ...`` of all runs, one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the row offsets into them; a
     null is an empty text."""

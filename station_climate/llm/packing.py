@@ -21,8 +21,8 @@ from station_climate.session import checkpoint_root
 SEQUENCE_TOKENS = 2048
 #: Pieces that one task packs together; each such group leaves about one sequence underfull.
 GROUP_PIECES = 16_384
-#: Bytes of text that a task tokenizes at a time.
-TEXT_BYTES = 2_000_000
+#: Bytes of text that a task tokenizes at a time; words that repeat there are encoded once.
+TEXT_BYTES = 8_000_000
 
 PIECE = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 
@@ -43,7 +43,7 @@ def cut_documents(
     def cut(batches):
         encoder = tokenizer(vocabulary)
         for batch in batches:
-            for some in blocks(batch, limit=TEXT_BYTES):
+            for some in blocks(batch, limit=TEXT_BYTES, rows=10_000):
                 rows = []
                 texts = some.column("text").fill_null("").to_pylist()
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(texts)):
