@@ -21,14 +21,20 @@ def parse_decimal(col: Column) -> Column:
 EXACT_LIMIT = 1e8
 
 
+def tenths_and_rest(col: Column) -> dict[str, Column]:
+    """A measure in two parts, one of them null: ``tenths`` as whole number if it has
+    one decimal, else ``rest``."""
+    one_decimal = (F.round(col * 10) / 10 == col) & (F.abs(col) < EXACT_LIMIT)
+    return {
+        "tenths": F.when(one_decimal, F.round(col * 10).cast("bigint")),
+        "rest": F.when(~one_decimal, col.cast("double")),
+    }
+
+
 def exact_sum(col: Column) -> Column:
     """Sum of a measure in two parts: ``tenths`` adds the values that have one
     decimal, exactly and in any order; ``rest`` adds all others as doubles."""
-    one_decimal = (F.round(col * 10) / 10 == col) & (F.abs(col) < EXACT_LIMIT)
-    return F.struct(
-        F.sum(F.when(one_decimal, F.round(col * 10).cast("bigint"))).alias("tenths"),
-        F.sum(F.when(~one_decimal, col.cast("double"))).alias("rest"),
-    )
+    return F.struct(*[F.sum(part).alias(name) for name, part in tenths_and_rest(col).items()])
 
 
 def total(sums: Column) -> Column:

@@ -11,19 +11,27 @@ from station_climate.operators import (
     approx,
     cleaning,
     climatology,
+    drought,
     extremes,
     fetch_audit,
+    gridding,
+    history,
+    homogeneity,
     means,
+    merge,
     modeling,
     quality,
     ranking,
     reconcile,
+    stations,
+    trends,
 )
 from station_climate.plans import pipeline, reports
 from station_climate.schema import OBSERVATION_SCHEMA
 from station_climate.session import scratch_path
 from station_climate.sinks import csv_reports
 from station_climate.sinks.files import write_parquet
+from station_climate.sinks.tables import VersionedTable
 from station_climate.sources import documents, roster
 from station_climate.sources.tables import read_table, split_sized_partitions
 
@@ -407,7 +415,7 @@ def station_climate_clusters(spark, tables_dir):
 
 def station_series_breakpoints(spark, tables_dir):
     """Breaks in station series found with a relative homogeneity test."""
-    return modeling.station_series_breakpoints(_obs(spark, tables_dir))
+    return homogeneity.station_series_breakpoints(_obs(spark, tables_dir))
 
 
 def frost_days_by_station_year(spark, tables_dir):
@@ -418,3 +426,61 @@ def frost_days_by_station_year(spark, tables_dir):
 def annual_temperature_anomalies_by_year(spark, tables_dir):
     """The network's yearly temperature departure from station normals."""
     return climatology.annual_temperature_anomalies_by_year(_obs(spark, tables_dir))
+
+
+def homogenized_station_series(spark, tables_dir):
+    """Temperatures and rainfall adjusted at the breaks of their station's series."""
+    return homogeneity.homogenized_station_series(_obs(spark, tables_dir))
+
+
+def station_temperature_trends(spark, tables_dir):
+    """How fast each station warms, and whether that is significant."""
+    return trends.station_temperature_trends(_obs(spark, tables_dir))
+
+
+def standardized_rain_index(spark, tables_dir):
+    """How dry or wet the last three months were for the station and season."""
+    return drought.standardized_rain_index(_obs(spark, tables_dir))
+
+
+def drought_episodes(spark, tables_dir):
+    """Every drought of each station with its length, depth and severity."""
+    return drought.drought_episodes(drought.standardized_rain_index(_obs(spark, tables_dir)))
+
+
+# Stations, their history and the map grid.
+
+
+def station_catalogue(spark, tables_dir):
+    """Coordinates, elevation and closure of each station, from its current document."""
+    return stations.station_catalogue(_doc_lines(spark, tables_dir))
+
+
+def observation_history(spark, tables_dir):
+    """Every published value with the time in which it was current, written out."""
+    out = scratch_path(spark, "observation-history")
+    write_parquet(history.observation_history(_doc_lines(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def gridded_monthly_climate(spark, tables_dir):
+    """The current observations on half-degree cells, written out; stations without
+    usable coordinates are set aside."""
+    lines = _doc_lines(spark, tables_dir)
+    catalogue = gridding.has_coordinates(stations.station_catalogue(lines))
+    write_parquet(catalogue.where("not usable"), scratch_path(spark, "stations-without-coordinates"))
+    obs = cleaning.parse_observation_lines(documents.current_document_lines(lines))
+    out = scratch_path(spark, "climate-grid")
+    write_parquet(gridding.gridded_monthly_climate(catalogue, obs), out)
+    return spark.read.parquet(out)
+
+
+def expire_archive_versions(spark, tables_dir, keep=2):
+    """An archive of three versions (previous release, current one, both merged) of which
+    only the newest stay in storage."""
+    archive = VersionedTable(spark, scratch_path(spark, "observation-archive"))
+    archive.commit(_prev(spark, tables_dir), 1)
+    archive.commit(_obs(spark, tables_dir), 2)
+    archive.commit(merge.upsert_by_key(archive.read(1), archive.read(2)), 3)
+    archive.expire(keep)
+    return archive.describe_versions()

@@ -102,7 +102,8 @@ def write_report_run(
     def materialize(df: DataFrame, name: str) -> DataFrame:
         path = scratch_path(spark, name)
         scratch.append(path)
-        write_parquet(df, path)
+        with fs.making(path):
+            write_parquet(df, path)
         return spark.read.parquet(path)
 
     try:
@@ -137,7 +138,8 @@ def fetched_report_run(
     check_writable(spark, output_root, mode)
     landed = scratch_path(spark, "fetched-lines")
     try:
-        write_parquet(fetch_station_lines(manifest, url_template), landed)
+        with fs.making(landed):
+            write_parquet(fetch_station_lines(manifest, url_template), landed)
         observations = extract_from_lines(spark.read.parquet(landed))
         return write_report_run(observations, output_root, month, mode)
     finally:

@@ -8,7 +8,7 @@ per-year sums for the chosen month.  Both are small (one row per station or
 per year) and are written once before the reports read them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from station_climate.functions.numbers import exact_sum, rounded_mean
@@ -128,12 +128,87 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def station_year_statistics(obs: DataFrame, month: int) -> DataFrame:
+    """What all reports but the extreme months need, with one row per station and year."""
+    chosen = F.col("month") == month
+    rain, sun = F.when(chosen, F.col("rain_mm")), F.when(chosen, F.col("sun_hours"))
+    return obs.groupBy("station", "year").agg(
+        F.count("*").alias("n_records"),
+        F.max("rain_mm").alias("max_rain_mm"),
+        F.max("sun_hours").alias("max_sun_hours"),
+        F.min("rain_mm").alias("min_rain_mm"),
+        F.count(F.when(chosen, 1)).alias("n_month"),
+        exact_sum(rain).alias("rain_sum"),
+        F.count(rain).alias("n_rain"),
+        exact_sum(sun).alias("sun_sum"),
+        F.count(sun).alias("n_sun"),
+    )
+
+
+def _report_rows(df: DataFrame, station: str | None, year: str | None, month: str | None, reports: dict) -> DataFrame:
+    """Each row of ``df`` in those ``reports`` (name to condition and value) that it meets."""
+    keys = [
+        (F.col(name) if name else F.lit(None)).cast(kind).alias(alias)
+        for name, kind, alias in ((station, "string", "station"), (year, "int", "year"), (month, "int", "month"))
+    ]
+    entries = [
+        F.when(holds, F.struct(F.lit(name).alias("report"), value.cast("double").alias("value")))
+        for name, (holds, value) in reports.items()
+    ]
+    rows = df.select(*keys, F.explode(F.array_compact(F.array(*entries))).alias("entry"))
+    return rows.select("entry.report", "station", "year", "month", "entry.value")
+
+
 def stacked_report_suite(obs: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
-    """All reports stacked.  The two small intermediates are written first, so the
-    observations are read once for each of them and once per extreme-month report."""
-    stats = materialize(station_statistics(obs), "station-statistics")
-    sums = materialize(year_sums(obs, month), "year-sums")
-    return stack_reports(report_suite(obs, month, stats, sums, ordered=False))
+    """All reports stacked, as ``stack_reports`` gives them, in two passes over the
+    observations.
+
+    The first writes one row per station and year, from which the rankings and the yearly
+    means follow.  The second finds the driest and the sunniest months together.
+    """
+    base = materialize(station_year_statistics(obs, month), "station-year-statistics")
+    stats = base.groupBy("station").agg(
+        F.sum("n_records").alias("n_records"), F.max("max_rain_mm").alias("max_rain_mm"),
+        F.max("max_sun_hours").alias("max_sun_hours"), F.min("min_rain_mm").alias("min_rain_mm"),
+    )
+    every = F.lit(True)
+    rankings = {
+        "stations_by_record_count": (every, F.col("n_records")),
+        "stations_by_max_rain": (every, F.col("max_rain_mm")),
+        "stations_by_max_sun": (every, F.col("max_sun_hours")),
+    }
+    months = {
+        "driest_month_per_station": (F.col("rain_mm") == F.col("min_rain_mm"), F.col("rain_mm")),
+        "sunniest_month_per_station": (F.col("sun_hours") == F.col("max_sun_hours"), F.col("sun_hours")),
+    }
+    extreme = F.greatest(*[F.coalesce(holds, F.lit(False)) for holds, _ in months.values()])
+    rows = obs.select("station", "year", "month", "rain_mm", "sun_hours")
+    at_extremes = rows.join(stats.select("station", "min_rain_mm", "max_sun_hours"), "station").where(extreme)
+
+    def added(name: str) -> Column:
+        return F.struct(F.sum(f"{name}.tenths").alias("tenths"), F.sum(f"{name}.rest").alias("rest"))
+
+    sums = base.where("n_month > 0").groupBy("year").agg(
+        added("rain_sum").alias("rain_sum"), F.sum("n_rain").alias("n_rain"), added("sun_sum").alias("sun_sum"), F.sum("n_sun").alias("n_sun")
+    )
+    means = sums.select(
+        "year", "n_sun", rounded_mean(F.col("rain_sum"), F.col("n_rain")).alias("rain"), rounded_mean(F.col("sun_sum"), F.col("n_sun")).alias("sun")
+    )
+    # One row per year, so all of them can meet.
+    years = Window.partitionBy(F.lit(0))
+    means = means.select("*", *[f(c).over(years).alias(f"{f.__name__}_{c}") for f in (F.max, F.min) for c in ("rain", "sun")])
+    rain, sun = F.col("rain"), F.col("sun")
+    yearly = {
+        "may_mean_rain_by_year": (every, rain),
+        "may_mean_sun_by_year": (F.col("n_sun") > 0, sun),
+        "wettest_may_year": (rain == F.col("max_rain"), rain),
+        "driest_may_year": (rain == F.col("min_rain"), rain),
+        "sunniest_may_year": (sun == F.col("max_sun"), sun),
+        "dullest_may_year": (sun == F.col("min_sun"), sun),
+    }
+    stacked = _report_rows(stats, "station", None, None, rankings)
+    stacked = stacked.unionByName(_report_rows(at_extremes, "station", "year", "month", months))
+    return stacked.unionByName(_report_rows(means, None, "year", None, yearly))
 
 
 # Reference SQL (DuckDB): the eleven reports stacked, over any relation with

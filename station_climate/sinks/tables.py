@@ -7,15 +7,21 @@ version never touches older data, so a table can be rebuilt from itself
 (an upsert that reads the target and replaces it), a stopped job leaves the
 previous version current, and a repeated commit of the same sequence is
 detected and skipped.
+
+Old versions are expired in two steps.  Their log entries are renamed first, so that no
+reader finds them, and then their data is deleted.  A stop in between leaves data without
+a reader, which the next expiry deletes.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from station_climate.sources import fs
 
 COMMITS = "_commits"
+EXPIRED = ".expired"
 
 
 class VersionedTable:
@@ -35,7 +41,9 @@ class VersionedTable:
         return seqs[-1] if seqs else None
 
     def is_committed(self, sequence: int) -> bool:
-        return fs.exists(self.spark, f"{self._commit_dir()}/{sequence:012d}")
+        """Whether the version was committed, even if it has expired since."""
+        marker = f"{self._commit_dir()}/{sequence:012d}"
+        return fs.exists(self.spark, marker) or fs.exists(self.spark, marker + EXPIRED)
 
     def data_path(self, sequence: int | None = None) -> str | None:
         if sequence is None:
@@ -66,13 +74,48 @@ class VersionedTable:
         if self.is_committed(sequence):
             return sequence
         name = f"data-{sequence:012d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
         marker = f"{self._commit_dir()}/{sequence:012d}"
         pending = f"{self._commit_dir()}/.pending-{uuid.uuid4().hex}"
-        fs.write_text_file(self.spark, pending, name)
-        fs.rename(self.spark, pending, marker)
+        with fs.making(f"{self.root}/{name}") as data, fs.making(pending):
+            df.write.mode("errorifexists").parquet(data)
+            fs.write_text_file(self.spark, pending, name)
+            fs.rename(self.spark, pending, marker)
         return sequence
 
+    def expire(self, keep: int = 2) -> list[str]:
+        """Expire all but the ``keep`` newest versions and delete what no version needs:
+        their data and what unfinished writes have left.
+
+        Only data that this run wrote is deleted.  Returns the paths of all other data
+        without a version, which may be another run's unfinished write; whoever owns the
+        storage decides about it.  Expiring again changes nothing, and completes an expiry
+        that was stopped.
+        """
+        if keep < 1:
+            raise ValueError("the newest version always stays")
+        for sequence in self.sequences()[:-keep]:
+            marker = f"{self._commit_dir()}/{sequence:012d}"
+            fs.rename(self.spark, marker, marker + EXPIRED)
+        needed = {self.data_path(sequence) for sequence in self.sequences()}
+        data = [f"{self.root}/{name}" for name in fs.list_children(self.spark, self.root) if name.startswith("data-")]
+        pending = [f"{self._commit_dir()}/{name}" for name in fs.list_children(self.spark, self._commit_dir()) if name.startswith(".pending-")]
+        unused = [path for path in data + pending if path not in needed]
+        for path in unused:
+            if fs.is_own(path):
+                fs.delete_own(self.spark, path)
+        return [path for path in unused if fs.exists(self.spark, path)]
+
+    def describe_versions(self) -> DataFrame:
+        """One row per version ever committed: ``version``, whether it has ``expired``,
+        and ``n_rows``, the rows that it reads back, null for an expired one."""
+        names = fs.list_children(self.spark, self._commit_dir())
+        gone = sorted(int(name.removesuffix(EXPIRED)) for name in names if name.endswith(EXPIRED))
+        rows = self.spark.createDataFrame([(version, True, None) for version in gone], "version int, expired boolean, n_rows long")
+        for version in self.sequences():
+            counted = self.read(version).agg(F.count("*").alias("n_rows"))
+            rows = rows.union(counted.select(F.lit(version), F.lit(False), "n_rows"))
+        return rows
+
 
 class BucketedVersionedTable:
     """A versioned table split into station buckets, so that a new version
@@ -95,8 +138,6 @@ class BucketedVersionedTable:
         self.key = key
 
     def bucket_of(self):
-        from pyspark.sql import functions as F
-
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def _check_buckets(self) -> None:

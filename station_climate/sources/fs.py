@@ -1,6 +1,8 @@
 """Small file-system operations through Hadoop's FileSystem, so that they work
 on any storage Spark can write to (local, HDFS, object stores)."""
 
+import contextlib
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -67,10 +69,33 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+# Paths this library began to write in this run, and those still being written.
+_made: set[str] = set()
+_open: set[str] = set()
+
+
+@contextlib.contextmanager
+def making(path: str):
+    """While a path is written: it is this run's own from then on, and nothing deletes
+    it before the writing has ended, well or not."""
+    _made.add(path)
+    _open.add(path)
+    try:
+        yield path
+    finally:
+        _open.discard(path)
+
+
+def is_own(path: str) -> bool:
+    """Whether this run made the path and has ended writing it."""
+    return path in _made and path not in _open
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run (a
-    scratch intermediate nothing reads any more).  Never call it on a path
-    that came from a caller, a setting or the data."""
+    """Delete a file or folder that this run made itself (see ``making``).  Any other
+    path, whoever names it, is refused."""
+    if not is_own(path):
+        raise PermissionError(f"not made in this run: {path}")
     fs, jpath = _fs_and_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)

@@ -8,11 +8,14 @@ from station_climate.operators import (
     cleaning,
     extremes,
     fetch_audit,
+    history,
     means,
     merge,
     quality,
     ranking,
     reconcile,
+    stations,
+    trends,
 )
 from station_climate.plans import pipeline, reports
 from station_climate.sources import documents, roster
@@ -60,6 +63,9 @@ CASES = {
     "station_record_span": (lambda s, d: climatology.station_record_span(_obs(s, d)), climatology.STATION_RECORD_SPAN_SQL),
     "frost_days_by_station_year": (lambda s, d: climatology.frost_days_by_station_year(_obs(s, d)), climatology.FROST_DAYS_BY_STATION_YEAR_SQL),
     "annual_temperature_anomalies_by_year": (lambda s, d: climatology.annual_temperature_anomalies_by_year(_obs(s, d)), climatology.ANNUAL_TEMPERATURE_ANOMALIES_BY_YEAR_SQL),
+    "station_temperature_trends": (lambda s, d: trends.station_temperature_trends(_obs(s, d)), trends.STATION_TEMPERATURE_TRENDS_SQL),
+    "station_catalogue": (lambda s, d: stations.station_catalogue(_docs(s, d)), stations.STATION_CATALOGUE_SQL),
+    "observation_history": (lambda s, d: history.observation_history(_docs(s, d)), history.OBSERVATION_HISTORY_SQL),
     "dedupe_observations": (lambda s, d: quality.dedupe_observations(_obs(s, d)), quality.DEDUPE_OBSERVATIONS_SQL),
     "observation_key_conflicts": (lambda s, d: quality.observation_key_conflicts(_obs(s, d)), quality.OBSERVATION_KEY_CONFLICTS_SQL),
     "observation_range_violations": (lambda s, d: quality.observation_range_violations(_obs(s, d)), quality.OBSERVATION_RANGE_VIOLATIONS_SQL),
