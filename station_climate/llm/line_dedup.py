@@ -9,11 +9,13 @@ from all but the first.
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from station_climate.llm.arrays import blocks, mix, text_buffer, word_hashes
 LINE_WORDS = 3
 #: A run of repeated chunks with fewer words stays.
 PASSAGE_WORDS = 24
+#: Bits of the map that tells most chunks that don't repeat from those that do: 16 MB,
+#: whatever the size of the collection.  A full map costs time and disk but no result.
+MAP_BITS = 1 << 27
 
 
 def line_chunks(texts: pa.Array) -> Iterator[list[tuple[int, int, bytes]]]:
@@ -65,16 +70,16 @@ def line_chunks(texts: pa.Array) -> Iterator[list[tuple[int, int, bytes]]]:
         ]
 
 
-def _chunk_rows(documents: DataFrame, content: bool) -> DataFrame:
+def _chunk_rows(documents: DataFrame, content: bool = False, among: Broadcast | None = None) -> DataFrame:
     """The different chunks of every document and how often each stands there, with
-    their bytes if ``content``."""
+    their bytes if ``content``, and only those that the map ``among`` holds, if given."""
 
     def cut(batches):
         for batch in batches:
             for some in blocks(batch):
                 rows = [
                     (doc_id, number, places, chunk if content else None)
-                    for doc_id, chunks in zip(some.column("id").to_pylist(), line_chunks(some.column("text")))
+                    for doc_id, chunks in zip(some.column("id").to_pylist(), _held(line_chunks(some.column("text")), among))
                     for (number, chunk), places in Counter((number, chunk.strip()) for number, _, chunk in chunks).items()
                 ]
                 columns = zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))
@@ -88,6 +93,27 @@ def _chunk_rows(documents: DataFrame, content: bool) -> DataFrame:
     )
 
 
+def _held(texts: Iterator[list[tuple[int, int, bytes]]], among: Broadcast | None) -> Iterator[list[tuple[int, int, bytes]]]:
+    for chunks in texts:
+        if among is not None and chunks:
+            places = np.array([number for number, _, _ in chunks]) % MAP_BITS
+            held = among.value[places >> 3] >> (places & 7).astype(np.uint8) & 1
+            chunks = list(compress(chunks, held.tolist()))
+        yield chunks
+
+
+def _chunk_map(chunks: DataFrame) -> Broadcast:
+    """A map of fixed size with a bit set for every one of the ``chunks``."""
+    place = F.pmod("chunk", F.lit(MAP_BITS)) + 1  # bits and parts are counted from 1
+    parts = chunks.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    whole = np.zeros(MAP_BITS // 8, np.uint8)
+    for part, bits in parts.collect():
+        whole[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return chunks.sparkSession.sparkContext.broadcast(whole)
+
+
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """Take passages that already stand elsewhere out of the texts.
 
@@ -101,8 +127,11 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     same ``doc_id`` are one document, rows with a null ``doc_id`` or text stay as they
     are, and an empty table gives an empty result.
     """
+    # Hashes alone tell which chunks may repeat, so that only their bytes are compared.
+    places = _chunk_rows(documents).groupBy("chunk").agg(F.sum("places").alias("places"))
+    among = _chunk_map(places.where("places > 1"))
     # Equal bytes are one group; a hash that two different chunks share removes nothing.
-    chunks = _chunk_rows(documents, content=True).groupBy("chunk", "content").agg(
+    chunks = _chunk_rows(documents, True, among).groupBy("chunk", "content").agg(
         F.sum("places").alias("places"), F.min("id").alias("keeper")
     )
     repeated = (
@@ -110,7 +139,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("contents"), F.max("places").alias("places"), F.min("keeper").alias("keeper"))
         .where("contents = 1 and places > 1")
     )
-    found = _chunk_rows(documents, content=False).join(repeated, "chunk")
+    found = _chunk_rows(documents, among=among).join(repeated, "chunk")
     marks = found.groupBy(F.col("id").alias("__id")).agg(
         F.collect_set(F.when(F.col("id") != F.col("keeper"), F.col("chunk"))).alias("__elsewhere"),
         F.collect_set(F.when(F.col("id") == F.col("keeper"), F.col("chunk"))).alias("__here"),
@@ -118,11 +147,15 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     @F.pandas_udf("text string, removed_words long")
     def strip(text: pd.Series, elsewhere: pd.Series, here: pd.Series) -> pd.DataFrame:
-        rows = [
-            (whole, 0) if gone is None else _strip(whole, set(gone), set(own))
-            for whole, gone, own in zip(text, elsewhere, here)
-        ]
-        return pd.DataFrame(rows, columns=["text", "removed_words"])
+        out = pd.DataFrame({"text": text, "removed_words": 0})
+        marked = np.flatnonzero(elsewhere.notna())
+        columns = [pa.array(column.iloc[marked]) for column in (text, elsewhere, here)]
+        for some in blocks(pa.RecordBatch.from_arrays(columns, ["text", "elsewhere", "here"])) if len(marked) else ():
+            gone, own = (some.column(name).to_pylist() for name in ("elsewhere", "here"))
+            done = [_strip(*row) for row in zip(line_chunks(some.column("text")), map(set, gone), map(set, own))]
+            out.iloc[marked[: len(done)]] = done
+            marked = marked[len(done) :]
+        return out
 
     joined = documents.join(marks, documents["doc_id"].cast("long") == marks["__id"], "left")
     done = joined.withColumn("__done", strip("text", "__elsewhere", "__here"))
@@ -132,10 +165,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     )
 
 
-def _strip(text: str, elsewhere: set[int], here: set[int]) -> tuple[str, int]:
-    """A text without its repeated passages, and the number of words taken out."""
+def _strip(chunks: list[tuple[int, int, bytes]], elsewhere: set[int], here: set[int]) -> tuple[str, int]:
+    """The text of ``chunks`` without its repeated passages, and the number of words
+    taken out."""
     kept, run, run_words, removed, seen = [], [], 0, 0, set()
-    (chunks,) = line_chunks(pa.array([text]))
     for number, words, chunk in [*chunks, (None, 0, b"")]:
         if number in elsewhere or number in seen:
             run.append(chunk)
