@@ -7,9 +7,8 @@ however much is inserted before them.  Chunks that several documents hold are re
 from all but the first.
 """
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,15 +29,30 @@ PASSAGE_WORDS = 24
 MAP_BITS = 1 << 27
 
 
-def line_chunks(texts: pa.Array) -> Iterator[list[tuple[int, int, bytes]]]:
-    """Cut every text into chunks of about three lines: hash, words and bytes of each.
-    Joined, the chunks are the text; a text without words has none.  White space around
-    a chunk does not count for its hash."""
+class Chunks(NamedTuple):
+    """The chunks of some texts: hash and words of each, and where it starts and ends in
+    the texts' bytes.  Those of text k are numbered from ``rows[k]`` to ``rows[k + 1]``."""
+
+    numbers: np.ndarray
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    rows: np.ndarray
+    data: bytes
+
+    def content(self, place: int) -> bytes:
+        return self.data[self.starts[place] : self.ends[place]].strip()
+
+
+def cut_lines(texts: pa.Array) -> Chunks:
+    """Cut every text into chunks of about three lines.  Joined, the chunks are the text;
+    a text without words has none.  White space around a chunk does not count for its
+    hash."""
     data, offsets = text_buffer(texts)
     words, starts, rows = word_hashes(data, offsets)
     if not len(words):
-        yield from ([] for _ in texts)
-        return
+        none = np.zeros(0, np.int64)
+        return Chunks(none, none, none, none, np.zeros(len(texts) + 1, np.int64), b"")
     # The last word of every line; index -1 is the last word of all.
     ends = words % np.uint64(LINE_WORDS) == 0
     ends[np.searchsorted(starts, np.flatnonzero(data == ord("\n"))) - 1] = True
@@ -59,49 +73,49 @@ def line_chunks(texts: pa.Array) -> Iterator[list[tuple[int, int, bytes]]]:
     bounds = np.append(0, last[low | closes] + 1)
 
     begins = starts[bounds[:-1]]
-    sizes = np.diff(bounds).tolist()
-    raw = data.tobytes()
-    places = np.searchsorted(bounds[:-1], rows).tolist()
-    for row, (a, b) in enumerate(zip(places[:-1], places[1:])):
-        edges = [int(offsets[row]), *begins[a + 1 : b].tolist(), int(offsets[row + 1])]
-        chunks = [raw[i:j] for i, j in zip(edges[:-1], edges[1:])] if b > a else []
-        yield [
-            (xxhash.xxh3_64_intdigest(chunk.strip()) - 2**63, size, chunk) for size, chunk in zip(sizes[a:b], chunks)
-        ]
+    ends = np.append(begins[1:], 0)
+    places = np.searchsorted(bounds[:-1], rows)
+    cut = places[:-1] < places[1:]
+    begins[places[:-1][cut]] = offsets[:-1][cut]
+    ends[places[1:][cut] - 1] = offsets[1:][cut]
+    raw, digest = data.tobytes(), xxhash.xxh3_64_intdigest
+    numbers = [digest(raw[a:b].strip()) for a, b in zip(begins.tolist(), ends.tolist())]
+    return Chunks(np.array(numbers, np.uint64).view(np.int64), np.diff(bounds), begins, ends, places, raw)
+
+
+def line_chunks(texts: pa.Array) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Hash, words and bytes of the chunks of each text."""
+    cut = cut_lines(texts)
+    columns = [column.tolist() for column in (cut.numbers, cut.words, cut.starts, cut.ends)]
+    chunks = [(number, words, cut.data[a:b]) for number, words, a, b in zip(*columns)]
+    rows = cut.rows.tolist()
+    yield from (chunks[a:b] for a, b in zip(rows, rows[1:]))
 
 
 def _chunk_rows(documents: DataFrame, content: bool = False, among: Broadcast | None = None) -> DataFrame:
-    """The different chunks of every document and how often each stands there, with
-    their bytes if ``content``, and only those that the map ``among`` holds, if given."""
+    """One row for every chunk of every document, with its bytes if ``content``, and only
+    for those that the map ``among`` holds, if given."""
 
     def cut(batches):
         for batch in batches:
             for some in blocks(batch):
-                rows = [
-                    (doc_id, number, places, chunk if content else None)
-                    for doc_id, chunks in zip(some.column("id").to_pylist(), _held(line_chunks(some.column("text")), among))
-                    for (number, chunk), places in Counter((number, chunk.strip()) for number, _, chunk in chunks).items()
-                ]
-                columns = zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(*column) for column in columns], ["id", "chunk", "places", "content"]
-                )
+                chunks = cut_lines(some.column("text"))
+                held = np.arange(len(chunks.numbers))
+                if among is not None:
+                    places = chunks.numbers % MAP_BITS
+                    held = np.flatnonzero(among.value[places >> 3] >> (places & 7).astype(np.uint8) & 1)
+                ids = np.repeat(some.column("id").to_numpy(), np.diff(chunks.rows))[held]
+                columns = [pa.array(ids), pa.array(chunks.numbers[held])]
+                if content:
+                    columns.append(pa.array(map(chunks.content, held.tolist()), pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["id", "chunk", "content"][: len(columns)])
 
     rows = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     return rows.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(
-        cut, "id long, chunk long, places long, content binary"
+        cut, "id long, chunk long" + ", content binary" * content
     )
 
 
-def _held(texts: Iterator[list[tuple[int, int, bytes]]], among: Broadcast | None) -> Iterator[list[tuple[int, int, bytes]]]:
-    for chunks in texts:
-        if among is not None and chunks:
-            places = np.array([number for number, _, _ in chunks]) % MAP_BITS
-            held = among.value[places >> 3] >> (places & 7).astype(np.uint8) & 1
-            chunks = list(compress(chunks, held.tolist()))
-        yield chunks
-
-
 def _chunk_map(chunks: DataFrame) -> Broadcast:
     """A map of fixed size with a bit set for every one of the ``chunks``."""
     place = F.pmod("chunk", F.lit(MAP_BITS)) + 1  # bits and parts are counted from 1
@@ -128,11 +142,11 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     are, and an empty table gives an empty result.
     """
     # Hashes alone tell which chunks may repeat, so that only their bytes are compared.
-    places = _chunk_rows(documents).groupBy("chunk").agg(F.sum("places").alias("places"))
+    places = _chunk_rows(documents).groupBy("chunk").agg(F.count("*").alias("places"))
     among = _chunk_map(places.where("places > 1"))
     # Equal bytes are one group; a hash that two different chunks share removes nothing.
     chunks = _chunk_rows(documents, True, among).groupBy("chunk", "content").agg(
-        F.sum("places").alias("places"), F.min("id").alias("keeper")
+        F.count("*").alias("places"), F.min("id").alias("keeper")
     )
     repeated = (
         chunks.groupBy("chunk")
