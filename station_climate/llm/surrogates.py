@@ -57,6 +57,10 @@ SYLLABLES = {
 }
 
 
+#: Attempts after which a surrogate gets one more sign than its value.
+PATIENCE = 3
+
+
 def _number(seed: Column, salt: str, below: int) -> Column:
     return F.pmod(F.xxhash64(seed, F.lit(salt)), F.lit(below)).cast("int")
 
@@ -90,17 +94,22 @@ def _surrogate(values: DataFrame, key: str) -> DataFrame:
     """Add the ``surrogate`` of each (``kind``, ``core``) for its ``attempt``."""
     core, kind = F.col("core"), F.col("kind")
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, core, F.col("attempt").cast("string")), 256)
-    rows = values.withColumn("seed", seed).withColumn("number", _same_shape(core, F.col("seed")))
+    # Where most values of a shape occur, few or none are free: later attempts are longer.
+    digits = F.pmod(F.xxhash64("seed", F.lit("more")), F.lit(10**18)).cast("string")
+    more = F.substring(F.lpad(digits, 18, "0"), F.lit(1), F.floor(F.col("attempt") / PATIENCE).cast("int"))
+    rows = values.withColumn("seed", seed).withColumn("more", more)
+    rows = rows.withColumn("number", F.concat(_same_shape(core, F.col("seed")), "more"))
     seed = F.col("seed")
     people = []
     for script, parts in SYLLABLES.items():
         made_up = [_pick(seed, f"{script}{k}", parts) for k in range(6)]
         written = core.rlike(r"\p{IsCyrillic}") if script == "cyrillic" else ~core.rlike(r"\p{IsCyrillic}")
-        people.append(((kind == "surname") & written, F.concat(*made_up)))
+        letters = F.translate("more", "0123456789", "".join(part[1] for part in parts[:4]) + "".join(part[0] for part in parts[:6]))
+        people.append(((kind == "surname") & written, F.concat(*made_up, letters)))
         for who in ("woman", "man"):
             first = F.lower(_pick(seed, "name", FIRST_NAMES[who, script]))
-            people.append(((kind == who) & written, F.concat(first, *made_up[:4])))
-    address = F.concat_ws(".", F.lit("10"), *[_number(seed, part, 256).cast("string") for part in "abc"])
+            people.append(((kind == who) & written, F.concat(first, *made_up[:4], letters)))
+    address = F.concat_ws(".", F.lit("10"), *[_number(seed, part, 256).cast("string") for part in "abc"], F.nullif("more", F.lit("")))
     mail = F.concat(
         F.substring(seed, 1, 12), F.lit("@example."), F.when(core.rlike("[.]org$"), F.lit("org")).otherwise(F.lit("com"))
     )
@@ -112,7 +121,8 @@ def _surrogate(values: DataFrame, key: str) -> DataFrame:
 def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
     """A surrogate for each distinct ``kind`` and ``core`` such that no two values of a
     kind share one and none is itself a value found in the texts.  Where that happens,
-    the later value tries the next one of its sequence."""
+    the later value tries the next one of its sequence.  These grow longer by and by, so
+    every value gets one, even if all values of its shape occur."""
     table = _surrogate(values.distinct().withColumn("attempt", F.lit(0)), key).checkpoint()
     taken = table.select("kind", F.col("core").alias("surrogate"), F.lit(True).alias("real"))
     while True:
@@ -181,7 +191,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         return F.when(~char.rlike(r"[\p{L}\p{N}]"), char).when(char.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
     free = F.col("kind").isin("email", "address")
-    shaped = F.array_join(F.transform(F.split("value", "(?!^)(?!$)"), write), "")
+    longer = F.substring(F.col("surrogate"), F.length("core") + 1, F.length("surrogate"))
+    shaped = F.concat(F.array_join(F.transform(F.split("value", "(?!^)(?!$)"), write), ""), longer)
     named = named.select("entity", F.concat("before", F.when(free, F.col("surrogate")).otherwise(shaped)).alias("new"))
     full = F.sort_array(F.collect_list(F.struct("nth", _in_case_of(F.col("surrogate"), F.col("name")).alias("new"))))
     people = names.groupBy("entity", "before").agg(full.alias("full"))

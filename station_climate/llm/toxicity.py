@@ -29,10 +29,12 @@ LOOKALIKES = {
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "the trash out", "clown fish", "class clown", "pond scum")
 #: Labelled documents that the lexicon is learned from, about.
 TRAINING_DOCUMENTS = 20_000
-#: Lengths of word beginnings that may enter the lexicon; shorter words count whole.
+#: Lengths of word beginnings that may enter the lexicon; other words count whole.
 SHORTEST, LONGEST = 4, 10
 #: The evidence (a log-likelihood ratio) that each entry needs.
 EVIDENCE = 18.0
+#: How many times as large its share of toxic documents must be as that of others.
+FACTOR = 8.0
 
 FOLD = {code: " " for code in range(128) if not chr(code).isalpha()}
 FOLD |= {code: " " for code in range(128, 0x10000) if unicodedata.category(chr(code))[0] in "PZ"}
@@ -47,10 +49,10 @@ def fold(text: str) -> str:
 
 
 def _beginnings(text: str) -> set[str]:
-    """What may enter the lexicon; the space behind a short word makes it match whole."""
-    words = {word[:LONGEST] for word in fold(text).split()}
-    short = {f"{word} " for word in words if len(word) < SHORTEST}
-    return short | {word[:size] for word in words for size in range(SHORTEST, len(word) + 1)}
+    """What may enter the lexicon; the space behind a whole word ends it."""
+    words = set(fold(text).split())
+    whole = {f"{word} " for word in words if not SHORTEST <= len(word) <= LONGEST}
+    return whole | {word[:size] for word in words for size in range(SHORTEST, min(len(word), LONGEST) + 1)}
 
 
 @functools.lru_cache(maxsize=2)
@@ -111,7 +113,7 @@ def learn(documents: DataFrame, labels: DataFrame) -> tuple[tuple[tuple[str, flo
         counts = rows.mapInPandas(count, "entry string, a long, b long").groupBy("entry").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
         a, b, share = F.col("a"), F.col("b"), bad / (bad + good)
         surplus = a * F.log(a / ((a + b) * share)) + F.when(b > 0, b * F.log(b / ((a + b) * (1 - share)))).otherwise(0.0)
-        telling = counts.where((a > 4 * b) & (2 * surplus >= EVIDENCE)).collect()
+        telling = counts.where((a / bad > FACTOR * (b + 0.5) / good) & (2 * surplus >= EVIDENCE)).collect()
     lexicon: dict[str, float] = {}
     for entry, a, b in sorted(telling, key=lambda row: len(row["entry"])):
         # The shortest telling beginning stands for all words that share it.

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from station_climate.llm import fingerprints, language, quality, toxicity
-from station_climate.llm.surrogates import replace_personal_data
+from station_climate.llm.surrogates import distinct_surrogates, replace_personal_data
 from station_climate.llm.token_files import count_document_tokens
 
 
@@ -173,3 +173,18 @@ def test_token_counts_across_blocks(spark, workdir):
     table = spark.createDataFrame([*files, files[0], (os.path.join(workdir, "empty"), 0)], "path string, bytes long")
     for block in (1, 16, 1000):
         assert {tuple(row) for row in count_document_tokens(table, 0, block=block).collect()} == expected
+
+
+def test_surrogates_exist_when_all_values_occur(spark):
+    # Made-up values: every number of two digits, and first names that are all taken.
+    values = [("phone", f"{k:02}") for k in range(100)] + [("address", "10.1.2.3"), ("man", "adam"), ("surname", "иванов")]
+    made = distinct_surrogates(spark.createDataFrame(values, "kind string, core string"), "test key").collect()
+    assert {(row.kind, row.core) for row in made} == set(values)
+    assert len({(row.kind, row.surrogate) for row in made}) == len(values)
+    assert not {(row.kind, row.surrogate) for row in made} & set(values)
+
+
+def test_a_longer_surrogate_is_written_whole(spark):
+    texts = [(k, f"Call +1 {k:04} now") for k in range(0, 10_000, 7)]
+    out = replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "test key").collect()
+    assert len({row.text for row in out}) == len(texts) and {row.replaced for row in out} == {1}
