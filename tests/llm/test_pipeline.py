@@ -1,4 +1,26 @@
-from corpus_pipeline import keep_one_of_near_copies
+import pytest
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, keep_one_of_near_copies
+
+
+@pytest.mark.parametrize("rows", [None, 0])
+def test_stages_keep_other_columns(spark, small_dir, rows):
+    """All stages one after the other, over documents with columns that operators use
+    themselves, and over none."""
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    for name in ("quality", "accepted", "removed_words", "group", "id"):
+        documents = documents.withColumn(name, F.col("doc_id") * 7)
+    documents = documents if rows is None else documents.limit(rows)
+    columns, before = documents.columns, documents.count()
+    for _, stage in STAGES[:-1]:
+        documents = stage(spark, documents, small_dir).checkpoint()
+        assert documents.columns == columns
+        assert documents.where("quality <> 7 * doc_id or removed_words <> quality or accepted <> quality or group <> id").isEmpty()
+        assert documents.count() <= before and documents.count() == documents.select("doc_id").distinct().count()
+        before = documents.count()
+    packed = STAGES[-1][1](spark, documents, small_dir)
+    assert packed.select("doc_id").distinct().count() == before and (before > 50 or rows == 0)
 
 
 def test_one_row_stays_of_repeated_and_nameless_near_copies(spark):
