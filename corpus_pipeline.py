@@ -18,15 +18,29 @@ from station_climate.llm.tokens import read_vocabulary
 from station_climate.session import scratch_path
 
 
+def with_others_aside(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, ``__others``, where an operator
+    doesn't take them for its own."""
+    others = [F.col(name) for name in documents.columns if name not in ("doc_id", "text")]
+    return documents.select("doc_id", "text", F.struct(*others).alias("__others"))
+
+
+def with_others_back(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows with their columns as they were before ``with_others_aside``."""
+    others = F.col("__others")
+    return rows.select(*[name if name in ("doc_id", "text") else others[name].alias(name) for name in columns])
+
+
 def keep_good_documents(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects, empty ones included."""
-    return score_quality(documents).where("accepted").select(*documents.columns)
+    return with_others_back(score_quality(with_others_aside(documents)).where("accepted"), documents.columns)
 
 
 def remove_shared_passages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Take out passages that an earlier document holds, and documents of nothing else."""
-    kept = remove_repeated_passages(documents).where("removed_words = 0 or text rlike '[^ \\n]'")
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
+    kept = remove_repeated_passages(with_others_aside(documents)).where("removed_words = 0 or text rlike '[^ \\n]'")
+    kept = with_others_back(kept, documents.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in kept.columns else kept
 
 
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
