@@ -14,7 +14,9 @@ first:
 3.  Two documents that reach the threshold share one of their first n-grams.
     Each document is compared with one hub per such n-gram, and after that only
     pairs whose ends are not connected yet are.  A group of m near copies
-    therefore costs about m comparisons, not m * m.
+    therefore costs about m comparisons, not m * m.  Of such a pair the smaller
+    document must still be able to match one of its own size, so texts that share
+    much but too little, such as filled-in templates, aren't paired at all.
 4.  Length, position and suffix bounds discard pairs before they are compared,
     and each pair is compared once.
 """
@@ -61,7 +63,7 @@ def jaccard_classes(documents: DataFrame, percent: int = 75, length: int = 5) ->
     """
     ranked = _ranked_grams(documents.select("doc_id", "text"), percent, length)
     # Equal sets are one node, so exact copies are never compared with each other.
-    classes = ranked.where("n > 0").groupBy("n", "same").agg(F.min("node").alias("first"))
+    classes = ranked.where("n > 0").groupBy("n", "same").agg(F.min("node").alias("first"), F.min("doc_id").alias("id"))
     nodes = ranked.where("prefix > 0").join(classes.select(F.col("first").alias("node")), "node", "left_semi")
     nodes = nodes.checkpoint()
     grams = nodes.select(
@@ -76,23 +78,47 @@ def jaccard_classes(documents: DataFrame, percent: int = 75, length: int = 5) ->
     found = connected_components(near)
     label = F.coalesce("component", "node")
     grams = grams.join(found, "node", "left").select("gram", "node", "n", "left", label.alias("group")).checkpoint()
-    # Of two documents in different groups at least one is outside the gram's first group.
-    mixed = grams.groupBy("gram").agg(F.min("group").alias("main"), F.max("group").alias("last")).where("main < last")
-    outside = grams.join(mixed.select("gram", "main"), "gram").where("group <> main")
-    others = grams.select(
-        "gram", F.col("node").alias("other"), F.col("n").alias("m"), F.col("left").alias("rest"), F.col("group").alias("side")
-    )
-    rest = _candidates(outside.join(others, "gram").where("group <> side"), percent)
-    links = near.union(_verified(rest, nodes, percent))
+    links = near.union(_verified(_candidates(_unconnected(grams, percent), percent), nodes, percent))
 
     found = connected_components(links).withColumnRenamed("node", "first")
-    classes = classes.join(found, "first", "left").select("n", "same", F.coalesce("component", "first").alias("class"))
-    rows = ranked.select("doc_id", "node", "n", "same").join(classes, ["n", "same"], "left")
-    rows = rows.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("class", "node").alias("class"))
-    smallest = rows.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "class").select(
-        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), "component_id"
+    classes = classes.join(found, "first", "left").select("n", "same", "id", F.coalesce("component", "first").alias("class"))
+    smallest = classes.groupBy("class").agg(F.min("id").alias("component_id"))
+    classes = classes.join(smallest, "class").select("n", "same", "component_id")
+    return ranked.select("doc_id", "n", "same").join(classes, ["n", "same"], "left").select(
+        "doc_id",
+        F.col("n").cast("long").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+    )
+
+
+def _unconnected(grams: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of different groups that share a prefix n-gram there.
+
+    ``reach`` is the largest partner with which a document can still reach the
+    threshold at this n-gram.  The smaller document of a pair must reach the larger
+    one, hence at least its own size; only such documents look for partners, and only
+    n-grams that have one are joined.
+    """
+    reach = F.floor(((100 + percent) * F.col("left") - percent * F.col("n")) / percent)
+    members = grams.withColumn("reach", reach)
+    able = F.col("reach") >= F.col("n")
+    # Of two documents in different groups at least one is outside the gram's first group.
+    mixed = members.groupBy("gram").agg(
+        F.min("group").alias("main"),
+        F.max("group").alias("last"),
+        F.min(F.when(able, F.col("n"))).alias("least"),
+        F.max(F.when(able, F.col("reach"))).alias("most"),
+    )
+    mixed = mixed.where("main < last and least is not null").drop("last")
+    members = members.join(mixed, "gram").where("reach >= least and n <= most").drop("least", "most").checkpoint()
+    smaller = members.where(able)
+    larger = members.select(
+        "gram", F.col("node").alias("other"), F.col("n").alias("m"), F.col("left").alias("rest"), F.col("group").alias("side"), "main"
     )
+    fits = "group <> side and m between n and reach"
+    outside = smaller.where("group <> main").join(larger.drop("main"), "gram").where(fits)
+    inside = smaller.where("group = main").join(larger.where("side <> main").drop("main"), "gram").where(fits)
+    return outside.unionByName(inside)
 
 
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:

@@ -40,6 +40,21 @@ def test_matches_comparing_all_pairs(spark):
     assert sorted(map(tuple, got), key=repr) == brute_force(rows)
 
 
+def test_filled_in_templates_match_comparing_all_pairs(spark):
+    """Made-up forms of two templates, with own words of different amounts."""
+    rng = random.Random(8)
+    templates = [[f"t{k}word{n}" for n in range(100)] for k in range(2)]
+    rows = []
+    for k in range(150):
+        text = list(templates[k % 2])
+        own = rng.choice([2, 6, 12, 16, 20])
+        start = rng.choice([0, 40, 100 - own])
+        text[start : start + own] = [f"own{k}word{n}" for n in range(own)]
+        rows.append((k, " ".join(text + [f"more{k % 9}"] * rng.choice([0, 0, 15]))))
+    got = jaccard_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=repr) == brute_force(rows)
+
+
 def test_odd_rows(odd_documents, no_documents):
     rows = [(row["doc_id"], row["text"]) for row in odd_documents.collect()]
     assert sorted(map(tuple, jaccard_classes(odd_documents).collect()), key=repr) == brute_force(rows)
