@@ -1,6 +1,10 @@
+import random
+
+import numpy as np
 import pyarrow as pa
 
-from station_climate.llm.decontamination import benchmark_overlaps, remove_contaminated
+from station_climate.llm.arrays import mix
+from station_climate.llm.decontamination import benchmark_overlaps, greedy_tiles, remove_contaminated
 from station_climate.llm.line_dedup import line_chunks, remove_repeated_passages
 
 # Made-up sentences, each of other words than the rest.
@@ -32,6 +36,42 @@ def test_contamination_of_odd_rows(spark, odd_documents, no_documents):
     assert benchmark_overlaps(odd_documents, benchmark.limit(0)).count() == 0
 
 
+def plain_tiles(one, other, length):
+    """Greedy tiling by comparing all places."""
+    one, other, covered = list(one), list(other), 0
+    while True:
+        best = (0, 0, 0)
+        for x in range(len(one)):
+            for y in range(len(other)):
+                size = 0
+                while x + size < len(one) and y + size < len(other) and one[x + size] == other[y + size]:
+                    size += 1
+                if size > best[0]:
+                    best = (size, x, y)
+        size, x, y = best
+        if size < length:
+            return covered
+        one[x : x + size], other[y : y + size] = [-1] * size, [-2] * size
+        covered += size
+
+
+def test_tiles_match_comparing_all_places():
+    rng = random.Random(3)
+    for _ in range(150):
+        words = rng.choice([2, 5, 30])
+        one, other = ([rng.randrange(10, 10 + words) for _ in range(rng.randint(0, 40))] for _ in range(2))
+        one[5:5] = other[3:20]
+        got = greedy_tiles(mix(np.array(one, np.uint64)), mix(np.array(other, np.uint64)), 3)
+        assert got == plain_tiles(one, other, 3)
+
+
+def test_contamination_of_a_very_repetitive_text(spark):
+    """Made-up: one word 300,000 times, against 200 times the same word."""
+    documents = spark.createDataFrame([(1, "la " * 300_000), (2, "la " * 150), (3, "la " * 60)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "la " * 200)], "item_id long, text string")
+    assert {tuple(row) for row in benchmark_overlaps(documents, benchmark).collect()} == {(1, 7, 200, 200), (2, 7, 150, 200)}
+
+
 def test_later_copies_of_a_passage_go(spark):
     passage = "\n".join(SENTENCES[:6])
     rows = [(k, f"{SENTENCES[8 + k]} {SENTENCES[9 + k]} own {k}\n{passage}\nThe end of {k}.") for k in range(4)]
