@@ -29,7 +29,7 @@ HEURISTICS = {
 FEW_WORDS = 10
 #: Hashed features of the linear scorer.
 FEATURES = 1024
-#: About so many documents, spread evenly by a hash of their text, train the scorer.
+#: About so many different texts, chosen evenly by their hash, train the scorer.
 TRAINING_DOCUMENTS = 4000
 
 _CLASS = np.arange(256, dtype=np.uint8)
@@ -160,10 +160,11 @@ def score_quality(documents: DataFrame) -> DataFrame:
                 rows = [features[k].tobytes() for k in range(len(features))]
                 yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(target)], ["features", "target"])
 
-    total = sum(row["n"] for row in counts)
-    share = int(2**20 * min(1, TRAINING_DOCUMENTS / max(total, 1)))
-    sample = spoken.where(F.pmod(F.xxhash64("text"), F.lit(2**20)) < share).limit(2 * TRAINING_DOCUMENTS)
-    rows = sample.mapInArrow(learn, "features binary, target double").collect()
+    key = F.xxhash64("text")
+    distinct = spoken.agg(F.approx_count_distinct(key)).first()[0]
+    share = int(2**40 * min(1, TRAINING_DOCUMENTS / max(distinct, 1)))
+    sample = spoken.where(F.pmod(key, F.lit(2**40)) < share).groupBy(key.alias("key")).agg(F.min("text").alias("text"))
+    rows = sorted(sample.select("text").mapInArrow(learn, "features binary, target double").collect())
     features = np.frombuffer(b"".join(row["features"] for row in rows), np.float32).reshape(-1, FEATURES)
     slope, bias = _train(features, np.array([row["target"] for row in rows]))
 

@@ -18,6 +18,13 @@ def test_quality_agrees_with_labels_it_never_saw(spark, data_root):
     assert np.mean(good) > 0.97 and np.mean(bad) < 0.2
 
 
+def test_quality_does_not_depend_on_row_order(spark, data_root):
+    documents = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text")
+    plain = quality.score_quality(documents).orderBy("doc_id").collect()
+    again = quality.score_quality(documents.repartition(7, "text")).orderBy("doc_id").collect()
+    assert np.allclose([row["quality"] for row in plain], [row["quality"] for row in again], atol=1e-4)
+
+
 def test_language_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     found = language.identify_languages(spark, folder).where("held_out")
