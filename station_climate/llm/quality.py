@@ -76,7 +76,9 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     keep[starts] = True
     shapes, _, _ = word_hashes(kinds[keep], np.concatenate([[0], np.cumsum(keep)])[offsets])
     single = mix(shapes + again.astype(np.uint64))
-    pair = mix(single * np.uint64(3) + np.roll(single, 1))
+    before = np.roll(single, 1)
+    before[edges[:-1][count > 0]] = 0
+    pair = mix(single * np.uint64(3) + before)
     features = np.zeros((len(count), FEATURES), np.float32)
     for values in (single, pair):
         place = row * FEATURES + (values % np.uint64(FEATURES)).astype(np.int64)
