@@ -6,6 +6,7 @@ DataFrames and can be composed freely.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from station_climate.operators import (
     approx,
@@ -20,13 +21,15 @@ from station_climate.operators import (
     means,
     merge,
     modeling,
+    outlook,
     quality,
     ranking,
     reconcile,
+    records,
     stations,
     trends,
 )
-from station_climate.plans import pipeline, reports
+from station_climate.plans import pipeline, release, reports
 from station_climate.schema import OBSERVATION_SCHEMA
 from station_climate.session import scratch_path
 from station_climate.sinks import csv_reports
@@ -484,3 +487,21 @@ def expire_archive_versions(spark, tables_dir, keep=2):
     archive.commit(merge.upsert_by_key(archive.read(1), archive.read(2)), 3)
     archive.expire(keep)
     return archive.describe_versions()
+
+
+def extremes_since(spark, tables_dir):
+    """How long ago each month's value was last reached at its station."""
+    return records.extremes_since(_obs(spark, tables_dir))
+
+
+def seasonal_outlook(spark, tables_dir):
+    """The next twelve months of every station, each with a likely range."""
+    return outlook.seasonal_outlook(_obs(spark, tables_dir))
+
+
+def publish_clean_release(spark, tables_dir):
+    """The observations published as a release of rows that pass every check; the others
+    are set aside with the reason, and come back with it here."""
+    root = scratch_path(spark, "clean-release")
+    good, aside = release.publish_clean_release(spark, _obs(spark, tables_dir), root, 1)
+    return good.withColumn("reason", F.lit(None).cast("string")).unionByName(aside)

@@ -14,6 +14,7 @@ from station_climate.operators import (
     quality,
     ranking,
     reconcile,
+    records,
     stations,
     trends,
 )
@@ -66,6 +67,7 @@ CASES = {
     "station_temperature_trends": (lambda s, d: trends.station_temperature_trends(_obs(s, d)), trends.STATION_TEMPERATURE_TRENDS_SQL),
     "station_catalogue": (lambda s, d: stations.station_catalogue(_docs(s, d)), stations.STATION_CATALOGUE_SQL),
     "observation_history": (lambda s, d: history.observation_history(_docs(s, d)), history.OBSERVATION_HISTORY_SQL),
+    "extremes_since": (lambda s, d: records.extremes_since(_obs(s, d)), records.EXTREMES_SINCE_SQL),
     "dedupe_observations": (lambda s, d: quality.dedupe_observations(_obs(s, d)), quality.DEDUPE_OBSERVATIONS_SQL),
     "observation_key_conflicts": (lambda s, d: quality.observation_key_conflicts(_obs(s, d)), quality.OBSERVATION_KEY_CONFLICTS_SQL),
     "observation_range_violations": (lambda s, d: quality.observation_range_violations(_obs(s, d)), quality.OBSERVATION_RANGE_VIOLATIONS_SQL),
