@@ -22,7 +22,7 @@ SEQUENCE_TOKENS = 2048
 #: Pieces that one task packs together; each such group leaves about one sequence underfull.
 GROUP_PIECES = 16_384
 #: Bytes of text that a task tokenizes at a time; words that repeat there are encoded once.
-TEXT_BYTES = 4_000_000
+TEXT_BYTES = 1_000_000
 
 PIECE = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 
