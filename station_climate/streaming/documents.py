@@ -45,18 +45,20 @@ def _with_observations(lines: DataFrame) -> DataFrame:
 
 def merge_current_documents(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The state after a micro-batch: every line of each station's current
-    document, raw and parsed.  Only newly landed lines are parsed; stored
-    lines keep their parse."""
-    candidates = batch.select(*STATE_COLUMNS)
-    if previous is not None:
-        candidates = previous.select(*STATE_COLUMNS).unionByName(candidates)
-    current = current_document_ids(candidates)
-    fresh = _with_observations(lines_of_documents(batch.select(*STATE_COLUMNS), current))
+    document, raw and parsed.  Only documents that landed in the batch are
+    put together and parsed; the stored lines of all others pass through
+    without a shuffle.  The documents are told apart by one id per station,
+    which is small next to their lines."""
+    landed = batch.select(*STATE_COLUMNS)
     if previous is None:
-        return fresh
-    kept = previous.join(current.select("fetch_id"), "fetch_id", "left_semi")
-    both = kept.select(*fresh.columns).unionByName(fresh)
-    return both.distinct()
+        return _with_observations(lines_of_documents(landed, current_document_ids(landed)))
+    lines = previous.select(*STATE_COLUMNS).unionByName(landed)
+    arrived = landed.select("fetch_id", F.lit(True).alias("arrived")).distinct()
+    current = current_document_ids(lines).join(arrived, "fetch_id", "left")
+    fresh = F.broadcast(current.where("arrived"))
+    stored = F.broadcast(current.where("arrived is null").select("fetch_id"))
+    merged = _with_observations(lines_of_documents(lines, fresh))
+    return previous.join(stored, "fetch_id", "left_semi").select(*merged.columns).unionByName(merged)
 
 
 def maintain_current_documents(

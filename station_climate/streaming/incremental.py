@@ -75,15 +75,9 @@ def fold_batch_into_buckets(
     sequence = batch_id + 1
     if table.is_committed(sequence):
         return False
-    batch = batch.persist()
-    try:
-        touched = sorted(
-            r[0] for r in batch.select(table.bucket_of().alias("_b")).distinct().collect()
-        )
-        previous = table.read_buckets_before(sequence, touched)
-        table.commit_buckets(step(previous, batch), touched, sequence)
-    finally:
-        batch.unpersist()
+    touched = sorted(r[0] for r in batch.select(table.bucket_of().alias("_b")).distinct().collect())
+    previous = table.read_buckets_before(sequence, touched)
+    table.commit_buckets(step(previous, batch), touched, sequence)
     return True
 
 
