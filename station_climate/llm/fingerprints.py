@@ -1,8 +1,8 @@
 """Document fingerprints that stay alike when a text is edited.
 
-A fingerprint samples windows of bytes at places the content chooses, keeps those
-whose entropy is most unusual for text among their neighbours, and marks them in a
-chain of small Bloom filters.  Common passages of two texts mark the same bits, so the
+A fingerprint weighs the window of bytes at every place of a text, keeps those whose
+entropy is most unusual for text among their neighbours, and marks them in a chain of
+small Bloom filters.  Common passages of two texts mark the same bits, so the
 overlap of bits, less what chance gives, tells how much of the text they share.
 """
 
@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from station_climate.llm.arrays import blocks, mix, text_buffer
 
-#: Bytes of a window, and one place in so many starts a candidate.
+#: Bytes of a window.
 WINDOW = 32
-SPACING = 12
-#: In texts of fewer bytes every place does, too, as the others would be too few.
+#: A window is kept if none that starts within so many bytes of it is more unusual.
+REACH = 30
+#: In texts of fewer bytes the reach is smaller, as too few windows would be kept.
 SHORT = 400
-#: Windows that are weighed at a time.
+SHORT_REACH = 2
+#: Places that are weighed at a time.
 WEIGHED = 100_000
 #: Bits of entropy that a window of prose has most often.
 USUAL_ENTROPY = 3.6
@@ -30,57 +32,61 @@ FILTER_BITS = 2048
 FEATURE_BITS = 4
 FILTER_FEATURES = 128
 
-_COUNTED = np.arange(WINDOW + 1) * np.log2(np.maximum(np.arange(WINDOW + 1), 1))
-
-
-def _candidates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where windows start, and in which text."""
-    places = np.zeros(0, np.int64)
-    if len(data) >= WINDOW:
-        wide = data.astype(np.uint32)
-        near = wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16) | wide[3:] << np.uint32(24)
-        places = np.flatnonzero(near * np.uint32(0x9E3779B1) >> np.uint32(8) & np.uint32(0xFFFF) < 65536 // SPACING)
-    row = np.searchsorted(offsets, places, side="right") - 1
-    inside = places + WINDOW <= offsets[row + 1] if len(places) else np.zeros(0, bool)
-    return places[inside], row[inside]
-
-
-def _short_places(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where all windows of short texts start, and in which text."""
-    sizes = np.diff(offsets)
-    count = np.where(sizes < SHORT, np.maximum(sizes - WINDOW + 1, 0), 0)
-    row = np.repeat(np.arange(len(count)), count)
-    return np.arange(len(row)) + (offsets[:-1] - np.cumsum(count) + count)[row], row
-
-
-def _weigh(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each window and how unusual its entropy is."""
-    hashes = mix(mix(windows.view(np.uint64) * np.arange(1, 9, 2, dtype=np.uint64)).sum(axis=1, dtype=np.uint64))
-    windows.sort(axis=1)
-    new = np.ones(windows.shape, bool)
-    np.not_equal(windows[:, 1:], windows[:, :-1], out=new[:, 1:])
-    runs = np.flatnonzero(new)
-    firsts = np.searchsorted(runs, np.arange(0, new.size, WINDOW))
-    entropy = np.log2(WINDOW) - np.add.reduceat(_COUNTED[np.diff(runs, append=new.size)], firsts) / WINDOW
-    return hashes, np.abs(entropy - USUAL_ENTROPY) + (hashes >> np.uint64(40)) * 1e-12
+#: What a byte that stands so many times in a window adds to the sum behind its entropy,
+#: in whole numbers, so that the sum is the same wherever the window stands.
+_COUNTED = np.rint(np.arange(WINDOW + 1) * np.log2(np.maximum(np.arange(WINDOW + 1), 1)) * 2**20).astype(np.int64)
+_STEP = np.diff(_COUNTED)
+
+
+def _entropies(data: np.ndarray) -> np.ndarray:
+    """The entropy of the window at every place, from that of the window before it."""
+    before, after = np.zeros(len(data), np.uint8), np.zeros(len(data), np.uint8)
+    for k in range(1, WINDOW):
+        same = data[k:] == data[:-k]
+        before[k:] += same
+        after[:-k] += same
+    sums = np.empty(len(data) - WINDOW + 1, np.int64)
+    sums[0] = _COUNTED[np.bincount(data[:WINDOW])].sum()
+    sums[1:] = _STEP[before[WINDOW:]] - _STEP[after[:-WINDOW]]
+    return np.log2(WINDOW) - np.cumsum(sums) / (WINDOW * 2**20)
+
+
+def _hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of the window at every place."""
+    eights = np.lib.stride_tricks.sliding_window_view(data, 8)
+    parts = mix(np.ascontiguousarray(eights).view(np.uint64)[:, 0])
+    count = len(data) - WINDOW + 1
+    return mix(sum(parts[8 * k : 8 * k + count] * np.uint64(2 * k + 1) for k in range(WINDOW // 8)))
+
+
+def _highest_near(values: np.ndarray, reach: int) -> np.ndarray:
+    """The highest value within ``reach`` places of each."""
+    out = np.pad(values, reach, constant_values=-1)
+    width, wanted = 1, 2 * reach + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        out = np.maximum(out[:-step], out[step:])
+        width += step
+    return out
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the most improbable windows of each text, and their rows."""
     kept, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    # Short texts keep the sampled windows as well, which they share with longer ones.
-    for places, row in (_candidates(data, offsets), _short_places(offsets)):
-        if not len(places):
-            continue
-        windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)
-        weighed = [_weigh(windows[places[k : k + WEIGHED]]) for k in range(0, len(places), WEIGHED)]
-        hashes, rarity = map(np.concatenate, zip(*weighed))
-        best = np.ones(len(places), bool)
-        for step in (1, 2):
-            same = row[step:] == row[:-step]
-            best[step:] &= ~same | (rarity[step:] >= rarity[:-step])
-            best[:-step] &= ~same | (rarity[:-step] >= rarity[step:])
-        kept.append(hashes[best])
+    sizes, total = np.diff(offsets), len(data) - WINDOW + 1
+    for start in range(0, total, WEIGHED):
+        low, high = max(start - REACH, 0), min(start + WEIGHED + REACH, total)
+        some = data[low : high + WINDOW - 1]
+        hashes = _hashes(some)
+        rarity = np.abs(_entropies(some) - USUAL_ENTROPY) + (hashes >> np.uint64(40)) * 1e-12
+        # Windows that reach into the next text don't count, and keep the texts apart.
+        for end in offsets[np.searchsorted(offsets, low, side="right") : np.searchsorted(offsets, high + WINDOW - 1)] - low:
+            rarity[max(end - WINDOW + 1, 0) : end] = -1
+        places = np.flatnonzero((rarity >= _highest_near(rarity, SHORT_REACH)) & (rarity >= 0))
+        places = places[(places >= start - low) & (places < start - low + WEIGHED)]
+        row = np.searchsorted(offsets, places + low, side="right") - 1
+        best = (rarity >= _highest_near(rarity, REACH))[places] | (sizes[row] < SHORT)
+        kept.append(hashes[places[best]])
         rows.append(row[best])
     # A text too short for any window is one feature as a whole.
     for number in np.flatnonzero((np.bincount(np.concatenate(rows), minlength=len(offsets) - 1) == 0) & (np.diff(offsets) > 0)):

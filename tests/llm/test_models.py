@@ -82,6 +82,23 @@ def test_fingerprints_of_edited_texts():
     assert fingerprints.overlap(a, empty) == 0 and fingerprints.overlap(empty, none) == 1
 
 
+def test_fingerprints_weigh_every_window():
+    """Made-up texts; the entropy of each window is compared with one counted afresh."""
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(list("abcdefgh "), size)) for size in (1000, 0, 31, 32, 390, 2500)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    windows = [np.bincount(data[k : k + fingerprints.WINDOW]) for k in range(len(data) - fingerprints.WINDOW + 1)]
+    shares = [count[count > 0] / fingerprints.WINDOW for count in windows]
+    assert np.allclose(fingerprints._entropies(data), [-(share * np.log2(share)).sum() for share in shares], atol=1e-5)
+    # A text's most unusual window is always kept, wherever it stands.
+    odd = "z" * fingerprints.WINDOW
+    mark = fingerprints._hashes(np.frombuffer(odd.encode(), np.uint8))[0]
+    for place in range(500, 560):
+        text = np.frombuffer((texts[0][:place] + odd + texts[0][place:]).encode(), np.uint8)
+        assert mark in fingerprints._features(text, np.array([0, len(text)]))[0]
+    assert fingerprints.digest(pa.array(texts)) == [fingerprints.digest(pa.array([text]))[0] for text in texts]
+
+
 def test_fingerprints_of_short_edited_texts():
     """Made-up texts of 80 to 190 bytes whose second half is replaced."""
     rng = np.random.default_rng(2)
