@@ -50,24 +50,30 @@ def _download(station: str, url: str, connect_timeout_s: float, read_timeout_s:
 
 def _download_partition(batches, connect_timeout_s: float, read_timeout_s: float, concurrency: int):
     """Runs on the executors: download every URL of a partition, a few at a
-    time (downloads wait on the network, not the CPU)."""
+    time (downloads wait on the network, not the CPU).  The next download
+    starts when the oldest one is taken, so only ``concurrency`` documents
+    are held, however many the partition lists."""
+    from collections import deque
     from concurrent.futures import ThreadPoolExecutor
+    from itertools import islice
 
     import pandas as pd
 
     columns = ["station", "line_no", "line", "error"]
     rows = []
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        for pdf in batches:
-            jobs = [
-                pool.submit(_download, station, url, connect_timeout_s, read_timeout_s)
-                for station, url in zip(pdf["station"], pdf["url"])
-            ]
-            for job in jobs:
-                rows.extend(job.result())
-                if len(rows) >= _ROWS_PER_BATCH:
-                    yield pd.DataFrame(rows, columns=columns).astype({"line_no": "Int32"})
-                    rows = []
+        jobs = (
+            pool.submit(_download, station, url, connect_timeout_s, read_timeout_s)
+            for pdf in batches
+            for station, url in zip(pdf["station"], pdf["url"])
+        )
+        running = deque(islice(jobs, concurrency))
+        while running:
+            rows.extend(running.popleft().result())
+            running.extend(islice(jobs, 1))
+            if len(rows) >= _ROWS_PER_BATCH:
+                yield pd.DataFrame(rows, columns=columns).astype({"line_no": "Int32"})
+                rows = []
     if rows:
         yield pd.DataFrame(rows, columns=columns).astype({"line_no": "Int32"})
 

@@ -179,3 +179,18 @@ def test_bucketed_table_edges(spark, workdir):
     # A repeated commit of a sequence is skipped.
     table.commit_buckets(spark.createDataFrame([("a", 9)], "station string, v int"), touched, 2)
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_downloads_wait_until_their_lines_are_taken(monkeypatch):
+    import pandas as pd
+
+    from station_climate.sources import fetch
+
+    started = []
+    document = [("a", k, "", None) for k in range(fetch._ROWS_PER_BATCH)]
+    monkeypatch.setattr(fetch, "_download", lambda station, *more: started.append(station) or document)
+    requests = pd.DataFrame({"station": [f"s{k}" for k in range(50)], "url": ""})
+    frames = fetch._download_partition(iter([requests]), 1, 1, concurrency=4)
+    next(frames)
+    assert len(started) <= 5
+    assert sum(map(len, frames)) == 49 * len(document) and len(started) == 50
