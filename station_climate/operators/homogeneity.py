@@ -62,15 +62,13 @@ def find_breaks(values: np.ndarray, critical: float = CRITICAL) -> list[tuple[in
 
 
 def _segments(critical: float):
-    def cut(series: pd.Series) -> pd.DataFrame:
+    def cut(years: pd.Series, anomalies: pd.Series) -> pd.DataFrame:
         out = []
-        for one in series:
-            one = sorted((row["year"], row["anomaly"]) for row in one)
-            values = np.array([value for _, value in one])
+        for year, values in zip(years, anomalies):
             found = find_breaks(values, critical)
             edges = [0, *(place for place, _ in found), len(values)]
             levels = [float(values[a:b].mean()) for a, b in zip(edges, edges[1:])]
-            out.append(([one[place][0] for place, _ in found], [stat for _, stat in found], levels))
+            out.append(([int(year[place]) for place, _ in found], [stat for _, stat in found], levels))
         return pd.DataFrame(out, columns=["starts", "stats", "levels"])
 
     return F.pandas_udf(cut, SEGMENTS)
@@ -82,10 +80,11 @@ def broken_series(obs: DataFrame, critical: float = CRITICAL) -> DataFrame:
     segment's mean departure (``levels``).  A series is one value per year, so it is small
     however many rows the station has."""
     series = relative_anomalies(obs).groupBy("station", "measure").agg(
-        F.count("*").cast("int").alias("n_years"), F.collect_list(F.struct("year", "anomaly")).alias("series")
+        F.count("*").cast("int").alias("n_years"), F.array_sort(F.collect_list(F.struct("year", "anomaly"))).alias("series")
     )
     found = series.where(F.col("n_years") >= 2 * MIN_SIDE)
-    found = found.select("station", "measure", "n_years", _segments(critical)("series").alias("found"))
+    # Plain arrays of numbers reach Python without an object per year.
+    found = found.select("station", "measure", "n_years", _segments(critical)("series.year", "series.anomaly").alias("found"))
     return found.where(F.size("found.starts") > 0).select("station", "measure", "n_years", "found.*")
 
 

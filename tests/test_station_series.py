@@ -117,3 +117,15 @@ def test_trend_counts_ties():
     assert abs(slope - (slopes[4] + slopes[5]) / 2) < 1e-8
     assert abs(z_score - (7 - 2 - 1) / math.sqrt((5 * 4 * 15 - 2 * 1 * 9) / 18)) < 1e-12
     assert trends.pairwise_trend(years, np.ones(5)) == (0.0, 0.0)
+
+
+def test_series_are_cut_as_plain_arrays_of_numbers():
+    import numpy as np
+    import pandas as pd
+
+    from station_climate.operators import homogeneity
+
+    years = pd.Series([np.arange(1980, 2020, dtype=np.int32)])
+    anomalies = pd.Series([np.repeat([0.0, 3.0], 20)])
+    cut = homogeneity._segments(homogeneity.CRITICAL).func(years, anomalies)
+    assert cut["starts"].tolist() == [[2000]] and cut["levels"].tolist() == [[0.0, 3.0]]
