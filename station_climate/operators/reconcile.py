@@ -126,7 +126,9 @@ def diff_indexed(
         )
         kinds.append(F.struct(F.lit(i).alias("pos"), kind.alias("kind")))
     reported = F.filter(F.array(*kinds), lambda cell: cell["kind"].isNotNull())
-    exploded = joined.select("*", F.explode(reported).alias("_cell"))
+    # Rows are sorted before they become cells, which are many times as large.
+    ordered = joined.where(F.size(reported) > 0).orderBy("_idx")
+    exploded = ordered.select("*", F.explode(reported).alias("_cell"))
     pos = F.col("_cell.pos")
 
     def by_position(values) -> Column:
@@ -135,15 +137,13 @@ def diff_indexed(
             out = F.when(pos == i, value) if out is None else out.when(pos == i, value)
         return out
 
-    out = exploded.select(
+    return exploded.select(
         F.col("_idx").alias("row_index"),
         by_position([F.lit(n) for n in lcols]).alias("column_name"),
         by_position([left_text(i) for i in range(len(lcols))]).alias("left_value"),
         by_position([right_text(i) for i in range(len(lcols))]).alias("right_value"),
         F.col("_cell.kind").alias("kind"),
-        pos.alias("_pos"),
     )
-    return out.orderBy("row_index", "_pos").drop("_pos")
 
 
 def diff_tables(

@@ -75,3 +75,13 @@ def test_release_diff_kinds(spark):
         3: (2, 1, "changed", None),
         4: (0, 1, "removed", None),
     }
+
+
+def test_diff_sorts_rows_before_they_become_cells(spark, capsys):
+    left = spark.createDataFrame([(0, "a", 1), (1, "b", 2)], "row_index long, name string, n int")
+    right = spark.createDataFrame([(0, "b", 2)], "row_index long, name string, n int")
+    cells = reconcile.diff_indexed(left, right)
+    cells.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("rangepartitioning")
+    assert [(row["row_index"], row["column_name"]) for row in cells.collect()] == [(0, "name"), (0, "n"), (1, "name"), (1, "n")]
