@@ -11,8 +11,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -159,17 +159,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("id") == F.col("keeper"), F.col("chunk"))).alias("__here"),
     )
 
-    @F.pandas_udf("text string, removed_words long")
-    def strip(text: pd.Series, elsewhere: pd.Series, here: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame({"text": text, "removed_words": 0})
-        marked = np.flatnonzero(elsewhere.notna())
-        columns = [pa.array(column.iloc[marked]) for column in (text, elsewhere, here)]
-        for some in blocks(pa.RecordBatch.from_arrays(columns, ["text", "elsewhere", "here"])) if len(marked) else ():
-            gone, own = (some.column(name).to_pylist() for name in ("elsewhere", "here"))
-            done = [_strip(*row) for row in zip(line_chunks(some.column("text")), map(set, gone), map(set, own))]
-            out.iloc[marked[: len(done)]] = done
-            marked = marked[len(done) :]
-        return out
+    @F.arrow_udf("text string, removed_words long")
+    def strip(text: pa.Array, elsewhere: pa.Array, here: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_strip_texts(*some.columns) for some in blocks(pa.record_batch([text, elsewhere, here], ["text", "elsewhere", "here"]))])
 
     joined = documents.join(marks, documents["doc_id"].cast("long") == marks["__id"], "left")
     done = joined.withColumn("__done", strip("text", "__elsewhere", "__here"))
@@ -179,6 +171,19 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     )
 
 
+def _strip_texts(texts: pa.Array, elsewhere: pa.Array, here: pa.Array) -> pa.Array:
+    """Text and number of removed words of each document; those without repeated chunks
+    stay in Arrow's buffers."""
+    marked = elsewhere.is_valid()
+    sets = (map(set, column.filter(marked).to_pylist()) for column in (elsewhere, here))
+    done = [_strip(*row) for row in zip(line_chunks(texts.filter(marked)), *sets)]
+    stripped = pa.array([text for text, _ in done], texts.type)
+    removed = pa.array([words for _, words in done], pa.int64())
+    none = pa.array(np.zeros(len(texts), np.int64))
+    columns = [pc.replace_with_mask(texts, marked, stripped), pc.replace_with_mask(none, marked, removed)]
+    return pa.StructArray.from_arrays(columns, ["text", "removed_words"])
+
+
 def _strip(chunks: list[tuple[int, int, bytes]], elsewhere: set[int], here: set[int]) -> tuple[str, int]:
     """The text of ``chunks`` without its repeated passages, and the number of words
     taken out."""

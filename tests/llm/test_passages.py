@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from station_climate.llm.arrays import mix
 from station_climate.llm.decontamination import benchmark_overlaps, greedy_tiles, remove_contaminated
-from station_climate.llm.line_dedup import line_chunks, remove_repeated_passages
+from station_climate.llm.line_dedup import _strip_texts, line_chunks, remove_repeated_passages
 
 # Made-up sentences, each of other words than the rest.
 SENTENCES = [" ".join(f"s{k}word{n}" for n in range(12)) for k in range(20)]
@@ -112,3 +112,12 @@ def test_dedup_of_odd_rows(odd_documents, no_documents):
     assert len(before) == out.count()
     assert ("A text without an id, which is kept.",) in {(row["text"],) for row in out.collect()}
     assert remove_repeated_passages(no_documents).count() == 0
+
+
+def test_texts_are_stripped_within_arrow_columns():
+    whole = " ".join(SENTENCES)
+    chunks = [number for number, _, _ in next(line_chunks(pa.array([whole])))]
+    texts, numbers = pa.array([whole, "left alone", None, whole]), pa.list_(pa.int64())
+    out = _strip_texts(texts, pa.array([chunks, None, None, []], numbers), pa.array([[], None, None, chunks], numbers))
+    assert out.field("text").to_pylist() == ["", "left alone", None, whole]
+    assert out.field("removed_words").to_pylist() == [240, 0, 0, 0]
