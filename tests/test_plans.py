@@ -4,7 +4,7 @@ bounded broadcasts and pre-shuffle limits."""
 import contextlib
 import io
 
-from station_climate.operators import cleaning, extremes, reconcile
+from station_climate.operators import cleaning, climatology, extremes, reconcile
 from station_climate.plans import jobs
 from station_climate.sources.tables import read_table
 
@@ -49,3 +49,8 @@ def test_row_index_broadcasts_only_offsets(spark, small_dir):
     text = _plan(df, mode="extended")
     assert "BroadcastHashJoin" in text or "broadcast" in text.lower()
     assert df.count() == obs.count()
+
+
+def test_yearly_anomalies_shuffle_observations_once(spark, small_dir):
+    yearly = climatology.annual_anomalies(read_table(spark, small_dir, "monthly_obs"), ["tmax_c", "rain_mm"])
+    assert _plan(yearly).count("Exchange") == 1
