@@ -35,7 +35,8 @@ def relative_anomalies(obs: DataFrame) -> DataFrame:
     later = F.first("median", ignorenulls=True).over(years.rowsBetween(0, Window.unboundedFollowing))
     earlier = F.last("median", ignorenulls=True).over(years.rowsBetween(Window.unboundedPreceding, 0))
     network = network.select("measure", "year", F.coalesce(later, earlier, F.lit(0.0)).alias("median"))
-    joined = yearly.join(network, ["measure", "year"])
+    # One row per measure and year: the series needn't move to meet it.
+    joined = yearly.join(F.broadcast(network), ["measure", "year"])
     return joined.select("station", "measure", "year", (F.col("anomaly") - F.col("median")).alias("anomaly"))
 
 
