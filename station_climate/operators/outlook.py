@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from station_climate.sources.tables import rows_by_station
+
 OUTLOOK_MEASURES = ["tmax_c", "tmin_c", "rain_mm", "sun_hours"]
 #: Months with a value that a series needs.
 LEAST_MONTHS = 120
@@ -14,12 +16,28 @@ SHARED_YEARS = 10
 SERIES = ["station", "measure"]
 
 
+def monthly_values(obs: DataFrame) -> DataFrame:
+    """One row per station and month, with the mean of each measure's distinct finite
+    values.  The rows of a station are in one partition."""
+    finite = [F.when(F.abs(name) < float("inf"), F.col(name) + 0.0).alias(name) for name in OUTLOOK_MEASURES]
+    rows = rows_by_station(obs.where("year is not null and month between 1 and 12").select("station", "year", "month", *finite))
+
+    def mean(values):
+        return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+
+    return rows.groupBy("station", "year", "month").agg(*[mean(F.collect_set(name)).alias(name) for name in OUTLOOK_MEASURES])
+
+
+def by_measure(rows: DataFrame, value: str) -> DataFrame:
+    """One row for each measure that a row has, instead of a column for each."""
+    others = [name for name in rows.columns if name not in OUTLOOK_MEASURES]
+    cells = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(name).alias(value)) for name in OUTLOOK_MEASURES])
+    return rows.select(*others, F.explode(cells).alias("cell")).select(*others, "cell.*").where(F.col(value).isNotNull())
+
+
 def monthly_series(obs: DataFrame) -> DataFrame:
     """``station, measure, year, month, value``: the mean of a month's distinct finite values."""
-    cells = F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), F.col(name).alias("value")) for name in OUTLOOK_MEASURES]))
-    cells = obs.where("year is not null and month between 1 and 12").select("station", "year", "month", cells.alias("cell"))
-    finite = cells.select("station", "cell.measure", "year", "month", "cell.value").where(F.abs("value") < float("inf"))
-    return finite.distinct().groupBy(*SERIES, "year", "month").agg(F.avg("value").alias("value"))
+    return by_measure(monthly_values(obs), "value").select(*SERIES, "year", "month", "value")
 
 
 def seasonal_outlook(obs: DataFrame) -> DataFrame:
@@ -31,11 +49,11 @@ def seasonal_outlook(obs: DataFrame) -> DataFrame:
     The range comes from the deviations of the past.  Series with fewer than
     ``LEAST_MONTHS`` months have no forecast.  Rainfall and sunshine are never negative.
 
-    Trends come from sums of squares, which are aggregated before the shuffle; only the
-    deviations of one series, one per month of its record, meet in one place.
+    The observations are shuffled once, by station.  Trends come from sums of squares, and
+    what they say of each calendar month goes back to the station's rows in one row.
     """
-    cells = monthly_series(obs)
-    months = cells.groupBy(*SERIES, "month").agg(
+    values = monthly_values(obs)
+    months = by_measure(values, "value").groupBy(*SERIES, "month").agg(
         F.count("*").alias("n"),
         F.avg("value").alias("mean"),
         F.avg("year").alias("mid"),
@@ -63,11 +81,22 @@ def seasonal_outlook(obs: DataFrame) -> DataFrame:
     months = months.join(total.select(*SERIES, "slope", "noise"), SERIES).withColumn("spread", spread)
     months = months.select(*SERIES, "month", "mean", "mid", "slope", "spread")
 
-    expected = F.col("mean") + F.col("slope") * (F.col("year") - F.col("mid"))
-    deviation = F.coalesce(F.try_divide(F.col("value") - expected, F.col("spread")), F.lit(0.0))
-    deviations = cells.join(months, [*SERIES, "month"]).groupBy(*SERIES).agg(
-        F.percentile(deviation, F.array(F.lit(TAIL), F.lit(0.5), F.lit(1 - TAIL))).alias("usual")
+    usual = F.struct("month", F.struct("mean", "mid", "slope", "spread"))
+    stations = months.groupBy("station").agg(
+        *[F.map_from_entries(F.collect_list(F.when(F.col("measure") == name, usual))).alias(f"usual_{name}") for name in OUTLOOK_MEASURES]
+    )
+
+    def deviation(name: str):
+        month = F.try_element_at(f"usual_{name}", "month")
+        expected = month["mean"] + month["slope"] * (F.col("year") - month["mid"])
+        known = F.col(name).isNotNull() & month.isNotNull()
+        return F.when(known, F.coalesce(F.try_divide(F.col(name) - expected, month["spread"]), F.lit(0.0)))
+
+    shares = F.array(F.lit(TAIL), F.lit(0.5), F.lit(1 - TAIL))
+    deviations = values.join(stations.hint("shuffle_hash"), "station").groupBy("station").agg(
+        *[F.percentile(deviation(name), shares).alias(name) for name in OUTLOOK_MEASURES]
     )
+    deviations = by_measure(deviations, "usual")
 
     ahead = total.join(deviations, SERIES).withColumn("at", F.explode(F.sequence(F.col("end") + 1, F.col("end") + 12)))
     ahead = ahead.withColumn("year", F.floor(F.col("at") / 12).cast("int")).withColumn("month", (F.pmod("at", F.lit(12)) + 1).cast("int"))

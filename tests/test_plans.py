@@ -4,7 +4,7 @@ bounded broadcasts and pre-shuffle limits."""
 import contextlib
 import io
 
-from station_climate.operators import cleaning, climatology, extremes, reconcile
+from station_climate.operators import cleaning, climatology, extremes, outlook, reconcile
 from station_climate.plans import jobs
 from station_climate.sources.tables import read_table
 
@@ -54,3 +54,8 @@ def test_row_index_broadcasts_only_offsets(spark, small_dir):
 def test_yearly_anomalies_shuffle_observations_once(spark, small_dir):
     yearly = climatology.annual_anomalies(read_table(spark, small_dir, "monthly_obs"), ["tmax_c", "rain_mm"])
     assert _plan(yearly).count("Exchange") == 1
+
+
+def test_monthly_series_shuffle_observations_once(spark, small_dir):
+    months = outlook.monthly_series(read_table(spark, small_dir, "monthly_obs")).groupBy("station", "measure", "month").count()
+    assert _plan(months).count("Exchange") == 1
