@@ -119,14 +119,15 @@ class VersionedTable:
 
 class BucketedVersionedTable:
     """A versioned table split into station buckets, so that a new version
-    rewrites only the buckets that changed.
+    writes only the buckets that changed, or only the rows they gained.
 
     Each version has a manifest ``_manifests/<sequence>`` (JSON: bucket ->
-    data folder) covering every non-empty bucket; unchanged buckets point at
-    the folders of earlier versions.  A commit writes the changed buckets to
-    a new data folder, then the manifest under a temporary name, then
-    renames it into place, so a version appears whole or not at all, and a
-    repeated commit of the same sequence is skipped.
+    data folders) covering every non-empty bucket; unchanged buckets point at
+    the folders of earlier versions, and a bucket that gained rows at one
+    folder more.  A commit writes its rows to a new data folder, then the
+    manifest under a temporary name, then renames it into place, so a
+    version appears whole or not at all, and a repeated commit of the same
+    sequence is skipped.
     """
 
     MANIFESTS = "_manifests"
@@ -164,13 +165,15 @@ class BucketedVersionedTable:
     def is_committed(self, sequence: int) -> bool:
         return fs.exists(self.spark, f"{self._manifest_dir()}/{sequence:012d}")
 
-    def manifest(self, sequence: int | None) -> dict[int, str]:
+    def manifest(self, sequence: int | None) -> dict[int, list[str]]:
         if sequence is None:
             return {}
         import json
 
         text = fs.read_text_file(self.spark, f"{self._manifest_dir()}/{sequence:012d}")
-        return {int(k): v for k, v in json.loads(text).items()} if text else {}
+        entries = json.loads(text) if text else {}
+        # A manifest written before buckets could gain rows names one folder alone.
+        return {int(k): [v] if isinstance(v, str) else v for k, v in entries.items()}
 
     def _read(self, folders: list[str]) -> DataFrame | None:
         if not folders:
@@ -180,7 +183,7 @@ class BucketedVersionedTable:
     def read(self, sequence: int | None = None) -> DataFrame | None:
         if sequence is None:
             sequence = self.current_sequence()
-        return self._read(sorted(self.manifest(sequence).values()))
+        return self._read(sorted(folder for folders in self.manifest(sequence).values() for folder in folders))
 
     def previous_sequence(self, sequence: int) -> int | None:
         earlier = [s for s in self.sequences() if s < sequence]
@@ -190,26 +193,41 @@ class BucketedVersionedTable:
         """The given buckets as of the newest version before ``sequence``."""
         self._check_buckets()
         entries = self.manifest(self.previous_sequence(sequence))
-        return self._read(sorted(entries[b] for b in buckets if b in entries))
+        return self._read(sorted(folder for b in buckets for folder in entries.get(b, [])))
 
-    def commit_buckets(self, df: DataFrame, buckets: list[int], sequence: int) -> int:
+    def folders_before(self, sequence: int, buckets: list[int]) -> int:
+        """The most data folders that one of the buckets has before ``sequence``."""
+        entries = self.manifest(self.previous_sequence(sequence))
+        return max((len(entries.get(b, [])) for b in buckets), default=0)
+
+    def _by_bucket(self, df: DataFrame) -> DataFrame:
+        """Rows with their ``bucket``, each bucket's in tasks of its own: one, or
+        several if the cluster has more cores than the table has buckets."""
+        tasks = self.buckets * -(-2 * self.spark.sparkContext.defaultParallelism // self.buckets)
+        task = F.pmod(F.xxhash64(F.col(self.key)), F.lit(tasks)).cast("int")
+        return df.withColumn("bucket", self.bucket_of()).repartitionById(tasks, task)
+
+    def commit_buckets(self, df: DataFrame, buckets: list[int], sequence: int, append: bool = False) -> int:
         """Replace ``buckets`` with the rows of ``df`` (all of which must fall
-        in those buckets) and commit as version ``sequence``."""
+        in those buckets), or ``append`` the rows to them, and commit as
+        version ``sequence``."""
         import json
 
         if self.is_committed(sequence):
             return sequence
         self._check_buckets()
         entries = dict(self.manifest(self.previous_sequence(sequence)))
-        for b in buckets:
-            entries.pop(b, None)
+        if not append:
+            for b in buckets:
+                entries.pop(b, None)
         if buckets:
             name = f"data-{sequence:012d}-{uuid.uuid4().hex}"
             out = f"{self.root}/{name}"
-            df.withColumn("bucket", self.bucket_of()).repartition("bucket").write.partitionBy("bucket").parquet(out)
+            self._by_bucket(df).write.partitionBy("bucket").parquet(out)
             for child in fs.list_children(self.spark, out):
                 if child.startswith("bucket="):
-                    entries[int(child.split("=", 1)[1])] = f"{name}/{child}"
+                    b = int(child.split("=", 1)[1])
+                    entries[b] = entries.get(b, []) + [f"{name}/{child}"]
         pending = f"{self._manifest_dir()}/.pending-{uuid.uuid4().hex}"
         fs.write_text_file(self.spark, pending, json.dumps({str(k): v for k, v in sorted(entries.items())}))
         fs.rename(self.spark, pending, f"{self._manifest_dir()}/{sequence:012d}")

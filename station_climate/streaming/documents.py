@@ -5,9 +5,12 @@ State: every line of each station's current document with its
 line, so the state table is the current observation table.  A micro-batch
 is merged by choosing, per station, the latest fetched document among the
 stored one and the newly landed ones, so a late older document never
-replaces a newer one and a document landing twice changes nothing.  The
-state holds one document per station, however long the stream runs, and it is bucketed by station so that a micro-batch
-rewrites only the buckets of the stations it carries.
+replaces a newer one and a document landing twice changes nothing.
+
+The state is bucketed by station.  A micro-batch adds the lines of the
+documents that have become current and leaves stored lines in place, so its
+cost follows what landed.  Replaced documents stay in the state until their
+bucket is rewritten, every few batches; readers leave them out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +64,24 @@ def merge_current_documents(previous: DataFrame | None, batch: DataFrame) -> Dat
     return previous.join(stored, "fetch_id", "left_semi").select(*merged.columns).unionByName(merged)
 
 
+def new_document_lines(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The lines, raw and parsed, that a micro-batch adds to the state: those
+    of documents that are now their station's current one, without the lines
+    that an earlier landing of the same document has stored."""
+    landed = batch.select(*STATE_COLUMNS, F.lit(False).alias("stored"))
+    lines = landed
+    if previous is not None:
+        lines = previous.select(*STATE_COLUMNS, F.lit(True).alias("stored")).unionByName(landed)
+    documents = lines.groupBy("station", "fetch_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.bool_or(~F.col("stored")).alias("arrived")
+    )
+    latest = documents.groupBy("station").agg(F.max(F.struct("fetched_at", "fetch_id", "arrived")).alias("latest"))
+    arrived = latest.where("latest.arrived").select("latest.fetch_id")
+    chosen = lines.join(F.broadcast(arrived), "fetch_id", "left_semi")
+    unique = chosen.groupBy(*STATE_COLUMNS).agg(F.bool_or("stored").alias("stored"))
+    return _with_observations(unique.where(~F.col("stored")))
+
+
 def maintain_current_documents(
     spark: SparkSession,
     landing_folder: str,
@@ -72,26 +93,32 @@ def maintain_current_documents(
     """Run the document stream over what has landed in ``landing_folder``
     (parquet files of doc_lines rows, processed oldest first) and stop.
 
-    The state is bucketed by station, so a batch rewrites only the buckets
-    of the stations whose documents landed in it."""
+    A batch writes the lines of the documents that landed in it; stored
+    lines are rewritten only every few batches."""
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_folder)
     )
-    run_to_end(fold_into_table(stream, table, merge_current_documents, checkpoint))
+    run_to_end(fold_into_table(stream, table, merge_current_documents, checkpoint, gained=new_document_lines))
+
+
+def _current_lines(table: BucketedVersionedTable) -> DataFrame:
+    """The state without the documents that newer ones have replaced."""
+    state = table.read()
+    return state.join(F.broadcast(current_document_ids(state).select("fetch_id")), "fetch_id", "left_semi")
 
 
 def current_observations(table: BucketedVersionedTable) -> DataFrame:
     """The current observation table: the data lines of each station's
     current document as typed observations."""
-    state = table.read()
+    state = _current_lines(table)
     return state.where(F.col("is_data")).select("fetch_id", "line_no", "station", *PARSED_COLUMNS)
 
 
 def current_record_counts(table: BucketedVersionedTable) -> DataFrame:
     """Data lines in each station's current document (0 when none)."""
-    state = table.read()
+    state = _current_lines(table)
     return state.groupBy("station").agg(F.sum(F.col("is_data").cast("long")).alias("n_records"))
 
 

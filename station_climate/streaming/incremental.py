@@ -3,7 +3,8 @@
 Each micro-batch is folded into the previous state by a ``step`` function
 of (previous state or None, batch) and the result is committed as the
 table version numbered by the batch id.  With a bucketed table only the
-station buckets a batch touches are read and rewritten.  Spark's checkpoint records which
+station buckets a batch touches are read and rewritten, or most batches only
+add rows to them.  Spark's checkpoint records which
 batches are done; if a run stops after committing a version but before
 recording the batch, the replayed batch finds its version committed and
 skips it.  So a stopped and restarted stream neither loses nor doubles rows.
@@ -25,6 +26,9 @@ from station_climate.sinks.tables import BucketedVersionedTable, VersionedTable
 
 Step = Callable[[DataFrame | None, DataFrame], DataFrame]
 
+# A bucket that has gained rows this often is rewritten by the next batch that touches it.
+FOLDERS_PER_BUCKET = 16
+
 
 def _start(
     stream: DataFrame,
@@ -66,18 +70,24 @@ def fold_batch(table: VersionedTable, step: Step, batch: DataFrame, batch_id: in
 
 
 def fold_batch_into_buckets(
-    table: BucketedVersionedTable, step: Step, batch: DataFrame, batch_id: int
+    table: BucketedVersionedTable, step: Step, batch: DataFrame, batch_id: int, gained: Step | None = None
 ) -> bool:
     """Like ``fold_batch`` for a bucketed table: only the buckets holding
     the batch's keys are read, merged and rewritten; the others carry over
     unchanged.  ``step`` must keep every key in its bucket (a per-key
-    merge does)."""
+    merge does).
+
+    With ``gained``, a function like ``step`` that returns only the rows to
+    add, stored rows stay where they are and readers tell which still count.
+    ``step`` then rewrites the buckets once they have gathered
+    ``FOLDERS_PER_BUCKET`` folders, and drops the rows that no longer do."""
     sequence = batch_id + 1
     if table.is_committed(sequence):
         return False
     touched = sorted(r[0] for r in batch.select(table.bucket_of().alias("_b")).distinct().collect())
     previous = table.read_buckets_before(sequence, touched)
-    table.commit_buckets(step(previous, batch), touched, sequence)
+    append = gained is not None and table.folders_before(sequence, touched) < FOLDERS_PER_BUCKET
+    table.commit_buckets((gained if append else step)(previous, batch), touched, sequence, append)
     return True
 
 
@@ -102,13 +112,15 @@ def fold_into_table(
     step: Step,
     checkpoint: str,
     available_now: bool = True,
+    gained: Step | None = None,
 ) -> StreamingQuery:
-    """Start a query folding each micro-batch into ``table`` with ``step``."""
+    """Start a query folding each micro-batch into ``table`` with ``step``, and with
+    ``gained`` if the table is bucketed (see ``fold_batch_into_buckets``)."""
     check_checkpoint(table, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if isinstance(table, BucketedVersionedTable):
-            fold_batch_into_buckets(table, step, batch, batch_id)
+            fold_batch_into_buckets(table, step, batch, batch_id, gained)
         else:
             fold_batch(table, step, batch, batch_id)
 

@@ -118,6 +118,48 @@ def test_bucketed_state_rewrites_only_touched_buckets(spark, workdir):
     assert not fold_batch_into_buckets(table, stream_docs.merge_current_documents, newer, 1)
 
 
+def _fold_documents(table, batches):
+    from station_climate.streaming.incremental import fold_batch_into_buckets
+
+    for batch_id, rows in batches:
+        batch = table.spark.createDataFrame(rows, DOC_SCHEMA)
+        assert fold_batch_into_buckets(table, stream_docs.merge_current_documents, batch, batch_id, stream_docs.new_document_lines)
+
+
+def test_new_documents_leave_stored_lines_in_place(spark, workdir):
+    landing, checkpoint = f"{workdir}/landing", f"{workdir}/checkpoint"
+    table = BucketedVersionedTable(spark, f"{workdir}/state", buckets=1)
+    schema = spark.createDataFrame([], DOC_SCHEMA).schema
+    january, february = "   2000    1  5.0  1.0  2  50.0  30.0", "   2000    2  6.0  1.0  2  40.0"
+    landings = [_doc(1, "a", 1, 2, [january]) + _doc(2, "b", 1, 2, [january]), _doc(3, "a", 5, 6, [january, february])]
+    for number, rows in enumerate(landings):
+        _land(spark, rows, DOC_SCHEMA, landing, f"c{number}")
+        stream_docs.maintain_current_documents(spark, landing, schema, table, checkpoint)
+    before, after = (table.manifest(sequence)[0] for sequence in table.sequences())
+    assert set(before) < set(after)
+    (added,) = set(after) - set(before)
+    assert sorted((r.fetch_id, r.line_no) for r in spark.read.parquet(f"{table.root}/{added}").collect()) == [(3, 1), (3, 2)]
+    assert sorted(tuple(r) for r in stream_docs.current_record_counts(table).collect()) == [("a", 2), ("b", 1)]
+
+
+def test_replaced_documents_leave_the_state_after_some_batches(spark, workdir, monkeypatch):
+    from station_climate.streaming import incremental
+
+    monkeypatch.setattr(incremental, "FOLDERS_PER_BUCKET", 3)
+    table = BucketedVersionedTable(spark, f"{workdir}/state", buckets=1)
+    months = [f"   2000    {month}  5.0  1.0  2  50.0" for month in range(1, 5)]
+    split = _doc(2, "a", 2, 3, months)
+    late = _doc(1, "b", 1, 9, months[:1])
+    _fold_documents(table, enumerate([_doc(3, "b", 2, 3, months[:2]) + split[:2], split[1:], _doc(4, "b", 4, 5, months[:3])]))
+    assert len(table.manifest(3)[0]) == 3
+    counts = [("a", 4), ("b", 3)]
+    assert sorted(tuple(r) for r in stream_docs.current_record_counts(table).collect()) == counts
+    _fold_documents(table, [(3, late)])
+    assert len(table.manifest(4)[0]) == 1
+    assert sorted((r.fetch_id, r.line_no) for r in table.read().collect()) == [(2, n) for n in range(1, 5)] + [(4, n) for n in range(1, 4)]
+    assert sorted(tuple(r) for r in stream_docs.current_record_counts(table).collect()) == counts
+
+
 def test_command_line_current_documents(spark, workdir):
     from station_climate import cli
 
