@@ -73,8 +73,8 @@ def _comparable(left_type: str, right_type: str):
 def diff_indexed(
     left: DataFrame, right: DataFrame, index_col: str = "row_index", text_compare: bool = False
 ) -> DataFrame:
-    """Diff two tables already carrying ``index_col``.  Data columns are paired
-    by position and named after the left table.
+    """Diff two tables already carrying ``index_col``, which numbers the rows of
+    each.  Data columns are paired by position and named after the left table.
 
     Output ``(row_index, column_name, left_value, right_value, kind)``:
     ``changed`` for a differing cell of a pair, ``left_only`` or
@@ -82,25 +82,30 @@ def diff_indexed(
     null equals null; numbers compare by value (or as text when
     ``text_compare``).  Only typed values cross the shuffle, and text is
     rendered only for the cells that are reported.
+
+    Rows of both tables move once, into ranges of the index.  There they meet
+    their pair and are already where the ordered result needs them; a join
+    would have to be followed by a second shuffle for the order.
     """
     lcols = [c for c in left.columns if c != index_col]
     rcols = [c for c in right.columns if c != index_col]
     if len(lcols) != len(rcols):
         raise ValueError(f"tables differ in width: {len(lcols)} and {len(rcols)} columns")
     ltypes, rtypes = dict(left.dtypes), dict(right.dtypes)
-    lsel = left.select(
-        F.col(index_col).alias("_idx"),
-        F.lit(True).alias("_in_left"),
-        *[F.col(c).alias(f"_l{i}") for i, c in enumerate(lcols)],
-    )
-    rsel = right.select(
-        F.col(index_col).alias("_idx"),
-        F.lit(True).alias("_in_right"),
-        *[F.col(c).alias(f"_r{i}") for i, c in enumerate(rcols)],
+    lrow = F.struct(*[F.col(c).alias(f"_l{i}") for i, c in enumerate(lcols)])
+    rrow = F.struct(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(rcols)])
+    lsel = left.select(F.col(index_col).alias("_idx"), lrow.alias("_left"))
+    rsel = right.select(F.col(index_col).alias("_idx"), rrow.alias("_right"))
+    rows = lsel.unionByName(rsel, allowMissingColumns=True).repartitionByRange("_idx")
+    pairs = rows.groupBy("_idx").agg(*[F.first(side, ignorenulls=True).alias(side) for side in ("_left", "_right")])
+    in_left, in_right = F.col("_in_left"), F.col("_in_right")
+    joined = pairs.select(
+        "_idx",
+        F.col("_left").isNotNull().alias("_in_left"),
+        F.col("_right").isNotNull().alias("_in_right"),
+        "_left.*",
+        "_right.*",
     )
-    joined = lsel.join(rsel, "_idx", "full_outer")
-    in_left = F.coalesce(F.col("_in_left"), F.lit(False))
-    in_right = F.coalesce(F.col("_in_right"), F.lit(False))
 
     def left_text(i: int) -> Column:
         return value_text(F.col(f"_l{i}"), ltypes[lcols[i]])

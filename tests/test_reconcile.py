@@ -85,3 +85,25 @@ def test_diff_sorts_rows_before_they_become_cells(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.index("Generate") < plan.index("rangepartitioning")
     assert [(row["row_index"], row["column_name"]) for row in cells.collect()] == [(0, "name"), (0, "n"), (1, "name"), (1, "n")]
+
+
+def test_diff_moves_indexed_rows_once(spark, capsys):
+    left = spark.range(3).selectExpr("id AS row_index", "id AS n")
+    reconcile.diff_indexed(left, left).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning(_idx" in plan
+
+
+def test_diff_of_repeated_null_and_missing_rows(spark):
+    rows = [("a", 1.0, 1), ("a", 1.0, 1), (None, None, None), ("a", -0.0, 1)]
+    left, none = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([], SCHEMA)
+    right = spark.createDataFrame([(None, None, None), (None, None, None)], SCHEMA)
+    changed = reconcile.diff_tables(left, right).collect()
+    assert [tuple(r) for r in changed[:4]] == [
+        (1, "k", "a", None, "changed"), (1, "v", "-0.0", None, "changed"), (1, "n", "1", None, "changed"), (2, "k", "a", None, "left_only"),
+    ]
+    assert len(changed) == 9
+    # A row of nulls is still a row: it differs from no row at all.
+    only = reconcile.diff_tables(none, right).collect()
+    assert [tuple(r) for r in only] == [(i, c, None, None, "right_only") for i in (0, 1) for c in ("k", "v", "n")]
+    assert reconcile.diff_tables(none, none).isEmpty()
